@@ -23,8 +23,9 @@ EVENT_FEED = "ad_event_feed"
 # Message arrival slots that stand for batches when a topic export is replayed.
 SLOT_SECONDS = 600
 DAY_SECONDS = 86400
-# The arrival instant that splits stored from incoming changes in merge plans.
-SPLIT_AT = "2026-09-16 00:00:00"
+# The arrival instant that splits stored from incoming changes in merge plans:
+# 2026-09-16T00:00:00Z as epoch seconds.
+SPLIT_AT = 1789516800
 
 
 def table_path(data_dir: str, name: str) -> str:

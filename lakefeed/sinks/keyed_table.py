@@ -331,13 +331,13 @@ class KeyedTable:
         plan = self.fs.read_json(marker)
         if plan is None:
             parts = self.physical_partitions
-            best = keep_latest(incoming, self.id_columns, self.order_columns)
             touched = self._touched_partitions(incoming)
-            stored = self.read_base(columns)
-            if parts:
-                stored = stored.where(self._partition_filter(touched)) if touched else stored.limit(0)
-            merged = keep_latest(stored.unionByName(best, allowMissingColumns=True),
-                                 self.id_columns, self.order_columns)
+            if self.fs.exists(self.data_path):
+                stored = self.read_base(columns)
+                if parts:
+                    stored = stored.where(self._partition_filter(touched)) if touched else stored.limit(0)
+                incoming = stored.unionByName(incoming, allowMissingColumns=True)
+            merged = keep_latest(incoming, self.id_columns, self.order_columns)
             if parts:
                 merged = merged.repartition(*[F.col(p) for p in parts])
                 merged.write.mode("overwrite").partitionBy(*parts).parquet(f"{stage}/data")

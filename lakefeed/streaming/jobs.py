@@ -14,7 +14,6 @@ micro-batches gives the same tables as a live run with one batch per slot.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -133,7 +132,7 @@ class CdcReplication:
     specs: list[dict]
     base_path: str
     options: TableOptions = field(default_factory=TableOptions)
-    concurrent: bool = False
+    concurrent: bool = True
     commit_slot_seconds: int | None = None
     stream_id: str | None = None
     group_id: str | None = None
@@ -171,6 +170,10 @@ class CdcReplication:
     def ledger_path(self) -> str:
         return f"{self.base_path}/_ledger/{self.feed}"
 
+    @property
+    def writes_path(self) -> str:
+        return f"{self.base_path}/_writes/{self.feed}"
+
     def decode(self, messages: DataFrame) -> DataFrame:
         return (debezium.decode if self.feed == "debezium" else canal.decode)(messages)
 
@@ -206,6 +209,8 @@ class CdcReplication:
             self._quarantine(decoded, checked, batch_id)
             self._write_tables(written, plan, batch_id)
             self._audit(msgs, decoded, checked, batch_id)
+            _append_batch(written.select("commit", "database_name", "table_name").distinct(),
+                          self.writes_path, batch_id)
             if self.group_id:
                 self._ledger(msgs, batch_id)
         finally:
@@ -293,11 +298,10 @@ class CdcReplication:
             cols = table.meta().columns
             snap = row_map(table.snapshot(), cols)
             parts = [F.col(p).alias("year_month") for p in table.options.partition_by]
-            extra = [c for c in ("msg_partition", "msg_offset", "pos") if False]
             df = snap.select(
                 F.lit(spec["database_name"]).alias("database_name"),
                 F.lit(spec["table_name"]).alias("table_name"),
-                F.col(KEY).alias("record_key"), *parts, "row", *extra,
+                F.col(KEY).alias("record_key"), *parts, "row",
                 F.col("_lf_part").alias("msg_partition"), F.col("_lf_off").alias("msg_offset"),
                 F.col("_lf_pos").alias("pos"), F.col("_lf_op").alias("op"),
             )
@@ -310,6 +314,11 @@ class CdcReplication:
     def read_audit(self) -> DataFrame:
         return read_appended(self.spark, self.audit_path, AUDIT_SCHEMA)
 
+    def read_writes(self) -> DataFrame:
+        """One row per (commit, table) the job wrote."""
+        return read_appended(self.spark, self.writes_path,
+                             "commit bigint, database_name string, table_name string, _lf_batch bigint")
+
     def read_ledger(self) -> DataFrame:
         led = read_appended(self.spark, self.ledger_path, LEDGER_SCHEMA)
         return led.groupBy("group_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
@@ -332,21 +341,29 @@ class EventLoad:
     commit_slot_seconds: int | None = None
     stream_id: str | None = None
     register_as: tuple[str, str] | None = None
+    after_write: Callable[[int], None] | None = None
 
     def __post_init__(self):
         self.path = self.path.rstrip("/")
         if self.options.fixed_schema is None:
-            self.options = TableOptions(**{**self.options.__dict__, "fixed_schema": self.schema})
+            labels = [T.StructField(c, T.StringType()) for c in ("logday", "hm")]
+            stored = T.StructType([*self.schema.fields, *labels])
+            self.options = TableOptions(**{**self.options.__dict__, "fixed_schema": stored})
         self.table = KeyedTable(self.spark, f"{self.path}/table", self.options)
 
     @property
     def quarantine_path(self) -> str:
         return f"{self.path}/_quarantine"
 
+    @property
+    def intake_path(self) -> str:
+        return f"{self.path}/_intake"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         msgs = with_position(dedupe_redeliveries(batch))
-        parsed = events.parse(msgs, self.schema, self.key).persist()
+        parsed = events.parse(msgs, self.schema, self.key, carry=(CLOCK,)).persist()
         try:
+            _append_batch(batch.agg(F.count(F.lit(1)).alias("n_in")), self.intake_path, batch_id)
             _append_batch(events.rejects(parsed), self.quarantine_path, batch_id)
             rows = events.with_labels(events.accepted(parsed), F.col(CLOCK))
             staged = rows.withColumns({
@@ -364,6 +381,8 @@ class EventLoad:
                     from lakefeed.sinks.catalog import register
 
                     register(self.spark, self.table, *self.register_as)
+            if self.after_write is not None:
+                self.after_write(batch_id)
         finally:
             parsed.unpersist()
 
@@ -377,6 +396,10 @@ class EventLoad:
         snap = self.table.snapshot()
         return snap.withColumnsRenamed({"_lf_part": "msg_partition", "_lf_off": "msg_offset"})
 
+    def read_intake(self) -> DataFrame:
+        """Messages taken in per micro-batch, before redeliveries collapse."""
+        return read_appended(self.spark, self.intake_path, "n_in bigint, _lf_batch bigint")
+
     def read_quarantine(self) -> DataFrame:
         return read_appended(self.spark, self.quarantine_path,
                              "msg_partition int, msg_offset bigint, msg_ts timestamp, reason string, value string, "
@@ -386,7 +409,3 @@ class EventLoad:
 def specs_of(specs: DataFrame, feed: str) -> list[dict]:
     """Collect one feed's table specs (a small settings table) for the driver."""
     return [r.asDict() for r in specs.where(F.col("feed") == F.lit(feed)).orderBy("spec_id").collect()]
-
-
-def dumps(doc) -> str:
-    return json.dumps(doc, sort_keys=True)
