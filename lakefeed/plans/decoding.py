@@ -139,3 +139,60 @@ def cdc_schema_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_column_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     names = chg.column_names(written(spark, data_dir))
     return chg.case_conflicts(names, RESERVED)
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names): Debezium messages that are valid and carry a row to write.
+DEBEZIUM_VALID_MESSAGES_SQL = """
+WITH msgs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") "partition" AS msg_partition, "offset" AS msg_offset,
+           try(decode(value)) AS txt
+    FROM debezium_feed
+), parsed AS (
+    SELECT msg_partition, msg_offset, txt FROM msgs
+    WHERE txt IS NOT NULL AND trim(txt, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+      AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+)
+SELECT msg_partition, msg_offset, json_extract_string(txt, '$.op') AS op,
+       json_type(txt, '$.after') = 'OBJECT' AS has_after
+FROM parsed
+WHERE json_type(txt, '$.op') = 'VARCHAR'
+  AND json_type(txt, '$.source') = 'OBJECT'
+  AND json_extract_string(txt, '$.source.db') IS NOT NULL
+  AND json_extract_string(txt, '$.source.table') IS NOT NULL
+"""
+
+DEBEZIUM_CHANGE_FILTER_SQL = f"""
+SELECT msg_partition, msg_offset, op FROM ({DEBEZIUM_VALID_MESSAGES_SQL})
+WHERE op IN ('c', 'r', 'u') AND has_after
+"""
+
+DEBEZIUM_OP_NORMALIZE_SQL = f"""
+SELECT msg_partition, msg_offset, op AS raw_op,
+       CASE op WHEN 'c' THEN 'insert' WHEN 'r' THEN 'insert' WHEN 'u' THEN 'upsert' WHEN 'd' THEN 'delete' END AS op
+FROM ({DEBEZIUM_VALID_MESSAGES_SQL})
+"""
+
+# Canal messages kept as row changes, with their common operation name.
+CANAL_DML_SQL = """
+WITH msgs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") "partition" AS msg_partition, "offset" AS msg_offset,
+           try(decode(value)) AS txt
+    FROM canal_feed
+), parsed AS (
+    SELECT * FROM msgs
+    WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+      AND json_type(txt, '$.table') = 'VARCHAR'
+)
+SELECT msg_partition, msg_offset, json_extract_string(txt, '$.type') AS type,
+       CASE json_extract_string(txt, '$.type') WHEN 'INSERT' THEN 'insert' WHEN 'UPDATE' THEN 'upsert'
+            WHEN 'DELETE' THEN 'delete' END AS op
+FROM parsed
+WHERE json_type(txt, '$.type') = 'VARCHAR'
+  AND json_extract_string(txt, '$.type') IN ('INSERT', 'UPDATE', 'DELETE')
+  AND json_type(txt, '$.data') = 'ARRAY'
+  AND NOT coalesce(json_type(txt, '$.isDdl') = 'BOOLEAN' AND json_extract(txt, '$.isDdl')::BOOLEAN, false)
+"""
+
+CANAL_DML_FILTER_SQL = f"SELECT msg_partition, msg_offset, type FROM ({CANAL_DML_SQL})"
+CANAL_OP_NORMALIZE_SQL = CANAL_DML_SQL
