@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakefeed.functions.timecols import ISO_UTC_SHAPE, month_from_iso_utc, ten_minute_floor
-from lakefeed.operators import changes as chg, debezium
+from lakefeed.operators import canal, changes as chg, debezium
 from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, change_order, keep_latest
 from lakefeed.plans.common import (
     canal_decoded,
@@ -188,3 +188,23 @@ def cdc_schema_evolve_additive(spark: SparkSession, data_dir: str) -> DataFrame:
         present, ["database_name", "table_name", "column_name"], "left"
     ).select("database_name", "table_name", "column_name", "first_seen",
              (F.col("_rows") - F.coalesce(F.col("_with"), F.lit(0))).alias("n_missing"))
+
+
+def cdc_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages and rows per feed, reason and arrival day (UTC).
+
+    Message-level rejects (unreadable payloads, missing op, source or table)
+    and row-level rejects of listed tables (no key, bad time) side by side,
+    so an operator sees what the quarantine holds without reading it.
+    """
+    deb = debezium.rejects(debezium_decoded(spark, data_dir)).select(F.lit("debezium").alias("feed"), "reason",
+                                                                      "msg_ts")
+    can = canal.rejects(canal_decoded(spark, data_dir)).select(F.lit("canal").alias("feed"), "reason", "msg_ts")
+    checked = chg.checked_changes(chg.route(
+        chg.change_frame(debezium_decoded(spark, data_dir), canal_decoded(spark, data_dir)), specs(spark, data_dir)))
+    rows = checked.where(F.col("reject_reason").isNotNull()).select("feed", F.col("reject_reason").alias("reason"),
+                                                                   "msg_ts")
+    return deb.unionByName(can).unionByName(rows).groupBy(
+        "feed", "reason", F.date_add(F.lit("1970-01-01").cast("date"),
+                                     F.floor(F.unix_seconds("msg_ts") / 86400).cast("int")).alias("arrival_day")
+    ).agg(F.count(F.lit(1)).alias("n")).select("feed", "reason", "arrival_day", "n")
