@@ -134,3 +134,96 @@ def test_offset_ledger_matches_sql(spark, small_dir):
     cur = duck(small_dir).execute(replication.STREAM_OFFSET_LEDGER_SQL)
     names = [d[0] for d in cur.description]
     assert got == as_set([dict(zip(names, r)) for r in cur.fetchall()], df.columns)
+
+
+def sql_month(t):
+    if not isinstance(t, str) or len(t) != 19 or t[10] != " ":
+        return None
+    try:
+        stamp = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return f"{stamp.year:04d}{stamp.month:02d}" if t[:4].isdigit() else None
+
+
+def canal_upsert_model(data_dir):
+    specs = [s for s in pq.read_table(f"{data_dir}/table_specs.parquet").to_pylist() if s["feed"] == "canal"]
+    by_table = {(s["database_name"], s["table_name"]): s for s in specs}
+    seen, best = set(), {}
+    for m in pq.read_table(f"{data_dir}/canal_feed.parquet").to_pylist():
+        pos = (m["topic"], m["partition"], m["offset"])
+        if pos in seen or m["value"] is None:
+            continue
+        seen.add(pos)
+        try:
+            doc = json.loads(m["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("table"), str):
+            continue
+        if doc.get("type") not in ("INSERT", "UPDATE") or not isinstance(doc.get("data"), list):
+            continue
+        if doc.get("isDdl") is True:
+            continue
+        spec = by_table.get((doc.get("database"), doc["table"]))
+        if spec is None:
+            continue
+        for i, image in enumerate(doc["data"]):
+            row = {k: text_of(v) for k, v in image.items()}
+            key, month = row.get(spec["record_key"]), sql_month(row.get(spec["partition_time_column"]))
+            if not key or month is None:
+                continue
+            ord_ = row.get(spec["precombine_key"])
+            rank = (ord_ is not None, ord_ or "", m["timestamp"], m["partition"], m["offset"], i)
+            ident = (doc.get("database"), doc["table"], key, month)
+            if ident not in best or rank > best[ident][0]:
+                best[ident] = (rank, {k: v for k, v in row.items() if v is not None})
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_canal_upsert_matches_python_model(spark, small_dir):
+    assert_rows_match(replication.canal_replicate_upsert(spark, small_dir).collect(), canal_upsert_model(small_dir))
+
+
+def event_upsert_model(data_dir):
+    """One row per mmid: last arrival slot holding it, then greatest timestamp, then later message."""
+    fields = ("mmid", "ad_type", "ad_type_name", "app_id", "country_code", "date", "publisher_id", "timestamp",
+              "traffic_source", "unit_id")
+    ints = {"ad_type", "timestamp", "traffic_source"}
+    seen, best = set(), {}
+    for m in pq.read_table(f"{data_dir}/ad_event_feed.parquet").to_pylist():
+        pos = (m["topic"], m["partition"], m["offset"])
+        if pos in seen or m["value"] is None:
+            continue
+        seen.add(pos)
+        try:
+            doc = json.loads(m["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(doc, dict) or not doc.get("mmid") or not isinstance(doc.get("mmid"), str):
+            continue
+        row = {}
+        for f in fields:
+            v = doc.get(f)
+            if f in ints:
+                row[f] = v if isinstance(v, int) and not isinstance(v, bool) else None
+            else:
+                row[f] = text_of(v)
+        slot = int(m["timestamp"].timestamp()) // 600
+        ts = row["timestamp"]
+        rank = (slot, ts is not None, ts if ts is not None else 0, m["timestamp"], m["partition"], m["offset"])
+        clock = dt.datetime.fromtimestamp(slot * 600, dt.timezone.utc)
+        row.update(logday=clock.strftime("%Y%m%d"), hm=clock.strftime("%H%M"))
+        if row["mmid"] not in best or rank > best[row["mmid"]][0]:
+            best[row["mmid"]] = (rank, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_event_upsert_matches_python_model(spark, small_dir):
+    from lakefeed.plans import events
+
+    got = {r["mmid"]: r.asDict() for r in events.log_ingest_upsert(spark, small_dir).collect()}
+    model = event_upsert_model(small_dir)
+    assert set(got) == set(model)
+    for k, row in model.items():
+        assert got[k] == row, (k, got[k], row)
