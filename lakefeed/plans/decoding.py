@@ -14,7 +14,7 @@ from lakefeed.plans.common import (
     written,
 )
 from lakefeed.sinks.keyed_table import RESERVED
-from lakefeed.streaming.jobs import QUARANTINE_SCHEMA, _append_batch, read_appended
+from lakefeed.streaming.jobs import QUARANTINE_SCHEMA, append_batch, read_appended
 
 
 def _quarantined(spark: SparkSession, rejects: DataFrame, feed: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _quarantined(spark: SparkSession, rejects: DataFrame, feed: str) -> DataFram
         F.lit(None).cast("string").alias("database_name"), F.lit(None).cast("string").alias("table_name"),
         "reason", "value",
     )
-    _append_batch(rows, path, 0)
+    append_batch(rows, path, 0)
     return read_appended(spark, path, QUARANTINE_SCHEMA).select("msg_partition", "msg_offset", "reason", "value")
 
 

@@ -253,12 +253,15 @@ class KeyedTable:
             seen[folded] = name
 
     def write(self, changes: DataFrame, batch_id: int, columns: list[str],
-              stream_id: str | None = None, commits: list[int] | None = None) -> bool:
+              stream_id: str | None = None, commits: list[int] | None = None,
+              partitions: list[tuple] | None = None) -> bool:
         """Apply one batch.  Returns False when the batch was already applied.
 
         ``columns`` are the source column names this batch carries (the
         stored schema widens to include them); ``commits`` are the batch's
-        distinct commit values, in order, for merge-on-read bookkeeping.
+        distinct commit values, in order, for merge-on-read bookkeeping;
+        ``partitions``, when the caller already knows them, are the batch's
+        partition values (saves a pass over the batch).
         """
         meta = self.meta()
         if meta.stream_id and stream_id and meta.stream_id != stream_id:
@@ -276,7 +279,7 @@ class KeyedTable:
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
                                    self.data_path, [*self.physical_partitions, BATCH])
         elif kind == "cow":
-            self._merge_into_base(stored, widened, stage)
+            self._merge_into_base(stored, widened, stage, partitions)
         else:
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.log_path, [BATCH])
         meta.columns = widened
@@ -297,20 +300,32 @@ class KeyedTable:
         return True
 
     def _write_partitions(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
-        (df.repartition(*[F.col(p) for p in partition_by])
+        # Rebalance (not repartition) by partition: adaptive execution keeps a
+        # partition's rows together but splits a large one over several tasks.
+        (df.hint("rebalance", *partition_by)
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(path))
 
     # ------------------------------------------------- copy-on-write publish
     def _touched_partitions(self, incoming: DataFrame) -> list[tuple]:
+        """Partition values the batch rewrites (a small list: one per partition).
+
+        Under a table-wide key this includes the partitions that currently
+        hold incoming keys; that lookup reads only the key and partition
+        columns, and only the buckets of incoming keys when the table is
+        bucketed.
+        """
         parts = self.physical_partitions
         if not parts:
             return []
         touched = incoming.select(*parts)
-        if self.options.key_scope == "global":
-            base = self.read_base()
+        if self.options.key_scope == "global" and self.fs.exists(self.data_path):
+            base = self.read_base().select(KEY, *parts)
+            if self.options.buckets:
+                buckets = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+                base = base.where(F.col(BUCKET).isin(buckets))
             keys = incoming.select(KEY).distinct()
-            holders = base.select(KEY, *parts).join(keys, KEY, "left_semi").select(*parts)
+            holders = base.join(keys, KEY, "left_semi").select(*parts)
             touched = touched.unionByName(holders)
         return [tuple(r) for r in touched.distinct().collect()]
 
@@ -326,12 +341,14 @@ class KeyedTable:
             cond = cond | term
         return cond
 
-    def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str) -> None:
+    def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str,
+                         known: list[tuple] | None = None) -> None:
         marker = f"{stage}/_lf_publish.json"
         plan = self.fs.read_json(marker)
         if plan is None:
             parts = self.physical_partitions
-            touched = self._touched_partitions(incoming)
+            simple = self.options.key_scope == "partition" and not self.options.buckets
+            touched = known if known is not None and simple else self._touched_partitions(incoming)
             if self.fs.exists(self.data_path):
                 stored = self.read_base(columns)
                 if parts:
@@ -339,7 +356,7 @@ class KeyedTable:
                 incoming = stored.unionByName(incoming, allowMissingColumns=True)
             merged = keep_latest(incoming, self.id_columns, self.order_columns)
             if parts:
-                merged = merged.repartition(*[F.col(p) for p in parts])
+                merged = merged.hint("rebalance", *parts)
                 merged.write.mode("overwrite").partitionBy(*parts).parquet(f"{stage}/data")
                 written = set(self._leaf_dirs(f"{stage}/data", len(parts)))
                 wanted = {"/".join(partition_dir_name(p, v) for p, v in zip(parts, t)) for t in touched}

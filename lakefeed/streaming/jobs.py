@@ -40,10 +40,14 @@ AUDIT_SCHEMA = "commit bigint, n_in bigint, n_kept bigint, n_rejected bigint, _l
 LEDGER_SCHEMA = "group_id string, topic string, partition int, next_offset bigint, _lf_batch bigint"
 
 
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a batch's rows under ``_lf_batch=<id>``; a replay overwrites them."""
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch's rows under ``_lf_batch=<id>``; a replay overwrites them.
+
+    The rebalance hint lets adaptive execution size the output files: a small
+    audit row becomes one file, a flood of rejects spreads over many tasks.
+    """
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-       .coalesce(1)
+       .hint("rebalance")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(BATCH).parquet(path))
 
@@ -195,21 +199,25 @@ class CdcReplication:
         checked = checked.withColumn("commit", commit_column(batch_id, slot)).persist()
         try:
             written = checked.where(F.col("reject_reason").isNull())
+            month = F.col("year_month") if self.options.partition_by else F.lit(None).cast("string")
             summary = (
-                written.select("spec_id", "commit", F.explode(F.map_keys("row")).alias("name"))
+                written.select("spec_id", "commit", month.alias("month"),
+                               F.explode(F.map_keys("row")).alias("name"))
                 .groupBy("spec_id")
                 .agg(F.sort_array(F.collect_set("name")).alias("columns"),
-                     F.sort_array(F.collect_set("commit")).alias("commits"))
+                     F.sort_array(F.collect_set("commit")).alias("commits"),
+                     F.sort_array(F.collect_set("month")).alias("months"))
                 .collect()
             )
             by_spec = {s["spec_id"]: s for s in self.specs}
-            plan = [(by_spec[r["spec_id"]], list(r["columns"]), list(r["commits"])) for r in summary]
-            for spec, columns, _ in plan:
+            plan = [(by_spec[r["spec_id"]], list(r["columns"]), list(r["commits"]), [(m,) for m in r["months"]])
+                    for r in summary]
+            for spec, columns, _, _ in plan:
                 self._check_names(spec, columns)
             self._quarantine(decoded, checked, batch_id)
             self._write_tables(written, plan, batch_id)
             self._audit(msgs, decoded, checked, batch_id)
-            _append_batch(written.select("commit", "database_name", "table_name").distinct(),
+            append_batch(written.select("commit", "database_name", "table_name").distinct(),
                           self.writes_path, batch_id)
             if self.group_id:
                 self._ledger(msgs, batch_id)
@@ -226,12 +234,13 @@ class CdcReplication:
                 )
 
     def _write_one(self, written: DataFrame, spec: dict, columns: list[str], commits: list[int],
-                   batch_id: int) -> None:
+                   months: list[tuple], batch_id: int) -> None:
         rows = written.where(F.col("spec_id") == F.lit(spec["spec_id"]))
         if self.options.partition_by and spec["partition_field"] != "year_month":
             rows = rows.withColumnRenamed("year_month", spec["partition_field"])
         table = self.table(spec)
-        table.write(rows, batch_id, columns, stream_id=self.stream_id, commits=commits)
+        table.write(rows, batch_id, columns, stream_id=self.stream_id, commits=commits,
+                    partitions=months if self.options.partition_by else None)
         if self.register_catalog:
             from lakefeed.sinks.catalog import register
 
@@ -241,11 +250,11 @@ class CdcReplication:
 
     def _write_tables(self, written: DataFrame, plan: list, batch_id: int) -> None:
         if not self.concurrent or len(plan) < 2:
-            for spec, columns, commits in plan:
-                self._write_one(written, spec, columns, commits, batch_id)
+            for spec, columns, commits, months in plan:
+                self._write_one(written, spec, columns, commits, months, batch_id)
             return
         with ThreadPoolExecutor(max_workers=min(len(plan), 8)) as pool:
-            futures = [pool.submit(self._write_one, written, s, c, k, batch_id) for s, c, k in plan]
+            futures = [pool.submit(self._write_one, written, s, c, k, m, batch_id) for s, c, k, m in plan]
             errors = [f.exception() for f in futures]
         failed = [e for e in errors if e is not None]
         if failed:
@@ -262,7 +271,7 @@ class CdcReplication:
             "feed", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name",
             F.col("reject_reason").alias("reason"), chg.row_image_json(F.col("row")).alias("value"),
         )
-        _append_batch(bad_msgs.unionByName(bad_rows), self.quarantine_path, batch_id)
+        append_batch(bad_msgs.unionByName(bad_rows), self.quarantine_path, batch_id)
 
     def _audit(self, msgs: DataFrame, decoded: DataFrame, checked: DataFrame, batch_id: int) -> None:
         slot = self.commit_slot_seconds
@@ -278,13 +287,13 @@ class CdcReplication:
         audit = n_in.unionByName(msg_rej).unionByName(rows).groupBy("commit").agg(
             F.sum("i").cast("bigint").alias("n_in"), F.sum("k").cast("bigint").alias("n_kept"),
             F.sum("r").cast("bigint").alias("n_rejected"))
-        _append_batch(audit, self.audit_path, batch_id)
+        append_batch(audit, self.audit_path, batch_id)
 
     def _ledger(self, msgs: DataFrame, batch_id: int) -> None:
         ledger = msgs.groupBy("topic", F.col("msg_partition").alias("partition")).agg(
             (F.max("msg_offset") + 1).alias("next_offset")
         ).select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset")
-        _append_batch(ledger, self.ledger_path, batch_id)
+        append_batch(ledger, self.ledger_path, batch_id)
 
     # ------------------------------------------------------------ read back
     def read_tables(self) -> DataFrame | None:
@@ -363,8 +372,8 @@ class EventLoad:
         msgs = with_position(dedupe_redeliveries(batch))
         parsed = events.parse(msgs, self.schema, self.key, carry=(CLOCK,)).persist()
         try:
-            _append_batch(batch.agg(F.count(F.lit(1)).alias("n_in")), self.intake_path, batch_id)
-            _append_batch(events.rejects(parsed), self.quarantine_path, batch_id)
+            append_batch(batch.agg(F.count(F.lit(1)).alias("n_in")), self.intake_path, batch_id)
+            append_batch(events.rejects(parsed), self.quarantine_path, batch_id)
             rows = events.with_labels(events.accepted(parsed), F.col(CLOCK))
             staged = rows.withColumns({
                 "record_key": F.col(self.key).cast("string"),
