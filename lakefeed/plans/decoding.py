@@ -40,78 +40,93 @@ def debezium_reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debezium_change_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid Debezium messages that carry a row to write (c, r, u with an after object)."""
     return debezium.change_filter(debezium_decoded(spark, data_dir)).select("msg_partition", "msg_offset", "op")
 
 
 def debezium_op_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid Debezium message with its raw op and common operation name."""
     return debezium.valid(debezium_decoded(spark, data_dir)).select(
         "msg_partition", "msg_offset", F.col("op").alias("raw_op"), debezium.normalize_op(F.col("op")).alias("op")
     )
 
 
 def debezium_after_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized Debezium changes: source database and table, operation, after image."""
     return debezium.after_image(debezium_decoded(spark, data_dir)).select(
         "msg_partition", "msg_offset", "database_name", "table_name", "op", "row"
     )
 
 
 def canal_decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen envelope fields of every parsable Canal message."""
     return canal.envelopes(canal_decoded(spark, data_dir))
 
 
 def canal_reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal messages that cannot be processed, quarantined with one reason each."""
     return _quarantined(spark, canal.rejects(canal_decoded(spark, data_dir)), "canal")
 
 
 def canal_dml_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal messages that are row changes (no DDL, heartbeats or unknown types)."""
     return canal.dml_filter(canal_decoded(spark, data_dir)).select("msg_partition", "msg_offset", "type")
 
 
 def canal_op_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal row-change messages with their common operation name."""
     return canal.dml_filter(canal_decoded(spark, data_dir)).select(
         "msg_partition", "msg_offset", "type", canal.normalize_op(F.col("type")).alias("op")
     )
 
 
 def canal_explode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One normalized change per row of each kept Canal message, with its list position."""
     return canal.explode_rows(canal_decoded(spark, data_dir)).select(
         "msg_partition", "msg_offset", "pos", "database_name", "table_name", "op", "row"
     )
 
 
 def cdc_change_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both dialects in one change frame (Canal deletes included)."""
     frame = chg.change_frame(debezium_decoded(spark, data_dir), canal_decoded(spark, data_dir))
     return frame.select("feed", "msg_partition", "msg_offset", "pos", "database_name", "table_name", "op", "row")
 
 
 def cdc_row_image_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every normalized change with its row image as JSON text, nulls kept."""
     frame = chg.change_frame(debezium_decoded(spark, data_dir), canal_decoded(spark, data_dir))
     return frame.select("feed", "msg_partition", "msg_offset", "pos", "database_name", "table_name", "op",
                         chg.row_image_json(F.col("row")).alias("json"))
 
 
 def cdc_route_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of tables listed in their feed's specs, with the matching spec id."""
     return routed(spark, data_dir).select("feed", "msg_partition", "msg_offset", "pos", "spec_id", "op", "row")
 
 
 def cdc_drop_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed changes without deletes: rows deleted at the source stay in the target."""
     return chg.drop_deletes(routed(spark, data_dir)).select(
         "feed", "msg_partition", "msg_offset", "pos", "spec_id", "op"
     )
 
 
 def cdc_record_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed inserts and upserts with their record key text and a no_key flag."""
     keyed = chg.record_key(chg.drop_deletes(routed(spark, data_dir)))
     return keyed.select("feed", "msg_partition", "msg_offset", "pos", "spec_id", "record_key",
                         F.col("key_reason").alias("reason"))
 
 
 def partition_month_iso_ts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """yyyyMM of each routed Debezium change's ISO UTC time column (null if invalid)."""
     df = chg.time_partition(chg.drop_deletes(routed(spark, data_dir, ("debezium",))))
     return df.select("msg_partition", "msg_offset", "time_value", "year_month")
 
 
 def partition_month_sql_ts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """yyyyMM of each routed Canal change's SQL time column (null if invalid)."""
     df = chg.time_partition(chg.drop_deletes(routed(spark, data_dir, ("canal",))))
     return df.select("msg_partition", "msg_offset", "pos", "time_value", "year_month")
 
@@ -133,10 +148,12 @@ def cdc_expand_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_schema_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Union of column names per listed table over its written changes."""
     return chg.column_names(written(spark, data_dir)).select("database_name", "table_name", "columns")
 
 
 def cdc_column_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names per table that differ only in case (including reserved names)."""
     names = chg.column_names(written(spark, data_dir))
     return chg.case_conflicts(names, RESERVED)
 

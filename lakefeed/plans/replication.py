@@ -44,6 +44,7 @@ BUCKETS = 40
 
 def new_job(spark: SparkSession, data_dir: str, feed: str, options: TableOptions, label: str,
             slot_seconds: int | None = SLOT_SECONDS, **kwargs) -> tuple[CdcReplication, str]:
+    """A replication job writing under a fresh run folder, and its checkpoint folder."""
     base = run_dir(spark, label)
     job = CdcReplication(spark, feed, specs_of(specs(spark, data_dir), feed), f"{base}/tables", options,
                          commit_slot_seconds=slot_seconds, **kwargs)
@@ -65,12 +66,14 @@ def stream_through(job: CdcReplication, data_dir: str, checkpoint: str,
 
 def replicate(spark: SparkSession, data_dir: str, feed: str, options: TableOptions, label: str,
               start_group: str | None = None, **kwargs) -> CdcReplication:
+    """Run a replication over the whole feed read as a stream."""
     job, checkpoint = new_job(spark, data_dir, feed, options, label, **kwargs)
     stream_through(job, data_dir, checkpoint, start_group)
     return job
 
 
 def upsert_rows(job: CdcReplication) -> DataFrame:
+    """An upsert job's tables as (database, table, key, month, row)."""
     return job.read_tables().select(*UPSERT_COLUMNS)
 
 
@@ -80,6 +83,7 @@ def debezium_replicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canal_replicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed Canal tables as month-partitioned copy-on-write upsert tables."""
     return upsert_rows(replicate(spark, data_dir, "canal", UPSERT, "canal-upsert"))
 
 
@@ -91,6 +95,7 @@ def debezium_replicate_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canal_replicate_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default insert mode for Canal: every insert and update row appended."""
     job = replicate(spark, data_dir, "canal", APPEND, "canal-append")
     return job.read_tables().select("database_name", "table_name", "msg_partition", "msg_offset", "pos", "op",
                                     "record_key", "year_month", "row")
@@ -102,6 +107,7 @@ def debezium_replicate_merge_on_read(spark: SparkSession, data_dir: str) -> Data
 
 
 def canal_replicate_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal merge-on-read tables read through their merged snapshot."""
     return upsert_rows(replicate(spark, data_dir, "canal", MERGE_ON_READ, "canal-mor"))
 
 
@@ -119,6 +125,7 @@ def debezium_replicate_bucketed(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def upsert_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal upsert tables hashed into key buckets; the rows equal the plain tables."""
     opts = TableOptions(write_mode="upsert", buckets=BUCKETS)
     return upsert_rows(replicate(spark, data_dir, "canal", opts, "canal-bucketed"))
 
@@ -131,10 +138,12 @@ def upsert_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_copy_on_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy-on-write upsert: each batch rewrites only the partitions it touches."""
     return upsert_rows(replicate(spark, data_dir, "debezium", UPSERT, "debezium-cow"))
 
 
 def sink_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge-on-read upsert: batches append to a change log; reads merge it with the base."""
     return upsert_rows(replicate(spark, data_dir, "debezium", MERGE_ON_READ, "debezium-mor-sink"))
 
 
@@ -161,6 +170,7 @@ def sink_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_replay_same_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds upserted with every batch delivered twice; the tables as read back."""
     out = None
     for feed in ("debezium", "canal"):
         job = _replayed(spark, data_dir, feed, UPSERT, f"{feed}-replay")
@@ -210,10 +220,12 @@ def _start_from_committed(spark: SparkSession, data_dir: str, feed: str, group:
 
 
 def debezium_start_from_committed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debezium upsert tables fed from the group's committed offsets on."""
     return _start_from_committed(spark, data_dir, "debezium", "retail-cdc-g1")
 
 
 def canal_start_from_committed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal upsert tables fed from the group's committed offsets on."""
     return _start_from_committed(spark, data_dir, "canal", "ledger-cdc-g1")
 
 
@@ -232,6 +244,7 @@ def stream_offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival slot: messages taken in, changes written and items rejected."""
     job = replicate(spark, data_dir, "debezium", UPSERT, "debezium-audit")
     return job.read_audit().select(
         F.timestamp_seconds(F.col("commit") * SLOT_SECONDS).alias("batch_start"), "n_in", "n_kept", "n_rejected"
@@ -239,6 +252,7 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (slot, table) writes the job performed: only tables that received changes."""
     job = replicate(spark, data_dir, "debezium", UPSERT, "debezium-skip-empty")
     return job.read_writes().select(
         F.timestamp_seconds(F.col("commit") * SLOT_SECONDS).alias("batch_start"), "database_name", "table_name"
@@ -341,9 +355,11 @@ def _restart(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def debezium_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debezium upsert tables after a stop inside the first batch and a restart."""
     return _restart(spark, data_dir, "debezium")
 
 
 def canal_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal upsert tables after a stop inside the first batch and a restart."""
     return _restart(spark, data_dir, "canal")
 
