@@ -31,36 +31,43 @@ ENVELOPE_COLUMNS = (
 )
 
 
-def _envelope(obj: Column) -> Column:
+# Envelope fields a replication does not need.
+OPTIONAL_FIELDS = ("es", "id", "mysqlType", "old", "pkNames", "sql", "sqlType", "ts")
+
+
+def _envelope(obj: Column, fields: tuple[str, ...]) -> Column:
     def text(name: str) -> Column:
         return typed_scalar(obj.getItem(name), "STRING", "string").alias(name)
 
     def integer(name: str) -> Column:
         return typed_scalar(obj.getItem(name), "BIGINT", "bigint").alias(name)
 
-    return F.struct(
-        text("table"),
-        text("type"),
-        text_map_list(obj.getItem("data")).alias("data"),
-        text("database"),
-        integer("es"),
-        integer("id"),
-        typed_scalar(obj.getItem("isDdl"), "BOOLEAN", "boolean").alias("isDdl"),
-        text_map(obj.getItem("mysqlType")).alias("mysqlType"),
-        text_map_list(obj.getItem("old")).alias("old"),
-        obj.getItem("pkNames").try_cast("array<string>").alias("pkNames"),
-        text("sql"),
-        obj.getItem("sqlType").try_cast("map<string,int>").alias("sqlType"),
-        integer("ts"),
-    )
-
-
-def decode(messages: DataFrame) -> DataFrame:
-    """Parse every message once; keep position, the 13 fields and a reason.
+    builders = {
+        "table": lambda: text("table"),
+        "type": lambda: text("type"),
+        "data": lambda: text_map_list(obj.getItem("data")).alias("data"),
+        "database": lambda: text("database"),
+        "es": lambda: integer("es"),
+        "id": lambda: integer("id"),
+        "isDdl": lambda: typed_scalar(obj.getItem("isDdl"), "BOOLEAN", "boolean").alias("isDdl"),
+        "mysqlType": lambda: text_map(obj.getItem("mysqlType")).alias("mysqlType"),
+        "old": lambda: text_map_list(obj.getItem("old")).alias("old"),
+        "pkNames": lambda: obj.getItem("pkNames").try_cast("array<string>").alias("pkNames"),
+        "sql": lambda: text("sql"),
+        "sqlType": lambda: obj.getItem("sqlType").try_cast("map<string,int>").alias("sqlType"),
+        "ts": lambda: integer("ts"),
+    }
+    return F.struct(*(builders[c]() for c in ENVELOPE_COLUMNS if c not in OPTIONAL_FIELDS or c in fields))
+
+
+def decode(messages: DataFrame, fields: tuple[str, ...] = OPTIONAL_FIELDS) -> DataFrame:
+    """Parse every message once; keep position, the envelope fields and a reason.
 
     ``reason`` is null for a valid message, else the first that applies:
     ``null``, ``empty``, ``unparsable``, ``no_table`` (table missing or null;
-    an empty name is valid).
+    an empty name is valid).  ``fields`` picks which of
+    :data:`OPTIONAL_FIELDS` to build; the payload bytes are kept for rejected
+    messages only.
     """
     text = payload_text("value")
     obj = json_object(text)
@@ -70,7 +77,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("is_null"),
         is_blank(text).alias("is_blank"),
         obj.isNotNull().alias("parsed"),
-        _envelope(obj).alias("env"),
+        _envelope(obj, fields).alias("env"),
     )
     frame = messages.select(F.inline(F.array(parsed)))
     reason = (
@@ -79,11 +86,12 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(~F.col("parsed"), "unparsable")
         .when(F.col("env")["table"].isNull(), "no_table")
     )
+    kept = [c for c in ENVELOPE_COLUMNS if c not in OPTIONAL_FIELDS or c in fields]
     return frame.select(
         *POSITION,
-        "value",
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
         "parsed",
-        *(F.col("env")[c].alias(c) for c in ENVELOPE_COLUMNS),
+        *(F.col("env")[c].alias(c) for c in kept),
         reason.alias("reason"),
     )
 

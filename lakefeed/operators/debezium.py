@@ -31,26 +31,40 @@ WRITE_OPS = ("c", "r", "u")
 POSITION = ("msg_partition", "msg_offset", "msg_ts")
 
 
-def _envelope(obj: Column) -> Column:
+# Envelope fields beyond what a replication needs (op, after, source db/table).
+OPTIONAL_FIELDS = ("before", "source", "ts_ms", "transaction")
+
+
+def _envelope(obj: Column, fields: tuple[str, ...]) -> Column:
     op = obj.getItem("op")
-    return F.struct(
-        text_map(obj.getItem("before")).alias("before"),
+    src = obj.getItem("source")
+    parts = [
         text_map(obj.getItem("after")).alias("after"),
-        text_map(obj.getItem("source")).alias("source"),
         variant_text(op).alias("op"),
         (variant_kind(op) == F.lit("STRING")).alias("op_is_text"),
-        typed_scalar(obj.getItem("ts_ms"), "BIGINT", "bigint").alias("ts_ms"),
-        variant_text(obj.getItem("transaction")).alias("transaction"),
-    )
-
-
-def decode(messages: DataFrame) -> DataFrame:
+        F.try_variant_get(src, "$.db", "string").alias("source_db"),
+        F.try_variant_get(src, "$.table", "string").alias("source_table"),
+    ]
+    if "before" in fields:
+        parts.append(text_map(obj.getItem("before")).alias("before"))
+    if "source" in fields:
+        parts.append(text_map(src).alias("source"))
+    if "ts_ms" in fields:
+        parts.append(typed_scalar(obj.getItem("ts_ms"), "BIGINT", "bigint").alias("ts_ms"))
+    if "transaction" in fields:
+        parts.append(variant_text(obj.getItem("transaction")).alias("transaction"))
+    return F.struct(*parts)
+
+
+def decode(messages: DataFrame, fields: tuple[str, ...] = OPTIONAL_FIELDS) -> DataFrame:
     """Parse every message once; keep position, envelope fields and a reason.
 
     ``reason`` is null for a valid message, else the first that applies:
     ``null``, ``empty``, ``unparsable``, ``no_op``, ``no_source``.  Unknown
     ops and unknown fields are valid.  ``parsed`` tells whether the payload
-    was one JSON object (the envelope fields are null otherwise).
+    was one JSON object (the envelope fields are null otherwise).  ``fields``
+    picks which of :data:`OPTIONAL_FIELDS` to build; the payload bytes are
+    kept for rejected messages only.
     """
     text = payload_text("value")
     obj = json_object(text)
@@ -60,28 +74,27 @@ def decode(messages: DataFrame) -> DataFrame:
         (F.col("value").isNull()).alias("is_null"),
         is_blank(text).alias("is_blank"),
         obj.isNotNull().alias("parsed"),
-        _envelope(obj).alias("env"),
+        _envelope(obj, fields).alias("env"),
     )
     frame = messages.select(F.inline(F.array(parsed)))
     env = F.col("env")
-    src = env["source"]
     reason = (
         F.when(F.col("is_null"), "null")
         .when(F.col("is_blank"), "empty")
         .when(~F.col("parsed"), "unparsable")
         .when(env["op"].isNull() | ~env["op_is_text"], "no_op")
-        .when(src.isNull() | src["db"].isNull() | src["table"].isNull(), "no_source")
+        .when(env["source_db"].isNull() | env["source_table"].isNull(), "no_source")
     )
+    optional = [env[f].alias(f) for f in OPTIONAL_FIELDS if f in fields]
     return frame.select(
         *POSITION,
-        "value",
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
         "parsed",
-        env["before"].alias("before"),
         env["after"].alias("after"),
-        src.alias("source"),
         env["op"].alias("op"),
-        env["ts_ms"].alias("ts_ms"),
-        env["transaction"].alias("transaction"),
+        env["source_db"].alias("source_db"),
+        env["source_table"].alias("source_table"),
+        *optional,
         reason.alias("reason"),
     )
 
@@ -122,8 +135,8 @@ def after_image(decoded: DataFrame) -> DataFrame:
     return change_filter(decoded).select(
         *POSITION,
         F.lit(0).alias("pos"),
-        F.col("source")["db"].alias("database_name"),
-        F.col("source")["table"].alias("table_name"),
+        F.col("source_db").alias("database_name"),
+        F.col("source_table").alias("table_name"),
         normalize_op(F.col("op")).alias("op"),
         F.col("after").alias("row"),
     )
@@ -134,8 +147,8 @@ def delete_images(decoded: DataFrame) -> DataFrame:
     return valid(decoded).where(F.col("op") == F.lit("d")).select(
         *POSITION,
         F.lit(0).alias("pos"),
-        F.col("source")["db"].alias("database_name"),
-        F.col("source")["table"].alias("table_name"),
+        F.col("source_db").alias("database_name"),
+        F.col("source_table").alias("table_name"),
         F.lit("delete").alias("op"),
         F.col("before").alias("row"),
     )

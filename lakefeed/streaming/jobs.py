@@ -179,7 +179,8 @@ class CdcReplication:
         return f"{self.base_path}/_writes/{self.feed}"
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return (debezium.decode if self.feed == "debezium" else canal.decode)(messages)
+        """Decode only what replication uses (op, row images, table address)."""
+        return (debezium.decode if self.feed == "debezium" else canal.decode)(messages, fields=())
 
     def changes(self, decoded: DataFrame) -> DataFrame:
         return chg.debezium_changes(decoded) if self.feed == "debezium" else chg.canal_changes(decoded)
