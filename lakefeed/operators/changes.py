@@ -26,8 +26,6 @@ SPEC_COLUMNS = (
 # shuffled join instead of a broadcast.
 MAX_BROADCAST_SPECS = 100_000
 
-MONTH_OF = {"debezium": month_from_iso_utc, "canal": month_from_sql_time}
-
 
 def debezium_changes(decoded: DataFrame) -> DataFrame:
     return debezium.after_image(decoded).select(F.lit("debezium").alias("feed"), *CHANGE_COLUMNS[1:])
@@ -79,11 +77,18 @@ def drop_deletes(routed: DataFrame) -> DataFrame:
 
 
 def record_key(routed: DataFrame) -> DataFrame:
-    """Attach ``record_key`` (the key column's text) and ``key_reason``."""
-    key = F.element_at(F.col("row"), F.col("spec_record_key"))
-    return routed.withColumn("record_key", key).withColumn(
-        "key_reason", F.when(key.isNull() | (key == F.lit("")), F.lit("no_key"))
-    )
+    """Attach ``record_key`` and ``key_reason``.
+
+    A spec names one key column, or several separated by commas.  One column
+    gives its text; several give the JSON list of their texts (never
+    ``concat_ws``, which would skip a null part).  A key with a null or empty
+    part is rejected as ``no_key``.
+    """
+    names = F.transform(F.split(F.col("spec_record_key"), ","), lambda n: F.trim(n))
+    parts = F.transform(names, lambda n: F.element_at(F.col("row"), n))
+    key = F.when(F.size(names) == 1, parts[0]).otherwise(F.to_json(parts))
+    missing = F.exists(parts, lambda v: v.isNull() | (v == F.lit("")))
+    return routed.withColumn("record_key", key).withColumn("key_reason", F.when(missing, F.lit("no_key")))
 
 
 def time_partition(keyed: DataFrame) -> DataFrame:

@@ -147,7 +147,8 @@ def sink_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_rows(replicate(spark, data_dir, "debezium", MERGE_ON_READ, "debezium-mor-sink"))
 
 
-def _split_batches(spark: SparkSession, data_dir: str, feed: str) -> list[DataFrame]:
+def arrival_batches(spark: SparkSession, data_dir: str, feed: str) -> list[DataFrame]:
+    """The feed cut into two batches: arrivals before the split instant, and the rest."""
     messages = read_topic(spark, table_path(data_dir, FEED_TABLE[feed]))
     split = F.timestamp_seconds(F.lit(SPLIT_AT))
     return [messages.where(F.col("timestamp") < split), messages.where(F.col("timestamp") >= split)]
@@ -156,7 +157,7 @@ def _split_batches(spark: SparkSession, data_dir: str, feed: str) -> list[DataFr
 def _replayed(spark: SparkSession, data_dir: str, feed: str, options: TableOptions, label: str) -> CdcReplication:
     """Apply each batch, then deliver it a second time (a checkpoint replay)."""
     job, _ = new_job(spark, data_dir, feed, options, label)
-    for batch_id, batch in enumerate(_split_batches(spark, data_dir, feed)):
+    for batch_id, batch in enumerate(arrival_batches(spark, data_dir, feed)):
         job.process(batch, batch_id)
         job.process(batch, batch_id)
     return job

@@ -20,7 +20,7 @@ from lakefeed.plans.common import (
     specs,
     written,
 )
-from lakefeed.plans.replication import UPSERT_COLUMNS, _split_batches, new_job, upsert_rows
+from lakefeed.plans.replication import UPSERT_COLUMNS, arrival_batches, new_job
 from lakefeed.sinks.keyed_table import TableOptions
 
 ID = ("database_name", "table_name", "record_key", "year_month")
@@ -41,7 +41,7 @@ def cdc_precombine_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _two_batch_merge(spark: SparkSession, data_dir: str, feed: str, options: TableOptions, label: str) -> DataFrame:
     job, _ = new_job(spark, data_dir, feed, options, label, slot_seconds=None)
-    for batch_id, batch in enumerate(_split_batches(spark, data_dir, feed)):
+    for batch_id, batch in enumerate(arrival_batches(spark, data_dir, feed)):
         job.process(batch, batch_id)
     return job.read_tables()
 

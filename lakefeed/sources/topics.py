@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The columns Spark's Kafka reader produces.
@@ -71,13 +71,17 @@ def kafka_stream(
     )
 
 
-def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
+def dedupe_redeliveries(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ``(topic, partition, offset)``: redelivered copies collapse.
 
     Copies are equal in every column, so keeping any one is exact.  This is a
     hash shuffle on the message position, which spreads evenly whatever the
-    payloads hold.
+    payloads hold.  ``partitions`` sets how many tasks the batch is spread
+    over, whatever the topic's partition count; the hash repartition on the
+    position already satisfies the de-duplication, so it stays one shuffle.
     """
+    if partitions:
+        messages = messages.repartition(int(partitions), "topic", "partition", "offset")
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
@@ -123,7 +127,3 @@ def starting_offsets_json(offsets: DataFrame, group_id: str) -> str:
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["committed_offset"])
     return json.dumps(spec, sort_keys=True)
 
-
-def later_message_key(*extra: Column) -> Column:
-    """A struct that orders messages: greater means later."""
-    return F.struct(*(F.col(c) for c in ORDER_COLUMNS), *extra)

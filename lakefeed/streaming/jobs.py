@@ -141,6 +141,7 @@ class CdcReplication:
     stream_id: str | None = None
     group_id: str | None = None
     register_catalog: bool = False
+    partitions: int | None = None
     after_table_write: Callable[[int, str], None] | None = None
 
     def __post_init__(self):
@@ -186,7 +187,7 @@ class CdcReplication:
         return chg.debezium_changes(decoded) if self.feed == "debezium" else chg.canal_changes(decoded)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        msgs = with_position(dedupe_redeliveries(batch))
+        msgs = with_position(dedupe_redeliveries(batch, self.partitions))
         decoded = self.decode(msgs).persist()
         try:
             self._process_decoded(msgs, decoded, batch_id)

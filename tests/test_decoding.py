@@ -132,3 +132,19 @@ def test_row_image_json_keeps_nulls(spark):
     df = spark.createDataFrame([({"a": "1", "b": None},)], "row map<string,string>")
     text = df.select(changes.row_image_json(F.col("row"))).first()[0]
     assert json.loads(text) == {"a": "1", "b": None}
+
+
+def test_composite_record_key(spark):
+    rows = [("debezium", 0, 0, None, 0, "db", "t", "insert", {"a": "1", "b": "x"}),
+            ("debezium", 0, 1, None, 0, "db", "t", "insert", {"a": "1", "b": None}),
+            ("debezium", 0, 2, None, 0, "db", "u", "insert", {"a": ""})]
+    frame = spark.createDataFrame(rows, "feed string, msg_partition int, msg_offset bigint, msg_ts timestamp, "
+                                        "pos int, database_name string, table_name string, op string, "
+                                        "row map<string,string>")
+    specs = spark.createDataFrame(
+        [(1, "debezium", "db", "t", "a, b", "m", "c", "year_month"), (2, "debezium", "db", "u", "a", "m", "c", "ym")],
+        "spec_id bigint, feed string, database_name string, table_name string, record_key string, "
+        "precombine_key string, partition_time_column string, partition_field string")
+    got = {r["msg_offset"]: (r["record_key"], r["key_reason"])
+           for r in changes.record_key(changes.route(frame, specs)).collect()}
+    assert got == {0: ('["1","x"]', None), 1: ('["1",null]', "no_key"), 2: ("", "no_key")}

@@ -8,7 +8,7 @@ from conftest import make_messages
 
 from lakefeed.sinks.keyed_table import KeyedTable, TableOptions
 from lakefeed.streaming.jobs import CdcReplication
-from test_tables import change, frame, snapshot, write
+from test_tables import change, snapshot, write
 
 
 def test_crash_during_publish_is_finished_by_replay(spark, workdir, monkeypatch):
