@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,7 +214,27 @@ class KeyedTable:
             return keep_latest(log, self.id_columns, self.order_columns)
         base = self.read_base(meta.columns)
         pending = self.pending_log(meta).drop(BATCH)
-        return keep_latest(base.unionByName(pending), self.id_columns, self.order_columns)
+        return self._merged_view(base, pending)
+
+    def _merged_view(self, base: DataFrame, pending: DataFrame) -> DataFrame:
+        """Base merged with pending changes, shuffling only what they touch.
+
+        Base partitions (or, unpartitioned, base keys) without pending
+        changes pass through untouched; only the rest is merged by key.
+        """
+        parts = self.physical_partitions
+        if parts:
+            touched = self._touched_partitions(pending)
+            if not touched:
+                return base
+            hit = self._partition_filter(touched)
+            merged = keep_latest(base.where(hit).unionByName(pending), self.id_columns, self.order_columns)
+            return base.where(~hit).unionByName(merged)
+        keys = pending.select(KEY).distinct()
+        rest = base.join(keys, KEY, "left_anti")
+        merged = keep_latest(base.join(keys, KEY, "left_semi").unionByName(pending),
+                             self.id_columns, self.order_columns)
+        return rest.unionByName(merged)
 
     # ----------------------------------------------------------------- writes
     def to_stored(self, changes: DataFrame, columns: list[str]) -> DataFrame:
@@ -329,17 +349,23 @@ class KeyedTable:
             touched = touched.unionByName(holders)
         return [tuple(r) for r in touched.distinct().collect()]
 
-    def _partition_filter(self, touched: list[tuple]):
+    def _partition_filter(self, touched: list[tuple]) -> Column:
+        """True for rows in the given partitions; never null (null values match too)."""
         parts = self.physical_partitions
         if len(parts) == 1:
-            return F.col(parts[0]).isin([t[0] for t in touched])
+            values = [t[0] for t in touched]
+            present = [v for v in values if v is not None]
+            cond = F.col(parts[0]).isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                cond = cond | F.col(parts[0]).isNull()
+            return F.coalesce(cond, F.lit(False))
         cond = F.lit(False)
         for t in touched:
             term = F.lit(True)
             for p, v in zip(parts, t):
                 term = term & (F.col(p).isNull() if v is None else F.col(p) == F.lit(v))
             cond = cond | term
-        return cond
+        return F.coalesce(cond, F.lit(False))
 
     def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str,
                          known: list[tuple] | None = None) -> None:
