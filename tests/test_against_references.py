@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakefeed.plans import decoding, replication, reports
+from models import iso_month, sql_month, text_of
 
 TABLES = ("debezium_feed", "canal_feed", "ad_event_feed", "table_specs", "log_samples", "consumer_offsets")
 
@@ -45,16 +46,6 @@ def test_plan_matches_reference_sql(spark, data_root, plan, sql):
         assert got == want, (plan.__name__, data_dir, list(got ^ want)[:5])
 
 
-def text_of(v):
-    if v is None or isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (dict, list)):
-        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-    return str(v)
-
-
 def same_text(a, b):
     if a == b:
         return True
@@ -64,16 +55,6 @@ def same_text(a, b):
         return False
 
 
-def iso_month(t):
-    if not isinstance(t, str) or len(t) != 20 or t[10] != "T" or t[-1] != "Z":
-        return None
-    try:
-        stamp = dt.datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ")
-    except ValueError:
-        return None
-    return f"{stamp.year:04d}{stamp.month:02d}" if t[:4].isdigit() else None
-
-
 def debezium_upsert_model(data_dir):
     """The event-time upsert of the Debezium feed, computed row by row in Python."""
     specs = [s for s in pq.read_table(f"{data_dir}/table_specs.parquet").to_pylist() if s["feed"] == "debezium"]
@@ -136,16 +117,6 @@ def test_offset_ledger_matches_sql(spark, small_dir):
     assert got == as_set([dict(zip(names, r)) for r in cur.fetchall()], df.columns)
 
 
-def sql_month(t):
-    if not isinstance(t, str) or len(t) != 19 or t[10] != " ":
-        return None
-    try:
-        stamp = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
-    except ValueError:
-        return None
-    return f"{stamp.year:04d}{stamp.month:02d}" if t[:4].isdigit() else None
-
-
 def canal_upsert_model(data_dir):
     specs = [s for s in pq.read_table(f"{data_dir}/table_specs.parquet").to_pylist() if s["feed"] == "canal"]
     by_table = {(s["database_name"], s["table_name"]): s for s in specs}
