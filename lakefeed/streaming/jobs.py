@@ -59,6 +59,26 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def finished_batch(spark: SparkSession, base: str, name: str, stream_id: str | None) -> int:
+    """The last batch a job finished completely (every write, audit and ledger), or -1.
+
+    Batch ids count from 0 again under a new checkpoint, so the mark belongs
+    to one stream; another stream's mark is refused.
+    """
+    doc = FileSystem(spark, base).read_json(f"{base}/_lf_jobs/{name}.json")
+    if doc is None:
+        return -1
+    if stream_id and doc.get("stream_id") and doc["stream_id"] != stream_id:
+        raise RuntimeError(f"{base} belongs to stream {doc['stream_id']}, not {stream_id}")
+    return int(doc["last_batch"])
+
+
+def mark_finished(spark: SparkSession, base: str, name: str, batch_id: int, stream_id: str | None) -> None:
+    fs = FileSystem(spark, base)
+    fs.mkdirs(f"{base}/_lf_jobs")
+    fs.write_json(f"{base}/_lf_jobs/{name}.json", {"last_batch": int(batch_id), "stream_id": stream_id})
+
+
 def commit_column(batch_id: int, slot_seconds: int | None, ts: str = "msg_ts") -> Column:
     if slot_seconds:
         return F.floor(F.unix_seconds(F.col(ts)) / slot_seconds).cast("bigint")
@@ -187,12 +207,16 @@ class CdcReplication:
         return chg.debezium_changes(decoded) if self.feed == "debezium" else chg.canal_changes(decoded)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch to every table; a finished batch delivered again is skipped."""
+        if finished_batch(self.spark, self.base_path, self.feed, self.stream_id) >= batch_id:
+            return
         msgs = with_position(dedupe_redeliveries(batch, self.partitions))
         decoded = self.decode(msgs).persist()
         try:
             self._process_decoded(msgs, decoded, batch_id)
         finally:
             decoded.unpersist()
+        mark_finished(self.spark, self.base_path, self.feed, batch_id, self.stream_id)
 
     def _process_decoded(self, msgs: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         slot = self.commit_slot_seconds
@@ -371,6 +395,9 @@ class EventLoad:
         return f"{self.path}/_intake"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Load one micro-batch; a finished batch delivered again is skipped."""
+        if finished_batch(self.spark, self.path, "events", self.stream_id) >= batch_id:
+            return
         msgs = with_position(dedupe_redeliveries(batch))
         parsed = events.parse(msgs, self.schema, self.key, carry=(CLOCK,)).persist()
         try:
@@ -396,6 +423,7 @@ class EventLoad:
                 self.after_write(batch_id)
         finally:
             parsed.unpersist()
+        mark_finished(self.spark, self.path, "events", batch_id, self.stream_id)
 
     def clock(self) -> Column:
         """Slot start of arrival when replaying slots; else the batch's processing time."""

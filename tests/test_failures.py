@@ -54,3 +54,13 @@ def test_failed_table_write_fails_the_batch(spark, workdir):
     job.after_table_write = None
     job.process(msgs, 0)
     assert job.read_tables().count() == 6
+
+
+def test_tables_refuse_another_stream(spark, workdir):
+    t = KeyedTable(spark, os.path.join(workdir, "s"), TableOptions(write_mode="upsert"))
+    rows = [change("1", "202609", "a", 0, 1)]
+    from test_tables import columns_of, frame
+
+    t.write(frame(spark, rows), 0, columns_of(rows), stream_id="first")
+    with pytest.raises(RuntimeError, match="belongs to stream"):
+        t.write(frame(spark, rows), 1, columns_of(rows), stream_id="second")
