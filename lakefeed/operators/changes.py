@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.timecols import month_from_iso_utc, month_from_sql_time
 from lakefeed.operators import canal, debezium
+from lakefeed.operators.sizing import bounded_broadcast
 
 CHANGE_COLUMNS = (
     "feed", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name", "op", "row",
@@ -22,9 +23,6 @@ SPEC_COLUMNS = (
     "spec_id", "feed", "database_name", "table_name", "record_key", "precombine_key",
     "partition_time_column", "partition_field",
 )
-# Settings tables are small; past this many specs routing falls back to a
-# shuffled join instead of a broadcast.
-MAX_BROADCAST_SPECS = 100_000
 
 
 def debezium_changes(decoded: DataFrame) -> DataFrame:
@@ -48,11 +46,6 @@ def change_frame(debezium_decoded: DataFrame | None, canal_decoded: DataFrame |
     return out
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; else leave it to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def route(changes: DataFrame, specs: DataFrame, feed: str | None = None) -> DataFrame:
     """Changes of tables listed in the specs of their feed, with the spec attached.
 
@@ -68,7 +61,7 @@ def route(changes: DataFrame, specs: DataFrame, feed: str | None = None) -> Data
         "partition_time_column": "spec_time_column",
         "partition_field": "spec_partition_field",
     })
-    return changes.join(bounded_broadcast(s, MAX_BROADCAST_SPECS), ["feed", "database_name", "table_name"])
+    return changes.join(bounded_broadcast(s), ["feed", "database_name", "table_name"])
 
 
 def drop_deletes(routed: DataFrame) -> DataFrame:

@@ -1,0 +1,20 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after a count proves it small; past the bound the
+join is left to the planner (a shuffled join), so a settings table that grows
+unexpectedly never floods every executor's memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for settings-sized tables: table specs, committed offsets (one
+# row per topic partition).
+SETTINGS_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = SETTINGS_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakefeed.functions.timecols import ten_minute_floor
 from lakefeed.operators import canal, changes as chg, debezium, events
+from lakefeed.operators.sizing import bounded_broadcast
 from lakefeed.sinks.fs import FileSystem
 from lakefeed.sinks.keyed_table import BATCH, RESERVED, KeyedTable, SchemaConflict, TableOptions
 from lakefeed.sources.topics import dedupe_redeliveries, with_position
@@ -115,8 +116,11 @@ def recorded_start(spark: SparkSession, checkpoint: str, offsets: DataFrame, gro
 
 
 def start_from(stream: DataFrame, start: DataFrame) -> DataFrame:
-    """Messages at or after the recorded start; partitions without one start earliest."""
-    joined = stream.join(F.broadcast(start), ["topic", "partition"], "left")
+    """Messages at or after the recorded start; partitions without one start earliest.
+
+    The start positions (one row per topic partition) are broadcast after a size check.
+    """
+    joined = stream.join(bounded_broadcast(start), ["topic", "partition"], "left")
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.where(keep).drop("committed_offset")
 
