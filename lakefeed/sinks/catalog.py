@@ -18,8 +18,18 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def register(spark: SparkSession, table: KeyedTable, database: str, name: str) -> str:
-    """Create or update ``database.name`` for ``table``; return the full name."""
+def _literal(value) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register(spark: SparkSession, table: KeyedTable, database: str, name: str,
+             partitions: list[tuple] | None = None) -> str:
+    """Create or update ``database.name`` for ``table``; return the full name.
+
+    ``partitions`` are the partition values a batch wrote, when the caller
+    knows them: only those are added.  Otherwise the table's folders are
+    scanned for partitions (``recoverPartitions``).
+    """
     full = f"{_quote(database)}.{_quote(name)}"
     schema = table.schema(with_batch=table.options.write_mode == "insert")
     parts = [*table.physical_partitions]
@@ -40,7 +50,15 @@ def register(spark: SparkSession, table: KeyedTable, database: str, name: str) -
         if new:
             cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in new)
             spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({cols})")
-    if parts:
+    if parts and partitions is not None and len(partitions[0] if partitions else parts) == len(parts):
+        specs = " ".join(
+            "PARTITION (" + ", ".join(f"{_quote(p)} = {_literal(v)}" for p, v in zip(parts, values)) + ")"
+            for values in partitions if all(v is not None for v in values)
+        )
+        if specs:
+            spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {specs}")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    elif parts:
         spark.catalog.recoverPartitions(f"{database}.{name}")
     else:
         spark.catalog.refreshTable(f"{database}.{name}")

@@ -274,7 +274,10 @@ class CdcReplication:
         if self.register_catalog:
             from lakefeed.sinks.catalog import register
 
-            register(self.spark, table, spec["database_name"], spec["table_name"])
+            simple = (self.options.write_mode == "upsert" and self.options.table_type == "cow"
+                      and self.options.key_scope == "partition" and not self.options.buckets)
+            register(self.spark, table, spec["database_name"], spec["table_name"],
+                     partitions=months if simple and self.options.partition_by else None)
         if self.after_table_write is not None:
             self.after_table_write(batch_id, f"{spec['database_name']}.{spec['table_name']}")
 
