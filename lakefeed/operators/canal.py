@@ -70,16 +70,22 @@ def decode(messages: DataFrame, fields: tuple[str, ...] = OPTIONAL_FIELDS) -> Da
     messages only.
     """
     text = payload_text("value")
-    obj = json_object(text)
-    parsed = F.struct(
+    # Two generator stages: parse once, then read fields from the parsed value.
+    parsed = messages.select(F.inline(F.array(F.struct(
         *(F.col(c) for c in POSITION),
         F.col("value"),
         F.col("value").isNull().alias("is_null"),
         is_blank(text).alias("is_blank"),
-        obj.isNotNull().alias("parsed"),
-        _envelope(obj, fields).alias("env"),
-    )
-    frame = messages.select(F.inline(F.array(parsed)))
+        json_object(text).alias("obj"),
+    ))))
+    frame = parsed.select(F.inline(F.array(F.struct(
+        *(F.col(c) for c in POSITION),
+        F.col("value"),
+        F.col("is_null"),
+        F.col("is_blank"),
+        F.col("obj").isNotNull().alias("parsed"),
+        _envelope(F.col("obj"), fields).alias("env"),
+    ))))
     reason = (
         F.when(F.col("is_null"), "null")
         .when(F.col("is_blank"), "empty")

@@ -67,16 +67,24 @@ def decode(messages: DataFrame, fields: tuple[str, ...] = OPTIONAL_FIELDS) -> Da
     kept for rejected messages only.
     """
     text = payload_text("value")
-    obj = json_object(text)
-    parsed = F.struct(
+    # Stage 1 parses each payload once; stage 2 reads the envelope fields from
+    # the parsed value.  Each stage is a generator, so Catalyst neither copies
+    # the parser into every field nor into later predicates.
+    parsed = messages.select(F.inline(F.array(F.struct(
         *(F.col(c) for c in POSITION),
         F.col("value"),
-        (F.col("value").isNull()).alias("is_null"),
+        F.col("value").isNull().alias("is_null"),
         is_blank(text).alias("is_blank"),
-        obj.isNotNull().alias("parsed"),
-        _envelope(obj, fields).alias("env"),
-    )
-    frame = messages.select(F.inline(F.array(parsed)))
+        json_object(text).alias("obj"),
+    ))))
+    frame = parsed.select(F.inline(F.array(F.struct(
+        *(F.col(c) for c in POSITION),
+        F.col("value"),
+        F.col("is_null"),
+        F.col("is_blank"),
+        F.col("obj").isNotNull().alias("parsed"),
+        _envelope(F.col("obj"), fields).alias("env"),
+    ))))
     env = F.col("env")
     reason = (
         F.when(F.col("is_null"), "null")
