@@ -148,3 +148,11 @@ def test_composite_record_key(spark):
     got = {r["msg_offset"]: (r["record_key"], r["key_reason"])
            for r in changes.record_key(changes.route(frame, specs)).collect()}
     assert got == {0: ('["1","x"]', None), 1: ('["1",null]', "no_key"), 2: ("", "no_key")}
+
+
+def test_each_payload_is_parsed_once(spark):
+    """The parser appears once in the physical plan, however many fields are read."""
+    msgs = with_position(make_messages(spark, [(0, 0, 0, _deb())]))
+    for decoded in (debezium.decode(msgs), canal.decode(msgs)):
+        plan = decoded.where(F.col("reason").isNull())._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1
