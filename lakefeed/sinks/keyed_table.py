@@ -64,6 +64,38 @@ def partition_dir_name(column: str, value) -> str:
     return f"{column}={text}"
 
 
+# Rows one writer task should take; a larger partition is split over more tasks.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_for_write(df: DataFrame, parts: list[str], counts: dict[tuple, int], parallelism: int,
+                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Repartition rows for a partitioned write from per-partition row counts.
+
+    Many small partitions are spread over up to ``parallelism`` tasks, so
+    their files are created in parallel; a partition larger than
+    ``rows_per_task`` is salted over several tasks, so a hot partition never
+    lands in one writer.  Files per partition stay at most its salt count.
+    """
+    if not parts or not counts:
+        return df
+    salts = {k: max(1, min(parallelism, -(-n // rows_per_task))) for k, n in counts.items()}
+    big = {k: v for k, v in salts.items() if v > 1}
+    tasks = max(1, min(parallelism, sum(salts.values())))
+    if not big:
+        return df.repartition(tasks, *[F.col(p) for p in parts])
+    # Partition values joined into one text key ("\x00" stands for null).
+    key = F.concat_ws("\x01", *[F.coalesce(F.col(p).cast("string"), F.lit("\x00")) for p in parts])
+    pairs = []
+    for values, n in big.items():
+        text = "\x01".join("\x00" if v is None else str(v) for v in values)
+        pairs += [F.lit(text), F.lit(n)]
+    per_partition = F.coalesce(F.element_at(F.create_map(*pairs), key), F.lit(1))
+    identity = [c for c in (KEY, PART, OFF, POS) if c in df.columns] or [c for c in df.columns if c not in parts]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in identity]), per_partition)
+    return df.repartition(tasks, *[F.col(p) for p in parts], salt)
+
+
 class SchemaConflict(ValueError):
     """Column names that cannot be stored side by side."""
 
@@ -273,15 +305,12 @@ class KeyedTable:
             seen[folded] = name
 
     def write(self, changes: DataFrame, batch_id: int, columns: list[str],
-              stream_id: str | None = None, commits: list[int] | None = None,
-              partitions: list[tuple] | None = None) -> bool:
+              stream_id: str | None = None, commits: list[int] | None = None) -> bool:
         """Apply one batch.  Returns False when the batch was already applied.
 
         ``columns`` are the source column names this batch carries (the
         stored schema widens to include them); ``commits`` are the batch's
-        distinct commit values, in order, for merge-on-read bookkeeping;
-        ``partitions``, when the caller already knows them, are the batch's
-        partition values (saves a pass over the batch).
+        distinct commit values, in order, for merge-on-read bookkeeping.
         """
         meta = self.meta()
         if meta.stream_id and stream_id and meta.stream_id != stream_id:
@@ -299,7 +328,7 @@ class KeyedTable:
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
                                    self.data_path, [*self.physical_partitions, BATCH])
         elif kind == "cow":
-            self._merge_into_base(stored, widened, stage, partitions)
+            self._merge_into_base(stored, widened, stage)
         else:
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.log_path, [BATCH])
         meta.columns = widened
@@ -319,10 +348,13 @@ class KeyedTable:
             self.fs.delete(stage)
         return True
 
+    def _parallelism(self) -> int:
+        return max(1, self.spark.sparkContext.defaultParallelism)
+
     def _write_partitions(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
-        # Rebalance (not repartition) by partition: adaptive execution keeps a
-        # partition's rows together but splits a large one over several tasks.
-        (df.hint("rebalance", *partition_by)
+        """Dynamic-overwrite the given partitions, spread by their row counts."""
+        counts = {tuple(r[:-1]): r[-1] for r in df.groupBy(*partition_by).count().collect()}
+        (spread_for_write(df, partition_by, counts, self._parallelism())
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(path))
 
@@ -335,19 +367,24 @@ class KeyedTable:
         columns, and only the buckets of incoming keys when the table is
         bucketed.
         """
+        return list(self._touched_counts(incoming))
+
+    def _touched_counts(self, incoming: DataFrame) -> dict[tuple, int]:
+        """Touched partitions with the number of incoming rows for each (0 for holders)."""
         parts = self.physical_partitions
         if not parts:
-            return []
-        touched = incoming.select(*parts)
+            return {}
+        counts = {tuple(r[:-1]): r[-1] for r in incoming.groupBy(*parts).count().collect()}
         if self.options.key_scope == "global" and self.fs.exists(self.data_path):
             base = self.read_base().select(KEY, *parts)
             if self.options.buckets:
                 buckets = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
                 base = base.where(F.col(BUCKET).isin(buckets))
             keys = incoming.select(KEY).distinct()
-            holders = base.join(keys, KEY, "left_semi").select(*parts)
-            touched = touched.unionByName(holders)
-        return [tuple(r) for r in touched.distinct().collect()]
+            holders = base.join(keys, KEY, "left_semi").select(*parts).distinct().collect()
+            for r in holders:
+                counts.setdefault(tuple(r), 0)
+        return counts
 
     def _partition_filter(self, touched: list[tuple]) -> Column:
         """True for rows in the given partitions; never null (null values match too)."""
@@ -367,14 +404,13 @@ class KeyedTable:
             cond = cond | term
         return F.coalesce(cond, F.lit(False))
 
-    def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str,
-                         known: list[tuple] | None = None) -> None:
+    def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str) -> None:
         marker = f"{stage}/_lf_publish.json"
         plan = self.fs.read_json(marker)
         if plan is None:
             parts = self.physical_partitions
-            simple = self.options.key_scope == "partition" and not self.options.buckets
-            touched = known if known is not None and simple else self._touched_partitions(incoming)
+            counts = self._touched_counts(incoming) if parts else {}
+            touched = list(counts)
             if self.fs.exists(self.data_path):
                 stored = self.read_base(columns)
                 if parts:
@@ -382,7 +418,7 @@ class KeyedTable:
                 incoming = stored.unionByName(incoming, allowMissingColumns=True)
             merged = keep_latest(incoming, self.id_columns, self.order_columns)
             if parts:
-                merged = merged.hint("rebalance", *parts)
+                merged = spread_for_write(merged, parts, counts, self._parallelism())
                 merged.write.mode("overwrite").partitionBy(*parts).parquet(f"{stage}/data")
                 written = set(self._leaf_dirs(f"{stage}/data", len(parts)))
                 wanted = {"/".join(partition_dir_name(p, v) for p, v in zip(parts, t)) for t in touched}

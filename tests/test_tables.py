@@ -138,3 +138,21 @@ def test_event_time_upsert_ignores_batch_order(spark, changes_, n_batches):
 
 def test_conflict_rules_are_named():
     assert {EVENT_TIME, LAST_WRITE} == {"event_time", "last_write"}
+
+
+def test_spread_splits_hot_partition_and_keeps_rows(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from lakefeed.sinks.keyed_table import spread_for_write
+
+    # One hot partition ("h", 300 rows) among 20 small ones (5 rows each).
+    rows = [("h", i) for i in range(300)] + [(f"p{j}", i) for j in range(20) for i in range(5)]
+    df = spark.createDataFrame(rows, "part string, n int")
+    counts = {tuple(r[:-1]): r[-1] for r in df.groupBy("part").count().collect()}
+    out = spread_for_write(df, ["part"], counts, parallelism=8, rows_per_task=100)
+    path = os.path.join(workdir, "spread")
+    out.write.partitionBy("part").parquet(path)
+    files = {d: len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")])
+             for d in os.listdir(path) if d.startswith("part=")}
+    assert files["part=h"] == 3 and all(n == 1 for d, n in files.items() if d != "part=h")
+    assert spark.read.parquet(path).agg(F.count(F.lit(1))).first()[0] == len(rows)
