@@ -246,7 +246,7 @@ class CdcReplication:
                 self._check_names(spec, columns)
             self._quarantine(decoded, checked, batch_id)
             self._write_tables(written, plan, batch_id)
-            self._audit(msgs, decoded, checked, batch_id)
+            self._audit(decoded, checked, batch_id)
             append_batch(written.select("commit", "database_name", "table_name").distinct(),
                           self.writes_path, batch_id)
             if self.group_id:
@@ -305,11 +305,16 @@ class CdcReplication:
         )
         append_batch(bad_msgs.unionByName(bad_rows), self.quarantine_path, batch_id)
 
-    def _audit(self, msgs: DataFrame, decoded: DataFrame, checked: DataFrame, batch_id: int) -> None:
+    def _audit(self, decoded: DataFrame, checked: DataFrame, batch_id: int) -> None:
+        """Per commit: messages in, changes written, messages and rows rejected.
+
+        Counts come from the persisted decoded frame (one row per message),
+        so the batch is not read again.
+        """
         slot = self.commit_slot_seconds
         zero = F.lit(0).cast("bigint")
-        n_in = msgs.select(commit_column(batch_id, slot).alias("commit"), F.lit(1).alias("i"), zero.alias("k"),
-                           zero.alias("r"))
+        n_in = decoded.select(commit_column(batch_id, slot).alias("commit"), F.lit(1).alias("i"), zero.alias("k"),
+                              zero.alias("r"))
         msg_rej = decoded.where(F.col("reason").isNotNull()).select(
             commit_column(batch_id, slot).alias("commit"), zero.alias("i"), zero.alias("k"), F.lit(1).alias("r"))
         rows = checked.select(
