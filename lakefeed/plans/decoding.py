@@ -158,7 +158,7 @@ def cdc_column_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chg.case_conflicts(names, RESERVED)
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
+# DuckDB SQL stating the same results (over the tables registered as views under their
 # names): Debezium messages that are valid and carry a row to write.
 DEBEZIUM_VALID_MESSAGES_SQL = """
 WITH msgs AS (

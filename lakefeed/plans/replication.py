@@ -230,7 +230,7 @@ def canal_start_from_committed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _start_from_committed(spark, data_dir, "canal", "ledger-cdc-g1")
 
 
-# Reference SQL (DuckDB): where the consumer group stands after reading the
+# DuckDB SQL stating the same result: where the consumer group stands after reading the
 # whole Debezium feed from the earliest offsets.
 STREAM_OFFSET_LEDGER_SQL = """
 SELECT 'retail-cdc-g1' AS group_id, topic, "partition", max("offset") + 1 AS next_offset

@@ -294,7 +294,7 @@ class KeyedTable:
         return out
 
     def check_columns(self, columns: list[str]) -> None:
-        """Refuse names that differ only in case, or that collide with ours (T8)."""
+        """Refuse names that differ only in case, or that collide with ours."""
         seen: dict[str, str] = {}
         for name in [*columns, *RESERVED, *self.options.partition_by]:
             folded = name.lower()

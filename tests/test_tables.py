@@ -12,12 +12,12 @@ from lakefeed.sinks.keyed_table import KeyedTable, SchemaConflict, TableOptions,
 
 CHANGE_SCHEMA = ("record_key string, year_month string, ord string, commit bigint, msg_ts timestamp, "
                  "msg_partition int, msg_offset bigint, pos int, op string, row map<string,string>")
-T0 = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+START = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
 
 
 def change(key, month, ord_, commit, offset, **cols):
     row = {"id": key, "m": ord_, **cols}
-    return (key, month, ord_, commit, T0 + dt.timedelta(seconds=offset), 0, offset, 0, "upsert", row)
+    return (key, month, ord_, commit, START + dt.timedelta(seconds=offset), 0, offset, 0, "upsert", row)
 
 
 def frame(spark, rows):
