@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakefeed.functions.timecols import ISO_UTC_SHAPE, month_from_iso_utc, ten_minute_floor
+from lakefeed.functions.timecols import (
+    ISO_UTC_SHAPE,
+    SQL_SHAPE,
+    month_from_iso_utc,
+    month_from_sql_time,
+    ten_minute_floor,
+)
 from lakefeed.operators import canal, changes as chg, debezium
 from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, change_order, keep_latest
 from lakefeed.plans.common import (
@@ -208,3 +214,30 @@ def cdc_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed", "reason", F.date_add(F.lit("1970-01-01").cast("date"),
                                      F.floor(F.unix_seconds("msg_ts") / 86400).cast("int")).alias("arrival_day")
     ).agg(F.count(F.lit(1)).alias("n")).select("feed", "reason", "arrival_day", "n")
+
+
+def cdc_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How current each target table is: rows held, newest source change, last arrival.
+
+    ``newest_change`` is the greatest valid ordering time among written
+    changes (ISO UTC for Debezium, SQL time read as UTC for Canal);
+    ``staleness_seconds`` is how long before the last arrival that change was
+    made, a quick health figure for a replication.
+    """
+    changes = written(spark, data_dir)
+    text = F.col("ord")
+    iso = text.rlike(ISO_UTC_SHAPE) & month_from_iso_utc(text).isNotNull()
+    sql = text.rlike(SQL_SHAPE) & month_from_sql_time(text).isNotNull()
+    stamp = F.make_timestamp(
+        F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"), F.substring(text, 9, 2).cast("int"),
+        F.substring(text, 12, 2).cast("int"), F.substring(text, 15, 2).cast("int"),
+        F.substring(text, 18, 2).cast("decimal(16,6)"), F.lit("UTC"),
+    )
+    source_time = F.when((F.col("feed") == "debezium") & iso, stamp).when((F.col("feed") == "canal") & sql, stamp)
+    rows = changes.select(*ID).distinct().groupBy("database_name", "table_name").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    times = changes.groupBy("database_name", "table_name").agg(
+        F.max(source_time).alias("newest_change"), F.max("msg_ts").alias("last_arrival"))
+    return rows.join(times, ["database_name", "table_name"]).select(
+        "database_name", "table_name", "n_rows", "newest_change", "last_arrival",
+        (F.unix_seconds("last_arrival") - F.unix_seconds("newest_change")).alias("staleness_seconds"))

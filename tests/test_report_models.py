@@ -65,3 +65,27 @@ def test_compaction_counts(spark, small_dir):
         slots.setdefault((c["db"], c["table"]), set()).add(int(c["seq"][0].timestamp()) // 600)
     want = {(*k, len(v), len(v) // 20, len(v) % 20) for k, v in slots.items()}
     assert {tuple(r) for r in replication.table_compact(spark, small_dir).collect()} == want
+
+
+def test_table_freshness(spark, small_dir, changes):
+    import datetime as dt
+
+    from models import iso_month, sql_month
+
+    want = {}
+    for c in changes:
+        t = (c["db"], c["table"])
+        ids, newest, last = want.get(t, (set(), None, None))
+        ids.add((c["key"], c["month"]))
+        text = c["ord"]
+        stamp = None
+        if iso_month(text):
+            stamp = dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
+        elif sql_month(text):
+            stamp = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        newest = max(filter(None, (newest, stamp)), default=None)
+        arrival = c["seq"][0].replace(tzinfo=None)
+        want[t] = (ids, newest, max(filter(None, (last, arrival))))
+    got = {(r["database_name"], r["table_name"]): (r["n_rows"], r["newest_change"], r["last_arrival"])
+           for r in reports.cdc_table_freshness(spark, small_dir).collect()}
+    assert got == {t: (len(ids), newest, last) for t, (ids, newest, last) in want.items()}
