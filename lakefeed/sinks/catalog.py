@@ -23,12 +23,14 @@ def _literal(value) -> str:
 
 
 def register(spark: SparkSession, table: KeyedTable, database: str, name: str,
-             partitions: list[tuple] | None = None) -> str:
+             partitions: list[tuple] | None = None, database_location: str | None = None) -> str:
     """Create or update ``database.name`` for ``table``; return the full name.
 
     ``partitions`` are the partition values a batch wrote, when the caller
     knows them: only those are added.  Otherwise the table's folders are
-    scanned for partitions (``recoverPartitions``).
+    scanned for partitions (``recoverPartitions``).  A missing database is
+    created at ``database_location`` when given (beside the tables), else in
+    the session's warehouse.
     """
     full = f"{_quote(database)}.{_quote(name)}"
     schema = table.schema(with_batch=table.options.write_mode == "insert")
@@ -38,7 +40,9 @@ def register(spark: SparkSession, table: KeyedTable, database: str, name: str,
     hidden = {f for f in schema.fieldNames() if f.startswith("_lf_") and f not in (BATCH, BUCKET)}
     data_fields = [f for f in schema.fields if f.name not in hidden and f.name not in parts]
     part_fields = [schema[p] for p in parts]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    if not spark.catalog.databaseExists(database):
+        where = f" LOCATION {_literal(database_location)}" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
     if not spark.catalog.tableExists(f"{database}.{name}"):
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in [*data_fields, *part_fields])
         partitioned = f"PARTITIONED BY ({', '.join(_quote(p) for p in parts)})" if parts else ""

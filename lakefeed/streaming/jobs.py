@@ -276,7 +276,8 @@ class CdcReplication:
             simple = (self.options.write_mode == "upsert" and self.options.table_type == "cow"
                       and self.options.key_scope == "partition" and not self.options.buckets)
             register(self.spark, table, spec["database_name"], spec["table_name"],
-                     partitions=months if simple and self.options.partition_by else None)
+                     partitions=months if simple and self.options.partition_by else None,
+                     database_location=f"{self.base_path}/_catalog/{spec['database_name']}.db")
         if self.after_table_write is not None:
             self.after_table_write(batch_id, f"{spec['database_name']}.{spec['table_name']}")
 
@@ -429,7 +430,9 @@ class EventLoad:
                 if self.register_as:
                     from lakefeed.sinks.catalog import register
 
-                    register(self.spark, self.table, *self.register_as)
+                    database, name = self.register_as
+                    register(self.spark, self.table, database, name,
+                             database_location=f"{self.path}/_catalog/{database}.db")
             if self.after_write is not None:
                 self.after_write(batch_id)
         finally:
