@@ -1,0 +1 @@
+"""Column expressions: payload decoding and time-derived partition values."""

@@ -1,0 +1 @@
+"""DataFrame transforms: change-feed decoding, routing, keyed merges, event parsing."""

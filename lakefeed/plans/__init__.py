@@ -1,0 +1 @@
+"""Ready-made queries, each a function of (spark, data_dir) returning a DataFrame."""

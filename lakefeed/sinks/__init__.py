@@ -1,0 +1 @@
+"""Keyed Parquet tables, file operations and catalog registration."""

@@ -1,0 +1 @@
+"""Message topics: Kafka subscriptions, streams over topic exports, start positions."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: change-feed replication and event loading."""
