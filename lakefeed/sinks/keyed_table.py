@@ -305,12 +305,15 @@ class KeyedTable:
             seen[folded] = name
 
     def write(self, changes: DataFrame, batch_id: int, columns: list[str],
-              stream_id: str | None = None, commits: list[int] | None = None) -> bool:
+              stream_id: str | None = None, commits: list[int] | None = None,
+              partition_counts: dict[tuple, int] | None = None) -> bool:
         """Apply one batch.  Returns False when the batch was already applied.
 
         ``columns`` are the source column names this batch carries (the
         stored schema widens to include them); ``commits`` are the batch's
-        distinct commit values, in order, for merge-on-read bookkeeping.
+        distinct commit values, in order, for merge-on-read bookkeeping;
+        ``partition_counts``, when the caller has them, are the batch's row
+        counts per value of ``partition_by`` (saves a pass over the batch).
         """
         meta = self.meta()
         if meta.stream_id and stream_id and meta.stream_id != stream_id:
@@ -324,13 +327,18 @@ class KeyedTable:
         self.check_columns(widened)
         stored = self.to_stored(changes, widened)
         mode, kind = self.options.write_mode, self.options.table_type
+        known = partition_counts if partition_counts is not None and not self.options.buckets else None
         if mode == "insert":
+            counts = None if known is None else {(*k, batch_id): n for k, n in known.items()}
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
-                                   self.data_path, [*self.physical_partitions, BATCH])
+                                   self.data_path, [*self.physical_partitions, BATCH], counts)
         elif kind == "cow":
-            self._merge_into_base(stored, widened, stage)
+            scoped = known if self.options.key_scope == "partition" else None
+            self._merge_into_base(stored, widened, stage, scoped)
         else:
-            self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.log_path, [BATCH])
+            counts = None if partition_counts is None else {(batch_id,): sum(partition_counts.values())}
+            self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.log_path,
+                                   [BATCH], counts)
         meta.columns = widened
         meta.stream_id = meta.stream_id or stream_id
         meta.last_batch = batch_id
@@ -351,9 +359,11 @@ class KeyedTable:
     def _parallelism(self) -> int:
         return max(1, self.spark.sparkContext.defaultParallelism)
 
-    def _write_partitions(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
+    def _write_partitions(self, df: DataFrame, path: str, partition_by: list[str],
+                          counts: dict[tuple, int] | None = None) -> None:
         """Dynamic-overwrite the given partitions, spread by their row counts."""
-        counts = {tuple(r[:-1]): r[-1] for r in df.groupBy(*partition_by).count().collect()}
+        if counts is None:
+            counts = {tuple(r[:-1]): r[-1] for r in df.groupBy(*partition_by).count().collect()}
         (spread_for_write(df, partition_by, counts, self._parallelism())
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(path))
@@ -404,12 +414,14 @@ class KeyedTable:
             cond = cond | term
         return F.coalesce(cond, F.lit(False))
 
-    def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str) -> None:
+    def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str,
+                         counts: dict[tuple, int] | None = None) -> None:
         marker = f"{stage}/_lf_publish.json"
         plan = self.fs.read_json(marker)
         if plan is None:
             parts = self.physical_partitions
-            counts = self._touched_counts(incoming) if parts else {}
+            if counts is None:
+                counts = self._touched_counts(incoming) if parts else {}
             touched = list(counts)
             if self.fs.exists(self.data_path):
                 stored = self.read_base(columns)

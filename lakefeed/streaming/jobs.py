@@ -230,18 +230,24 @@ class CdcReplication:
         try:
             written = checked.where(F.col("reject_reason").isNull())
             month = F.col("year_month") if self.options.partition_by else F.lit(None).cast("string")
-            summary = (
-                written.select("spec_id", "commit", month.alias("month"),
-                               F.explode(F.map_keys("row")).alias("name"))
-                .groupBy("spec_id")
-                .agg(F.sort_array(F.collect_set("name")).alias("columns"),
-                     F.sort_array(F.collect_set("commit")).alias("commits"),
-                     F.sort_array(F.collect_set("month")).alias("months"))
+            # One pass over the batch gives, per table and month, the row count,
+            # the commits and the column names: the tables need nothing more.
+            per_month = (
+                written.select("spec_id", "commit", month.alias("month"), F.map_keys("row").alias("names"))
+                .groupBy("spec_id", "month")
+                .agg(F.count(F.lit(1)).alias("n"), F.collect_set("commit").alias("commits"),
+                     F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"))
                 .collect()
             )
             by_spec = {s["spec_id"]: s for s in self.specs}
-            plan = [(by_spec[r["spec_id"]], list(r["columns"]), list(r["commits"]), [(m,) for m in r["months"]])
-                    for r in summary]
+            summary: dict[int, tuple[set, set, dict]] = {}
+            for r in per_month:
+                names, commits, counts = summary.setdefault(r["spec_id"], (set(), set(), {}))
+                names.update(r["names"])
+                commits.update(r["commits"])
+                counts[(r["month"],)] = r["n"]
+            plan = [(by_spec[sid], sorted(names), sorted(commits), counts)
+                    for sid, (names, commits, counts) in sorted(summary.items())]
             for spec, columns, _, _ in plan:
                 self._check_names(spec, columns)
             self._quarantine(decoded, checked, batch_id)
@@ -264,12 +270,14 @@ class CdcReplication:
                 )
 
     def _write_one(self, written: DataFrame, spec: dict, columns: list[str], commits: list[int],
-                   months: list[tuple], batch_id: int) -> None:
+                   counts: dict[tuple, int], batch_id: int) -> None:
         rows = written.where(F.col("spec_id") == F.lit(spec["spec_id"]))
         if self.options.partition_by and spec["partition_field"] != "year_month":
             rows = rows.withColumnRenamed("year_month", spec["partition_field"])
         table = self.table(spec)
-        table.write(rows, batch_id, columns, stream_id=self.stream_id, commits=commits)
+        months = sorted(counts) if self.options.partition_by else []
+        table.write(rows, batch_id, columns, stream_id=self.stream_id, commits=commits,
+                    partition_counts=counts if self.options.partition_by else {(): sum(counts.values())})
         if self.register_catalog:
             from lakefeed.sinks.catalog import register
 
@@ -283,8 +291,8 @@ class CdcReplication:
 
     def _write_tables(self, written: DataFrame, plan: list, batch_id: int) -> None:
         if not self.concurrent or len(plan) < 2:
-            for spec, columns, commits, months in plan:
-                self._write_one(written, spec, columns, commits, months, batch_id)
+            for spec, columns, commits, counts in plan:
+                self._write_one(written, spec, columns, commits, counts, batch_id)
             return
         with ThreadPoolExecutor(max_workers=min(len(plan), 8)) as pool:
             futures = [pool.submit(self._write_one, written, s, c, k, m, batch_id) for s, c, k, m in plan]
