@@ -64,3 +64,18 @@ def test_tables_refuse_another_stream(spark, workdir):
     t.write(frame(spark, rows), 0, columns_of(rows), stream_id="first")
     with pytest.raises(RuntimeError, match="belongs to stream"):
         t.write(frame(spark, rows), 1, columns_of(rows), stream_id="second")
+
+
+def test_job_skips_finished_batch_and_refuses_another_stream(spark, workdir):
+    specs = [dict(spec_id=1, feed="debezium", database_name="db", table_name="t1", record_key="id",
+                  precombine_key="mt", partition_time_column="ct", partition_field="year_month")]
+    base = os.path.join(workdir, "lake")
+    msgs = make_messages(spark, [(0, 0, 0, _message("db", "t1", "1", "2026-09-01T00:00:00Z"))])
+    job = CdcReplication(spark, "debezium", specs, base, TableOptions(write_mode="insert"), stream_id="first")
+    job.process(msgs, 0)
+    job.after_table_write = lambda batch_id, table: pytest.fail("a finished batch was written again")
+    job.process(msgs, 0)
+    assert job.read_tables().count() == 1
+    other = CdcReplication(spark, "debezium", specs, base, TableOptions(write_mode="insert"), stream_id="second")
+    with pytest.raises(RuntimeError, match="belongs to stream"):
+        other.process(msgs, 0)
