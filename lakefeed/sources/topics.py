@@ -7,6 +7,7 @@ they order messages ("later message wins" ties) and make writes replay-safe.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +122,6 @@ def starting_offsets_json(offsets: DataFrame, group_id: str) -> str:
     Partitions without a commit are left out, which Kafka reads from the
     earliest offset.  The result has one entry per topic partition.
     """
-    import json
-
     rows = committed_positions(offsets, group_id).collect()
     spec: dict[str, dict[str, int]] = {}
     for r in rows:
