@@ -104,13 +104,32 @@ def prior_max(df: DataFrame, id_cols: list[str], order_cols: list[str], value: s
     return joined.withColumn(f"prior_{value}", F.greatest("_carry", "_local")).drop("_carry", "_local")
 
 
-def cdc_stale_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Written changes that arrived after a newer version of the same row."""
-    changes = written(spark, data_dir, ("debezium",)).withColumn("_slot", ten_minute_floor(F.col("msg_ts")))
-    scored = prior_max(changes, list(ID), list(SEQ), "ord", "_slot")
+def stale_updates(changes: DataFrame) -> DataFrame:
+    """Written changes preceded (in message order) by a greater ordering value of the same row.
+
+    Adds ``newer_ord``, the greatest such earlier value; any value beats null.
+    """
+    chunked = changes.withColumn("_slot", ten_minute_floor(F.col("msg_ts")))
+    scored = prior_max(chunked, list(ID), list(SEQ), "ord", "_slot")
     newer = F.col("prior_ord")
     stale = newer.isNotNull() & (F.col("ord").isNull() | (newer > F.col("ord")))
-    return scored.where(stale).select("msg_partition", "msg_offset", *ID, "ord", newer.alias("newer_ord"))
+    return scored.where(stale).withColumn("newer_ord", newer)
+
+
+def cdc_stale_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debezium changes that arrived after a newer version of the same row."""
+    stale = stale_updates(written(spark, data_dir, ("debezium",)))
+    return stale.select("msg_partition", "msg_offset", *ID, "ord", "newer_ord")
+
+
+def canal_stale_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canal rows that arrived after a newer version of the same row.
+
+    Message order includes the list position, so a later row of the same
+    message counts as later.  These rows lose under event-time upsert.
+    """
+    stale = stale_updates(written(spark, data_dir, ("canal",)))
+    return stale.select("msg_partition", "msg_offset", "pos", *ID, "ord", "newer_ord")
 
 
 def cdc_deleted_keys_retained(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,17 +22,30 @@ def test_partition_scope_duplicates(spark, small_dir, changes):
     assert got == want
 
 
-def test_stale_update_report(spark, small_dir):
+def stale_model(data_dir, feed):
     newest, want = {}, set()
-    for c in sorted(written_changes(pq, small_dir, ("debezium",)), key=lambda c: c["seq"]):
+    for c in sorted(written_changes(pq, data_dir, (feed,)), key=lambda c: c["seq"]):
         ident = (c["db"], c["table"], c["key"], c["month"])
         prev = newest.get(ident)
         if prev is not None and (c["ord"] is None or prev > c["ord"]):
-            want.add((c["seq"][1], c["seq"][2], *ident, c["ord"], prev))
+            position = (c["seq"][1], c["seq"][2]) if feed == "debezium" else (c["seq"][1], c["seq"][2], c["seq"][3])
+            want.add((*position, *ident, c["ord"], prev))
         if c["ord"] is not None and (prev is None or c["ord"] > prev):
             newest[ident] = c["ord"]
+    return want
+
+
+def test_stale_update_report(spark, small_dir):
     got = {tuple(r) for r in reports.cdc_stale_update_report(spark, small_dir).collect()}
-    assert got == want
+    assert got == stale_model(small_dir, "debezium")
+
+
+def test_canal_stale_update_report(spark, data_root):
+    import os
+
+    for data_dir in (os.path.join(data_root, "sf0.001"), os.path.join(data_root, "sf0.01")):
+        got = {tuple(r) for r in reports.canal_stale_update_report(spark, data_dir).collect()}
+        assert got == stale_model(data_dir, "canal")
 
 
 def test_hot_keys_meet_their_bounds(spark, small_dir, changes):
