@@ -7,11 +7,13 @@ a column, so memory follows the slice (or the longest text), not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15 & ~7 | 5  # an odd multiplier that is 5 modulo 8
@@ -67,12 +69,11 @@ class Words:
     ends: np.ndarray
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Find and hash the words of texts given as one byte array with offsets."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts, given as one byte array with offsets, start and end."""
     n = len(data)
     if not n:
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~_SPACE[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -80,12 +81,24 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) ->
     edges = offsets[(offsets > 0) & (offsets < n)]
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of the bytes between each start and end."""
+    n = len(data)
+    if not n:
+        return np.zeros(len(starts), np.uint64)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * _power(_STEP, n), out=sums[1:])
-    back = _power(pow(_STEP, -1, 2**64), n)
-    hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+    back = _power(pow(_STEP, -1, 2**64), n + 1)
+    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+    """Find and hash the words of texts given as one byte array with offsets."""
+    starts, ends = word_spans(data, offsets)
+    return Words(span_hashes(data, starts, ends, fold_case), np.searchsorted(starts, offsets), starts, ends)
 
 
 def phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -98,3 +111,24 @@ def phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         total *= np.uint64(_STEP)
         total += hashes[k : k + n]
     return mix(total)
+
+
+def with_columns(docs: DataFrame, inputs: list[str], added: str, make: Callable[..., list[pa.Array]]) -> DataFrame:
+    """Add columns that ``make`` computes from Arrow arrays of the input columns.
+
+    ``added`` is a schema text of comma-separated fields.  All other columns pass
+    through; a column that has the name of an added one is replaced.
+    """
+    new = StructType.fromDDL(added)
+    names = {f.name.lower() for f in new}
+    kept = [f for f in docs.schema if f.name.lower() not in names]
+    where = [i for i, f in enumerate(docs.schema) if f.name.lower() not in names]
+    reads = [docs.columns.index(c) for c in inputs]
+    titles = [f.name for f in [*kept, *new]]
+
+    def run(batches):
+        for batch in batches:
+            made = make(*(batch.column(i) for i in reads))
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in where), *made], titles)
+
+    return docs.mapInArrow(run, StructType([*kept, *new]))
