@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakefeed.llm.words import span_hashes, text_slices, with_columns
+from lakefeed.llm.words import Remembered, span_hashes, text_slices, with_columns
 
 SPACE = "▁"  # how pieces write a space
 REMEMBERED = 1 << 22  # encoded runs kept by a worker, some 40 bytes each
@@ -32,6 +32,7 @@ class Vocabulary:
     log_probs: list[float]  # -inf for pieces that stand for no text of their own
     byte_ids: list[int]  # the piece of each byte; empty if the vocabulary has none
     unknown: int
+    encoder: Encoder | None = None  # made where it is used, not shipped
 
 
 def vocabulary_path() -> str:
@@ -75,9 +76,8 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        """Drop all remembered runs: their hashes in order, and where in ``ids`` their pieces are."""
-        self.hashes, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids, self.used = np.zeros(1 << 20, np.int32), 0
+        """Drop all remembered runs: their pieces, end to end in ``ids``, and where each one's are."""
+        self.known, self.ids, self.used = Remembered(), np.zeros(1 << 20, np.int32), 0
 
     def best(self, run: str) -> list[int]:
         """Piece ids of a run of characters, in which spaces are plain spaces."""
@@ -105,29 +105,26 @@ class Encoder:
             n -= size
         return found[::-1]
 
-    def learn(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Encode the runs that aren't remembered; where each of the sorted hashes then stands."""
-        if len(self.hashes) > REMEMBERED:
-            self.forget()
-        place = np.searchsorted(self.hashes, hashes)
-        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[place] != hashes)
-        runs = [self.best(raw[a:b].decode()) for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-        lengths = np.fromiter(map(len, runs), np.int64, len(runs))
+    def learn(self, runs: list[str]) -> np.ndarray:
+        """Encode runs; where in ``ids`` the pieces of each begin, and how many they are."""
+        found = [self.best(run) for run in runs]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
         total = int(lengths.sum())
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : self.used + total] = np.fromiter((i for ids in runs for i in ids), np.int32, total)
-        self.begins = np.insert(self.begins, place[new], self.used + np.cumsum(lengths) - lengths)
-        self.lengths = np.insert(self.lengths, place[new], lengths)
-        self.hashes = np.insert(self.hashes, place[new], hashes[new])
+        self.ids[self.used : self.used + total] = np.fromiter((i for ids in found for i in ids), np.int32, total)
+        begins = self.used + np.cumsum(lengths) - lengths
         self.used += total
-        return np.searchsorted(self.hashes, hashes)
+        return np.stack([begins, lengths], axis=1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece ids; null stays null, an empty text has none."""
         sizes, parts = [], []
         for _, _, data, offsets in text_slices(texts, 4 << 20):
             filled = offsets[:-1][np.diff(offsets) > 0]
+            if not len(filled):
+                sizes.append(np.zeros(len(offsets) - 1, np.int64))
+                continue
             data = np.insert(data, filled, 32)  # every text starts with a space
             offsets = offsets + np.append(0, np.cumsum(np.diff(offsets) > 0))
             space = data == 32
@@ -137,8 +134,12 @@ class Encoder:
             starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(data))
             hashes, at, number = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            place = self.learn(hashes, data.tobytes(), starts[at], ends[at])
-            ids, splits = ragged(self.ids, self.begins[place][number], self.lengths[place][number])
+            starts_at, ends_at, raw = starts[at], ends[at], data.tobytes()
+            if len(self.known.hashes) > REMEMBERED:
+                self.forget()
+            place = self.known.rows(hashes, lambda new: self.learn(
+                [raw[a:b].decode() for a, b in zip(starts_at[new].tolist(), ends_at[new].tolist())]))
+            ids, splits = ragged(self.ids, place[number, 0], place[number, 1])
             parts.append(ids)
             sizes.append(np.diff(splits[np.searchsorted(starts, offsets)]))
         ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
@@ -173,19 +174,14 @@ def decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-_encoders: dict[tuple, Encoder] = {}
-
-
 def encoded(docs: DataFrame, path: str | None = None, column: str = "token_ids") -> DataFrame:
     """Add the piece ids of each whole ``text``."""
-    vocabulary = read_vocabulary(path or vocabulary_path())
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    key = (path, len(vocabulary.pieces), hash(tuple(vocabulary.log_probs[:1000])))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path or vocabulary_path()))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        if key not in _encoders:
-            _encoders[key] = Encoder(shared.value)
-        return [_encoders[key].encode(texts)]
+        vocabulary = shared.value  # one object for all tasks of a worker
+        vocabulary.encoder = vocabulary.encoder or Encoder(vocabulary)
+        return [vocabulary.encoder.encode(texts)]
 
     return with_columns(docs, ["text"], f"`{column}` array<int>", encode)
 

@@ -113,6 +113,25 @@ def phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+class Remembered:
+    """Values worked out for hashes before, such as those of words that come again and again."""
+
+    def __init__(self) -> None:
+        self.hashes: np.ndarray = np.zeros(0, np.uint64)
+        self.values: np.ndarray | None = None
+
+    def rows(self, hashes: np.ndarray, make: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One row of values for each of the sorted hashes; ``make`` gets the numbers of those not seen before."""
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, ~hashes[-1:])[place] != hashes)
+        if len(new) or self.values is None:
+            made = make(new)
+            self.values = made if self.values is None else np.insert(self.values, place[new], made, axis=0)
+            self.hashes = np.insert(self.hashes, place[new], hashes[new])
+            place = np.searchsorted(self.hashes, hashes)
+        return self.values[place]
+
+
 def with_columns(docs: DataFrame, inputs: list[str], added: str, make: Callable[..., list[pa.Array]]) -> DataFrame:
     """Add columns that ``make`` computes from Arrow arrays of the input columns.
 
