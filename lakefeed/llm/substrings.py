@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.llm.components import row_id
-from lakefeed.llm.words import Words, phrase_hashes, text_slices, words_of
+from lakefeed.llm.words import Words, phrase_hashes, text_slices, with_columns, words_of
 
 GROUP_BYTES = 24 << 20  # of text whose suffixes make up a group
 SAMPLE_BYTES = 16 << 20
@@ -121,55 +121,51 @@ def _repeats(table: pa.Table) -> pa.Table:
 
 
 def _cut(window: int):
-    """Remove from each text the words covered by its reported windows."""
-
-    def run(batches):
-        for batch in batches:
-            texts, reported = batch.column(1), batch.column(2)
-            counts, removed, parts = [], [], []
-            for first, end, data, offsets in text_slices(texts):
-                words = words_of(data, offsets)
-                at, labels = _windows(words, window)
-                cover = np.zeros(len(words.hashes) + 1, np.int64)
-                where = np.searchsorted(at, words.splits)
-                for row in np.flatnonzero(reported[first:end].is_valid().to_numpy(zero_copy_only=False)).tolist():
-                    known = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in reported[first + row].values])
-                    a, b = where[row], where[row + 1]
-                    hit = at[a:b][np.isin(labels[a:b], known)]
-                    cover[hit] += 1
-                    cover[hit + window] -= 1
-                gone = np.cumsum(cover[:-1]) > 0
-                sums = np.append(0, np.cumsum(gone))[words.splits]
-                counts.append(np.diff(words.splits))
-                removed.append(np.diff(sums))
-                # a removed word takes the white space after it along
-                stops = np.minimum(np.append(words.starts[1:], len(data)), np.repeat(offsets[1:], np.diff(words.splits)))
-                edge = np.zeros(len(data) + 1, np.int32)
-                edge[words.starts[gone]] += 1
-                edge[stops[gone]] -= 1
-                stays = np.cumsum(edge[:-1]) == 0
-                ends = np.append(0, np.cumsum(stays))[offsets].astype(np.int32)
-                parts.append(pa.Array.from_buffers(
-                    pa.string(), end - first, [None, pa.py_buffer(ends), pa.py_buffer(data[stays].tobytes())]))
-            if parts:
-                cut = pc.if_else(texts.is_valid(), pa.concat_arrays(parts), pa.scalar(None, pa.string()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(counts)), pa.array(np.concatenate(removed)), cut],
-                    ["id", "n_words", "n_removed", "text"])
-
-    return run
+    """Remove from each text the words covered by its reported windows; count its words and the removed ones."""
+
+    def cut(texts: pa.Array, reported: pa.Array) -> list[pa.Array]:
+        counts, removed, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [pa.array([], pa.string())]
+        for first, end, data, offsets in text_slices(texts):
+            words = words_of(data, offsets)
+            at, labels = _windows(words, window)
+            cover = np.zeros(len(words.hashes) + 1, np.int64)
+            where = np.searchsorted(at, words.splits)
+            for row in np.flatnonzero(reported[first:end].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                known = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in reported[first + row].values])
+                a, b = where[row], where[row + 1]
+                hit = at[a:b][np.isin(labels[a:b], known)]
+                cover[hit] += 1
+                cover[hit + window] -= 1
+            gone = np.cumsum(cover[:-1]) > 0
+            counts.append(np.diff(words.splits))
+            removed.append(np.diff(np.append(0, np.cumsum(gone))[words.splits]))
+            # a removed word takes the white space after it along
+            stops = np.minimum(np.append(words.starts[1:], len(data)), np.repeat(offsets[1:], np.diff(words.splits)))
+            edge = np.zeros(len(data) + 1, np.int32)
+            edge[words.starts[gone]] += 1
+            edge[stops[gone]] -= 1
+            stays = np.cumsum(edge[:-1]) == 0
+            ends = np.append(0, np.cumsum(stays))[offsets].astype(np.int32)
+            parts.append(pa.Array.from_buffers(
+                pa.string(), end - first, [None, pa.py_buffer(ends), pa.py_buffer(data[stays].tobytes())]))
+        left = pc.if_else(texts.is_valid(), pa.concat_arrays(parts), pa.scalar(None, pa.string()))
+        return [left, pa.array(np.concatenate(counts)), pa.array(np.concatenate(removed))]
+
+    return cut
 
 
 def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts without the passages that start in a document with a smaller id.
+    """Cut passages out of texts that start in a document with a smaller id.
 
     Words are runs of characters other than ASCII white space, compared
-    unchanged.  A word goes if it lies in ``window`` consecutive words of its
-    document whose sequence also occurs in a document with a smaller id.  All
-    windows are judged on the input.  Returns one row per input row: the id
-    column, ``n_words``, ``n_removed`` and ``text`` (what is left, white space
-    kept; null stays null), plus ``row_id``, the id used for rows without one.
-    Rows that share an id count as one document.
+    unchanged.  A word goes if it lies in ``window`` (at least 4) consecutive
+    words of its document whose sequence also occurs in a document with a
+    smaller id.  All windows are judged on the input.
+
+    Returns all rows and columns of ``docs``, the text without those words
+    (other white space stays, null stays null), and adds ``words_before`` and
+    ``words_removed``, replacing columns of these names.  Rows that share an id
+    count as one document; a row without one counts as the last.
     """
     texts = docs.select(row_id(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -180,7 +176,8 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
         borders = codes.agg(F.percentile_approx("code", [k / groups for k in range(1, groups)], 100 * groups)).first()[0] or []
     suffixes = texts.mapInArrow(_suffixes(window, borders), "group int, ids binary, counts binary, labels binary")
     found = suffixes.groupBy("group").applyInArrow(_repeats, "id long, labels binary")
-    reported = found.groupBy("id").agg(F.collect_list("labels").alias("reported"))
-    cut = texts.join(reported, "id", "left").mapInArrow(_cut(window), "id long, n_words long, n_removed long, text string")
-    return cut.select(
-        F.when(F.col("id") < (1 << 62), F.col("id")).alias(id_col), "n_words", "n_removed", "text", F.col("id").alias("row_id"))
+    reported = found.groupBy(F.col("id").alias("repeats_row")).agg(F.collect_list("labels").alias("repeats_found"))
+    joined = docs.withColumn("repeats_row", row_id(id_col, text_col)).join(reported, "repeats_row", "left")
+    cut = with_columns(joined, [text_col, "repeats_found"], f"`{text_col}` string, words_before long, words_removed long", _cut(window))
+    own = [c for c in docs.columns if c not in ("words_before", "words_removed")]
+    return cut.select(*own, "words_before", "words_removed")
