@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.llm.components import row_id
-from lakefeed.llm.words import Words, phrase_hashes, text_slices, with_columns, words_of
+from lakefeed.llm.words import Words, mix, phrase_hashes, text_slices, with_columns, words_of
 
 GROUP_BYTES = 24 << 20  # of text whose suffixes make up a group
 SAMPLE_BYTES = 16 << 20
+BLOCK = 2048  # documents whose reports travel together
 CHUNK = 1 << 21  # suffixes sorted at once on their way to the groups
 
 
@@ -60,23 +61,33 @@ def _sampled(window: int):
     return run
 
 
+PACKED = "key int, ids binary, counts binary, labels binary"
+
+
+def _packed(keys: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """One row per key: its labels end to end, with runs of the documents they belong to."""
+    order = np.argsort(keys, kind="stable")
+    keys, ids, labels = keys[order], ids[order], labels[order]
+    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else keys
+    rows = []
+    for a, b in zip(cuts, np.append(cuts[1:], len(keys))):
+        runs = np.flatnonzero(np.append(True, ids[a + 1 : b] != ids[a : b - 1]))
+        counts = np.diff(np.append(runs, b - a))
+        rows.append((int(keys[a]), ids[a:b][runs].tobytes(), counts.tobytes(), labels[a:b].tobytes()))
+    columns = zip(*rows) if rows else ([], [], [], [])
+    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "ids", "counts", "labels"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of some packed rows, and the document of each."""
+    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+    return joined("labels", np.uint64), np.repeat(joined("ids", np.int64), joined("counts", np.int64))
+
+
 def _suffixes(window: int, borders: list[int]):
-    """Deal out each document's suffix labels; one row per chunk and group."""
+    """Deal out the suffix labels of all documents to the groups of their prefixes."""
     bounds = np.array(borders, np.uint64) << np.uint64(1)
-    columns = ["group", "ids", "counts", "labels"]
-
-    def packed(ids, groups, labels):
-        ids, groups, labels = (np.concatenate(x) for x in (ids, groups, labels))
-        order = np.argsort(groups, kind="stable")
-        ids, groups, labels = ids[order], groups[order], labels[order]
-        cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
-        rows = []
-        for a, b in zip(cuts, np.append(cuts[1:], len(groups))):
-            runs = np.flatnonzero(np.append(True, ids[a + 1 : b] != ids[a : b - 1]))
-            counts = np.diff(np.append(runs, b - a))
-            rows.append((int(groups[a]), ids[a:b][runs].tobytes(), counts.tobytes(), labels[a:b].tobytes()))
-        types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
     def run(batches):
         held, size = ([], [], []), 0
@@ -89,35 +100,46 @@ def _suffixes(window: int, borders: list[int]):
                     continue
                 docs = np.searchsorted(words.splits, at, "right") - 1
                 groups = np.searchsorted(bounds, _prefixes(words, at), "right").astype(np.int32)
-                for part, new in zip(held, (row_ids[first:end][docs], groups, labels)):
+                for part, new in zip(held, (groups, row_ids[first:end][docs], labels)):
                     part.append(new)
                 size += len(at)
                 if size >= CHUNK:
-                    yield packed(*held)
+                    yield _packed(*map(np.concatenate, held))
                     held, size = ([], [], []), 0
         if size:
-            yield packed(*held)
+            yield _packed(*map(np.concatenate, held))
 
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """The leaves of one group's tree that lie outside their node's first document, by document."""
-    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-    docs = np.repeat(joined("ids", np.int64), joined("counts", np.int64))
-    labels = joined("labels", np.uint64)
-    order = np.argsort(labels)
-    labels, docs = labels[order], docs[order]
-    nodes = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
-    first = np.minimum.reduceat(docs, nodes)
-    later = docs > np.repeat(first, np.diff(np.append(nodes, len(docs))))
-    labels, docs = labels[later], docs[later]
+def _repeats(blocks: int):
+    """The leaves of a group's tree that lie outside their node's first document, by block of documents."""
+
+    def found(table: pa.Table) -> pa.Table:
+        labels, docs = _unpacked(table)
+        order = np.argsort(labels)
+        labels, docs = labels[order], docs[order]
+        nodes = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
+        first = np.minimum.reduceat(docs, nodes)
+        later = docs > np.repeat(first, np.diff(np.append(nodes, len(docs))))
+        labels, docs = labels[later], docs[later]
+        order = np.argsort(docs, kind="stable")
+        labels, docs = labels[order], docs[order]
+        keys = (mix(docs.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+        return pa.Table.from_batches([_packed(keys, docs, labels)])
+
+    return found
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """All reported labels of each document of a block."""
+    labels, docs = _unpacked(table)
     order = np.argsort(docs, kind="stable")
     labels, docs = labels[order], docs[order]
-    runs = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+    runs = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
     ends = (np.append(runs, len(docs)) * 8).astype(np.int32)
     found = pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(labels.tobytes())])
-    return pa.table({"id": docs[runs], "labels": found})
+    return pa.table({"repeats_row": docs[runs], "repeats_found": found})
 
 
 def _cut(window: int):
@@ -131,7 +153,7 @@ def _cut(window: int):
             cover = np.zeros(len(words.hashes) + 1, np.int64)
             where = np.searchsorted(at, words.splits)
             for row in np.flatnonzero(reported[first:end].is_valid().to_numpy(zero_copy_only=False)).tolist():
-                known = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in reported[first + row].values])
+                known = np.frombuffer(reported[first + row].as_buffer(), np.uint64)
                 a, b = where[row], where[row + 1]
                 hit = at[a:b][np.isin(labels[a:b], known)]
                 cover[hit] += 1
@@ -168,15 +190,15 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     count as one document; a row without one counts as the last.
     """
     texts = docs.select(row_id(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     groups = 1 + size // GROUP_BYTES
     borders = []
     if groups > 1:
         codes = texts.select("text").sample(min(1.0, SAMPLE_BYTES / size), seed=13).mapInArrow(_sampled(window), "code long")
         borders = codes.agg(F.percentile_approx("code", [k / groups for k in range(1, groups)], 100 * groups)).first()[0] or []
-    suffixes = texts.mapInArrow(_suffixes(window, borders), "group int, ids binary, counts binary, labels binary")
-    found = suffixes.groupBy("group").applyInArrow(_repeats, "id long, labels binary")
-    reported = found.groupBy(F.col("id").alias("repeats_row")).agg(F.collect_list("labels").alias("repeats_found"))
+    suffixes = texts.mapInArrow(_suffixes(window, borders), PACKED)
+    found = suffixes.groupBy("key").applyInArrow(_repeats(1 + rows // BLOCK), PACKED)
+    reported = found.groupBy("key").applyInArrow(_gathered, "repeats_row long, repeats_found binary")
     joined = docs.withColumn("repeats_row", row_id(id_col, text_col)).join(reported, "repeats_row", "left")
     cut = with_columns(joined, [text_col, "repeats_found"], f"`{text_col}` string, words_before long, words_removed long", _cut(window))
     own = [c for c in docs.columns if c not in ("words_before", "words_removed")]
