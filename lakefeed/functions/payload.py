@@ -37,13 +37,15 @@ def json_object(text: Column) -> Column:
 
     Null when the text is not valid UTF-8, is not JSON, or is JSON of some
     other kind (array, scalar, the literal ``null``).  Surrounding white space
-    is allowed.  The brace check also rejects a valid object followed by
-    trailing text, which the variant parser alone would accept.
+    is allowed.  The variant parser stops after the first value; read inside a
+    list, a second value or other text after the object shows as more than one
+    element or as an error.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     shaped = F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = F.when(shaped, F.try_parse_json(text))
-    return parsed.try_cast("map<string,variant>")
+    alone = F.when(shaped, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    values = alone.try_cast("array<variant>")
+    return F.when(F.size(values) == 1, values[0].try_cast("map<string,variant>"))
 
 
 def variant_kind(v: Column) -> Column:

@@ -281,7 +281,7 @@ def table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
         meta = job.table(spec).meta()
         if meta.commits:
             rows.append((spec["database_name"], spec["table_name"], meta.commits, meta.compactions,
-                         len(meta.pending_commits)))
+                         meta.n_pending))
     return spark.createDataFrame(rows, "database_name string, table_name string, n_commits bigint, "
                                        "n_compactions bigint, n_pending bigint")
 

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
+        self._conf = conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_cls = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(root).getFileSystem(conf)
 
@@ -33,11 +34,13 @@ class FileSystem:
         """Delete a path this library created (recursive)."""
         self._fs.delete(self._p(path), True)
 
-    def rename(self, src: str, dst: str) -> bool:
+    def rename(self, src: str, dst: str) -> None:
+        """Rename, creating the parent folder; raise if the store refuses."""
         parent = self._p(dst).getParent()
         if parent is not None and not self._fs.exists(parent):
             self._fs.mkdirs(parent)
-        return bool(self._fs.rename(self._p(src), self._p(dst)))
+        if not self._fs.rename(self._p(src), self._p(dst)):
+            raise OSError(f"{src} could not be renamed to {dst}")
 
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
@@ -50,16 +53,17 @@ class FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(self._p(path)) if s.isFile()]
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: to a temporary name, then rename."""
+        """Write a small file atomically: to a temporary name, then renamed over the old one."""
         tmp = path + ".tmp"
         out = self._fs.create(self._p(tmp), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self.exists(path):
-            self._fs.delete(self._p(path), False)
-        self._fs.rename(self._p(tmp), self._p(path))
+        hadoop = self._jvm.org.apache.hadoop.fs
+        over = self._gateway.new_array(hadoop.Options.Rename, 1)
+        over[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf).rename(self._p(tmp), self._p(path), over)
 
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):

@@ -74,14 +74,14 @@ def spread_for_write(df: DataFrame, parts: list[str], counts: dict[tuple, int],
 
     Many small partitions are spread over up to ``parallelism`` tasks, so
     their files are created in parallel; a partition larger than
-    ``rows_per_task`` is salted over several tasks, so a hot partition never
-    lands in one writer.  Files per partition stay at most its salt count.
+    ``rows_per_task`` is salted over several tasks, as many as its rows need,
+    so a hot partition never lands in one writer.  Files per partition stay at most its salt count.
     """
     if not parts or not counts:
         return df
-    salts = {k: max(1, min(parallelism, -(-n // rows_per_task))) for k, n in counts.items()}
+    salts = {k: max(1, -(-n // rows_per_task)) for k, n in counts.items()}
     big = {k: v for k, v in salts.items() if v > 1}
-    tasks = max(1, min(parallelism, sum(salts.values())))
+    tasks = max(1, min(parallelism, len(salts)), -(-sum(counts.values()) // rows_per_task))
     if not big:
         return df.repartition(tasks, *[F.col(p) for p in parts])
     # Partition values joined into one text key ("\x00" stands for null).
@@ -96,6 +96,12 @@ def spread_for_write(df: DataFrame, parts: list[str], counts: dict[tuple, int],
     return df.repartition(tasks, *[F.col(p) for p in parts], salt)
 
 
+def _after(mark: list[int]) -> Column:
+    """True for log rows that arrived after a [batch, commit] mark; earlier batch folders are skipped."""
+    batch, commit = mark
+    return (F.col(BATCH) >= F.lit(batch)) & ((F.col(BATCH) > F.lit(batch)) | (F.col(COMMIT) > F.lit(commit)))
+
+
 class SchemaConflict(ValueError):
     """Column names that cannot be stored side by side."""
 
@@ -112,6 +118,7 @@ class TableOptions:
     buckets: int | None = None          # hash the key into this many bucket folders
     compact_every: int = 20             # merge-on-read commits between compactions
     inline_compaction: bool = True      # compact during writes, or leave it to compact()
+    keep_commits: int | None = None     # after a compaction, drop history that older commits need
     ord_type: str = "string"            # type the ordering value is compared as
     fixed_schema: T.StructType | None = field(default=None, compare=False)  # typed value columns
 
@@ -134,9 +141,17 @@ class TableMeta:
     stream_id: str | None = None
     last_batch: int = -1
     commits: int = 0
-    pending_commits: list[int] = field(default_factory=list)
-    compacted_through: int | None = None
+    # Commits in the order they arrived, as [batch, commit, first]: an arrival slot
+    # can return in a later batch; only its first arrival counts as a commit.
+    pending_commits: list[list[int]] = field(default_factory=list)
+    slots: list[int] = field(default_factory=list)  # commits counted so far, where they aren't batch ids
+    compacted_through: list[int] | None = None      # [batch, commit]
     compactions: int = 0
+    readable_from: int | None = None                # the oldest commit that retention kept
+
+    @property
+    def n_pending(self) -> int:
+        return sum(first for _, _, first in self.pending_commits)
 
     @classmethod
     def from_doc(cls, doc):
@@ -228,9 +243,7 @@ class KeyedTable:
     def pending_log(self, meta: TableMeta | None = None) -> DataFrame:
         meta = meta or self.meta()
         log = self.read_log(meta.columns)
-        if meta.compacted_through is not None:
-            log = log.where(F.col(COMMIT) > F.lit(meta.compacted_through))
-        return log
+        return log if meta.compacted_through is None else log.where(_after(meta.compacted_through))
 
     def snapshot(self, as_of_commit: int | None = None) -> DataFrame:
         """The table's current rows (merge-on-read: base merged with pending log).
@@ -242,6 +255,8 @@ class KeyedTable:
         if self.options.table_type == "cow" or self.options.write_mode == "insert":
             return self.read_base(meta.columns)
         if as_of_commit is not None:
+            if meta.readable_from is not None and as_of_commit < meta.readable_from:
+                raise ValueError(f"{self.path}: commit {as_of_commit} is no longer kept; the oldest is {meta.readable_from}")
             log = self.read_log(meta.columns).where(F.col(COMMIT) <= F.lit(as_of_commit)).drop(BATCH)
             return keep_latest(log, self.id_columns, self.order_columns)
         base = self.read_base(meta.columns)
@@ -304,6 +319,18 @@ class KeyedTable:
                 raise SchemaConflict(f"{self.path}: source column {name!r} is reserved")
             seen[folded] = name
 
+    def _not_stored(self, rows: DataFrame, batch_id: int, counts: dict[tuple, int] | None) -> DataFrame:
+        """Rows whose message position no earlier batch has stored.
+
+        A message can be delivered again in a later batch.  It lands in the same
+        partition, so only the positions in touched partitions are read.
+        """
+        stored = self.read_base().where(F.col(BATCH) != F.lit(batch_id))
+        if self.physical_partitions:
+            touched = list(counts) if counts is not None else self._touched_partitions(rows)
+            stored = stored.where(self._partition_filter(touched))
+        return rows.join(stored.select(PART, OFF, POS), [PART, OFF, POS], "left_anti")
+
     def write(self, changes: DataFrame, batch_id: int, columns: list[str],
               stream_id: str | None = None, commits: list[int] | None = None,
               partition_counts: dict[tuple, int] | None = None) -> bool:
@@ -329,6 +356,8 @@ class KeyedTable:
         mode, kind = self.options.write_mode, self.options.table_type
         known = partition_counts if partition_counts is not None and not self.options.buckets else None
         if mode == "insert":
+            if meta.last_batch >= 0 and self.fs.exists(self.data_path):
+                stored = self._not_stored(stored, batch_id, known)
             counts = None if known is None else {(*k, batch_id): n for k, n in known.items()}
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
                                    self.data_path, [*self.physical_partitions, BATCH], counts)
@@ -343,12 +372,15 @@ class KeyedTable:
         meta.stream_id = meta.stream_id or stream_id
         meta.last_batch = batch_id
         if mode == "upsert" and kind == "mor":
-            new = sorted(set(commits if commits is not None else [batch_id]))
+            counted = set(meta.slots)
+            arrived = sorted(set(commits if commits is not None else [batch_id]))
+            new = [c for c in arrived if c not in counted]
+            meta.slots = sorted(counted | {c for c in new if c != batch_id})
             meta.commits += len(new)
-            meta.pending_commits = sorted(set(meta.pending_commits) | set(new))
+            meta.pending_commits = meta.pending_commits + [[batch_id, c, int(c in new)] for c in arrived]
             self._save_meta(meta)
-            if self.options.inline_compaction:
-                self.compact()
+            if self.options.inline_compaction and self.compact() and self.options.keep_commits:
+                self.retain(self.options.keep_commits)
         else:
             meta.commits += len(set(commits)) if commits is not None else 1
             self._save_meta(meta)
@@ -399,20 +431,21 @@ class KeyedTable:
     def _partition_filter(self, touched: list[tuple]) -> Column:
         """True for rows in the given partitions; never null (null values match too)."""
         parts = self.physical_partitions
-        if len(parts) == 1:
-            values = [t[0] for t in touched]
-            present = [v for v in values if v is not None]
-            cond = F.col(parts[0]).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(parts[0]).isNull()
-            return F.coalesce(cond, F.lit(False))
-        cond = F.lit(False)
+        return F.coalesce(self._among(parts, touched), F.lit(False))
+
+    def _among(self, parts: list[str], touched: list[tuple]) -> Column:
+        """One list of values per value of the columns before it, so that many partitions stay a flat condition."""
+        values: dict = {}
         for t in touched:
-            term = F.lit(True)
-            for p, v in zip(parts, t):
-                term = term & (F.col(p).isNull() if v is None else F.col(p) == F.lit(v))
-            cond = cond | term
-        return F.coalesce(cond, F.lit(False))
+            values.setdefault(t[0], []).append(t[1:])
+        if len(parts) == 1:
+            found = F.col(parts[0]).isin([v for v in values if v is not None])
+            return found | F.col(parts[0]).isNull() if None in values else found
+        terms = [(F.col(parts[0]).isNull() if v is None else F.col(parts[0]) == F.lit(v)) & self._among(parts[1:], rest)
+                 for v, rest in values.items()]
+        while len(terms) > 1:  # pair by pair, so that the condition stays shallow
+            terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) - len(terms) % 2 :]
+        return terms[0] if terms else F.lit(False)
 
     def _merge_into_base(self, incoming: DataFrame, columns: list[str], stage: str,
                          counts: dict[tuple, int] | None = None) -> None:
@@ -479,24 +512,23 @@ class KeyedTable:
         """
         meta = self.meta()
         every = self.options.compact_every
-        pending = sorted(meta.pending_commits)
-        blocks = len(pending) // every
-        if force and pending and not blocks:
-            blocks, every = 1, len(pending)
-        if blocks == 0:
+        pending, blocks = meta.pending_commits, meta.n_pending // every
+        if force and pending:
+            taken, blocks = len(pending), -(-max(1, meta.n_pending) // every)
+        elif blocks:
+            firsts = [i for i, (_, _, first) in enumerate(pending) if first]
+            taken = firsts[blocks * every - 1] + 1
+        else:
             return 0
-        mark = pending[blocks * every - 1]
-        low = meta.compacted_through
-        log = self.read_log(meta.columns).drop(BATCH)
-        todo = log.where(F.col(COMMIT) <= F.lit(mark))
-        if low is not None:
-            todo = todo.where(F.col(COMMIT) > F.lit(low))
-        self._merge_into_base(todo, meta.columns, self._staging(f"c{mark}"))
+        mark = pending[taken - 1][:2]
+        todo = self.pending_log(meta).where(~_after(mark)).drop(BATCH)
+        name = f"c{mark[0]}-{mark[1]}"
+        self._merge_into_base(todo, meta.columns, self._staging(name))
         meta.compacted_through = mark
         meta.compactions += blocks
-        meta.pending_commits = pending[blocks * every:]
+        meta.pending_commits = pending[taken:]
         self._save_meta(meta)
-        stage = self._staging(f"c{mark}")
+        stage = self._staging(name)
         if self.fs.exists(stage):
             self.fs.delete(stage)
         return blocks
@@ -506,29 +538,32 @@ class KeyedTable:
 
         Rows not yet compacted into the base are never removed.
         """
-        from lakefeed.operators.merge import retain_history
+        from lakefeed.operators.merge import recent_commit_floor, retain_history
 
         meta = self.meta()
         if meta.compacted_through is None:
             return
         log = self.read_log(meta.columns)
-        done = log.where(F.col(COMMIT) <= F.lit(meta.compacted_through))
+        pending = _after(meta.compacted_through)
+        done = log.where(~pending)
         batches = [r[0] for r in done.select(BATCH).distinct().collect()]
         if not batches:
             return
+        oldest = recent_commit_floor(log, COMMIT, keep)
         kept = retain_history(done, self.id_columns, self.order_columns, COMMIT, keep)
-        still_pending = log.where((F.col(COMMIT) > F.lit(meta.compacted_through)) & F.col(BATCH).isin(batches))
-        kept.unionByName(still_pending).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(
-            self._staging("retain") + "/log"
-        )
+        still_pending = log.where(pending & F.col(BATCH).isin(batches))
+        stage = self._staging("retain")
+        kept.unionByName(still_pending).write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage}/log")
+        meta.readable_from = oldest
+        self._save_meta(meta)
         for b in batches:
             rel = partition_dir_name(BATCH, b)
-            staged, target = f"{self._staging('retain')}/log/{rel}", f"{self.log_path}/{rel}"
-            if self.fs.exists(staged):
-                if self.fs.exists(target):
-                    self.fs.delete(target)
+            staged, target = f"{stage}/log/{rel}", f"{self.log_path}/{rel}"
+            if self.fs.exists(target):
+                self.fs.delete(target)
+            if self.fs.exists(staged):  # else nothing of the batch is needed any more
                 self.fs.rename(staged, target)
-        self.fs.delete(self._staging("retain"))
+        self.fs.delete(stage)
 
 
 def row_map(table_rows: DataFrame, columns: list[str]) -> DataFrame:

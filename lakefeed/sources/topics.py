@@ -116,14 +116,15 @@ def from_committed(messages: DataFrame, offsets: DataFrame, group_id: str) -> Da
     return joined.where(keep).drop("committed_offset")
 
 
-def starting_offsets_json(offsets: DataFrame, group_id: str) -> str:
+def starting_offsets_json(offsets: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
     """Kafka ``startingOffsets`` JSON for a group's commits.
 
-    Partitions without a commit are left out, which Kafka reads from the
-    earliest offset.  The result has one entry per topic partition.
+    ``partitions`` gives the number of partitions of each topic.  The source
+    wants every one of them listed; those without a commit get -2, the earliest
+    offset.
     """
-    rows = committed_positions(offsets, group_id).collect()
-    spec: dict[str, dict[str, int]] = {}
+    rows = committed_positions(offsets, group_id).where(F.col("topic").isin(list(partitions))).collect()
+    spec = {topic: {str(p): -2 for p in range(n)} for topic, n in partitions.items()}
     for r in rows:
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["committed_offset"])
     return json.dumps(spec, sort_keys=True)

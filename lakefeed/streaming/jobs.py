@@ -367,12 +367,14 @@ class CdcReplication:
         return read_appended(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
     def read_audit(self) -> DataFrame:
-        return read_appended(self.spark, self.audit_path, AUDIT_SCHEMA)
+        """One row per commit, also where its messages came in several batches; ``_lf_batch`` is the last."""
+        audit = read_appended(self.spark, self.audit_path, AUDIT_SCHEMA)
+        return audit.groupBy("commit").agg(*(F.sum(c).alias(c) for c in ("n_in", "n_kept", "n_rejected")), F.max(BATCH).alias(BATCH))
 
     def read_writes(self) -> DataFrame:
         """One row per (commit, table) the job wrote."""
         return read_appended(self.spark, self.writes_path,
-                             "commit bigint, database_name string, table_name string, _lf_batch bigint")
+                             "commit bigint, database_name string, table_name string, _lf_batch bigint").drop(BATCH).distinct()
 
     def read_ledger(self) -> DataFrame:
         led = read_appended(self.spark, self.ledger_path, LEDGER_SCHEMA)

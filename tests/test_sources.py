@@ -15,7 +15,7 @@ def test_start_from_committed_offsets(spark):
     got = sorted((r["partition"], r["offset"]) for r in from_committed(msgs, offsets, "g").collect())
     # Partition 0 from offset 3, partition 1 fully read, partition 2 has no commit: from the start.
     assert got == [(0, 3), (0, 4)] + [(2, o) for o in range(5)]
-    assert json.loads(starting_offsets_json(offsets, "g")) == {"t": {"0": 3, "1": 5}}
+    assert json.loads(starting_offsets_json(offsets, "g", {"t": 3})) == {"t": {"0": 3, "1": 5, "2": -2}}
 
 
 def test_redeliveries_collapse_and_spread(spark):
