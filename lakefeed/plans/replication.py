@@ -190,12 +190,21 @@ def sink_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
              "n_rows", "n_partitions")
 
 
+def drop_own_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog entry that an earlier run of these plans left; refuse any other table."""
+    if not spark.catalog.tableExists(name):
+        return
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    if location is None or "/lakefeed-runs/" not in location["data_type"]:
+        raise RuntimeError(f"the catalog already holds a table {name} that this library did not make")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every written table in the session catalog, then query it by name."""
     for feed in ("debezium", "canal"):
         for spec in specs_of(specs(spark, data_dir), feed):
-            name = f"`{spec['database_name']}`.`{spec['table_name']}`"
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            drop_own_table(spark, f"`{spec['database_name']}`.`{spec['table_name']}`")
     for feed in ("debezium", "canal"):
         replicate(spark, data_dir, feed, UPSERT, f"{feed}-catalog", register_catalog=True)
     out = None
@@ -261,16 +270,20 @@ def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches run back to back until the feed is drained; one audit row per batch."""
-    job, checkpoint = new_job(spark, data_dir, "debezium", UPSERT, "debezium-micro-batch", slot_seconds=None)
-    job.stream_id = stream_identity(spark, checkpoint)
-    stream = topic_stream(spark, table_path(data_dir, DEBEZIUM_FEED))
-    query = run_stream(stream, job.process, checkpoint, trigger_seconds=0)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return job.read_audit().select(F.col("_lf_batch").alias("batch_id"), "n_in", "n_kept", "n_rejected")
+    """Both change feeds in batches run back to back until they are drained; one audit row per batch."""
+    out = None
+    for feed, table in FEED_TABLE.items():
+        job, checkpoint = new_job(spark, data_dir, feed, UPSERT, f"{feed}-micro-batch", slot_seconds=None)
+        job.stream_id = stream_identity(spark, checkpoint)
+        query = run_stream(topic_stream(spark, table_path(data_dir, table)), job.process, checkpoint, trigger_seconds=0)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        audit = job.read_audit().select(
+            F.lit(feed).alias("feed"), F.col("_lf_batch").alias("batch_id"), "n_in", "n_kept", "n_rejected")
+        out = audit if out is None else out.unionByName(audit)
+    return out
 
 
 def table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +343,24 @@ def mor_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def debezium_replicate_auto_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table as its last two daily commits left it, with older history cleaned away by the job."""
+    from lakefeed.sinks.keyed_table import row_map
+
+    options = TableOptions(write_mode="upsert", table_type="mor", compact_every=1, keep_commits=2)
+    job = replicate(spark, data_dir, "debezium", options, "debezium-clean", slot_seconds=DAY_SECONDS)
+    out = None
+    for spec in job.specs:
+        table = job.table(spec)
+        for commit in table.meta().slots[-2:]:
+            snap = row_map(table.snapshot(as_of_commit=commit), table.meta().columns).select(
+                F.lit(spec["database_name"]).alias("database_name"), F.lit(spec["table_name"]).alias("table_name"),
+                F.to_date(F.timestamp_seconds(F.lit(commit * DAY_SECONDS))).alias("commit_day"),
+                F.col("_lf_key").alias("record_key"), F.col(spec["partition_field"]).alias("year_month"), "row")
+            out = snap if out is None else out.unionByName(snap)
+    return out
+
+
 class InjectedStop(RuntimeError):
     """Raised by the restart plans to stop a run in the middle of a batch."""
 

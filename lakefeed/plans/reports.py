@@ -7,7 +7,9 @@ real tables through :class:`CdcReplication`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakefeed.functions.timecols import (
@@ -20,13 +22,17 @@ from lakefeed.functions.timecols import (
 from lakefeed.operators import canal, changes as chg, debezium
 from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, change_order, keep_latest
 from lakefeed.plans.common import (
+    CANAL_FEED,
+    DEBEZIUM_FEED,
+    EVENT_FEED,
     canal_decoded,
     debezium_decoded,
+    load,
     output_row,
     specs,
     written,
 )
-from lakefeed.plans.replication import UPSERT_COLUMNS, arrival_batches, new_job
+from lakefeed.plans.replication import UPSERT_COLUMNS, arrival_batches, debezium_replicate_global_key, new_job
 from lakefeed.sinks.keyed_table import TableOptions
 
 ID = ("database_name", "table_name", "record_key", "year_month")
@@ -141,7 +147,9 @@ def cdc_deleted_keys_retained(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     frame = deb_changes.unionByName(chg.canal_changes(can))
     keyed = chg.record_key(chg.route(frame, specs(spark, data_dir))).where(F.col("key_reason").isNull())
-    last = keyed.groupBy("database_name", "table_name", "record_key").agg(
+    # a change that was rejected for its time never reached the table
+    applied = chg.time_partition(keyed).where((F.col("op") == "delete") | F.col("year_month").isNotNull())
+    last = applied.groupBy("database_name", "table_name", "record_key").agg(
         F.max_by(F.struct("op", "msg_ts"), F.struct(*SEQ)).alias("_last")
     ).where(F.col("_last.op") == "delete")
     rows = written(spark, data_dir).select(*ID).distinct().groupBy(
@@ -153,14 +161,22 @@ def cdc_deleted_keys_retained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail delay between a source change and its arrival, per table."""
-    changes = written(spark, data_dir, ("debezium",))
+    return _lag_quantiles(written(spark, data_dir, ("debezium",)), ISO_UTC_SHAPE, month_from_iso_utc)
+
+
+def canal_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for Canal tables, whose times carry no zone and are read as UTC."""
+    return _lag_quantiles(written(spark, data_dir, ("canal",)), SQL_SHAPE, month_from_sql_time)
+
+
+def _lag_quantiles(changes: DataFrame, shape: str, month_of: Callable[[Column], Column]) -> DataFrame:
     mt = F.element_at(F.col("row"), F.lit("modify_time"))
     source_time = F.make_timestamp(
         F.substring(mt, 1, 4).cast("int"), F.substring(mt, 6, 2).cast("int"), F.substring(mt, 9, 2).cast("int"),
         F.substring(mt, 12, 2).cast("int"), F.substring(mt, 15, 2).cast("int"),
         F.substring(mt, 18, 2).cast("decimal(16,6)"), F.lit("UTC"),
     )
-    valid = mt.rlike(ISO_UTC_SHAPE) & month_from_iso_utc(mt).isNotNull()
+    valid = mt.rlike(shape) & month_of(mt).isNotNull()
     lags = changes.where(valid).select(
         "database_name", "table_name",
         ((F.unix_micros("msg_ts") - F.unix_micros(source_time)) / 1e6).alias("lag"),
@@ -260,3 +276,38 @@ def cdc_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(times, ["database_name", "table_name"]).select(
         "database_name", "table_name", "n_rows", "newest_change", "last_arrival",
         (F.unix_seconds("last_arrival") - F.unix_seconds("newest_change")).alias("staleness_seconds"))
+
+
+def retail_order_value_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and their exact value by the member's city and the order's status.
+
+    Both tables come from the replication with table-wide keys, so every order
+    counts once, however often it changed.
+    """
+    rows = debezium_replicate_global_key(spark, data_dir).where("database_name = 'retail_db'")
+    value = lambda name: F.element_at("row", F.lit(name))
+    members = rows.where("table_name = 'member'").select("record_key", value("city").alias("city"))
+    orders = rows.where("table_name = 'purchase_order'").select(
+        value("member_id").alias("record_key"), value("status").alias("status"), value("amount").alias("amount"))
+    plain = F.when(F.col("amount").rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), F.expr("try_cast(amount as decimal(28,2))"))
+    return orders.join(members, "record_key", "left").groupBy("city", "status").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum(plain).cast("decimal(38,2)").alias("total_amount"))
+
+
+def consumer_group_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each consumer group would start in each partition, and what waits there."""
+    offsets = load(spark, data_dir, "consumer_offsets").select("group_id", "topic", "partition", "committed_offset")
+    arrived = None
+    for feed in (DEBEZIUM_FEED, CANAL_FEED, EVENT_FEED):
+        rows = load(spark, data_dir, feed).select("topic", "partition", "offset", "timestamp")
+        arrived = rows if arrived is None else arrived.unionByName(rows)
+    arrived = arrived.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    positions = offsets.groupBy("group_id", "topic", "partition").agg(F.max("committed_offset").alias("committed"))
+    groups = positions.select("group_id", "topic").distinct()
+    waiting = arrived.join(groups, "topic").join(positions, ["group_id", "topic", "partition"], "left")
+    late = F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
+    waiting = waiting.groupBy("group_id", "topic", "partition").agg(
+        F.count_if(late).alias("n_waiting"), F.min(F.when(late, F.col("timestamp"))).alias("oldest_waiting"))
+    return waiting.join(positions, ["group_id", "topic", "partition"], "full").select(
+        "group_id", "topic", "partition", F.coalesce("committed", F.lit(-2)).cast("bigint").alias("start_offset"),
+        F.coalesce("n_waiting", F.lit(0)).cast("bigint").alias("n_waiting"), "oldest_waiting")

@@ -317,6 +317,8 @@ class KeyedTable:
                 raise SchemaConflict(f"{self.path}: columns {seen[folded]!r} and {name!r} differ only in case")
             if name in RESERVED and name in columns:
                 raise SchemaConflict(f"{self.path}: source column {name!r} is reserved")
+            if name in columns and name in self.options.partition_by and self.options.fixed_schema is None:
+                raise SchemaConflict(f"{self.path}: source column {name!r} has the partition column's name")
             seen[folded] = name
 
     def _not_stored(self, rows: DataFrame, batch_id: int, counts: dict[tuple, int] | None) -> DataFrame:
