@@ -41,7 +41,7 @@ class Model:
 
 def _parts(texts: pa.Array):
     """Per slice: first and end row, word splits, the distinct words' buckets, and each word's distinct number."""
-    for first, end, data, offsets in text_slices(texts, 4 << 20):
+    for first, end, data, offsets in text_slices(texts, 2 << 20):
         starts, ends = word_spans(data, offsets)
         splits = np.searchsorted(starts, offsets)
         for _ in range(3):  # punctuation around a word
@@ -68,6 +68,16 @@ def _window_starts(splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return splits[:-1][text] + start, text
 
 
+def _inputs(x: np.ndarray, number: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word evidence of some windows (time, PARTS, window), and which places hold a word of the text.
+
+    ``number`` gives the column of ``x`` for each word, ``stops`` where the windows' texts end.
+    """
+    words = starts + np.arange(WINDOW)[:, None]
+    there = words < stops
+    return (x[:, number[np.where(there, words, 0)]] * there).transpose(1, 0, 2), there
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     e = np.exp(-x)  # an overflow to infinity gives 0, as it should
     e += 1
@@ -144,19 +154,18 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7, rounds: int = 6) -> M
                 docs.append((bool(toxic[first + k]), buckets[:, own]))
                 for part in range(PARTS):
                     seen[int(docs[-1][0]), part, np.unique(docs[-1][1][part])] += 1
-    windows, texts_of, labels = [], [], []
+    splits = np.cumsum([0, *(own.shape[1] for _, own in docs)])
+    x, labels = np.zeros((PARTS, splits[-1]), np.float32), np.array([label for label, _ in docs])
     for i, (label, own) in enumerate(docs):  # a document is no evidence about itself
         counts = [np.take_along_axis(seen[k], own, axis=1) - (k == label) for k in (0, 1)]
-        x = _evidence(counts[1], counts[0], n_toxic, n_other).T
-        x = np.concatenate([x, np.zeros((max(0, WINDOW - len(x)), PARTS), np.float32)])
-        starts, _ = _window_starts(np.array([0, own.shape[1]]))
-        windows.append(x[starts[:, None] + np.arange(WINDOW)])
-        texts_of.append(np.full(len(starts), i))
-        labels.append(np.full(len(starts), label))
-    x, of, y = np.concatenate(windows), np.concatenate(texts_of), np.concatenate(labels)
-    there = np.any(x != 0, axis=2).T
-    worst = np.sort(x.max(axis=2), axis=1)[:, -3:].sum(axis=1)
-    x = np.ascontiguousarray(x.transpose(1, 2, 0))
+        x[:, splits[i] : splits[i + 1]] = _evidence(counts[1], counts[0], n_toxic, n_other)
+    del docs
+    starts, of = _window_starts(splits)
+    y, words = labels[of], np.arange(x.shape[1])
+    worst = np.zeros(len(starts))  # at first, by the strongest word
+    for k in range(WINDOW):
+        at = np.minimum(starts + k, splits[1:][of] - 1)
+        worst = np.maximum(worst, x[:, at].sum(axis=0))
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[-1])).astype(np.float32)
     w = {"w": draw(2, 3 * HIDDEN, PARTS), "u": draw(2, 3 * HIDDEN, HIDDEN), "c": np.zeros((2, 3 * HIDDEN, 1), np.float32),
@@ -174,14 +183,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7, rounds: int = 6) -> M
             rng.shuffle(rows)
             for at in range(0, len(rows), BATCH):
                 some = rows[at : at + BATCH]
-                grads = _gradients(w, x[:, :, some], there[:, some], y[some])
+                grads = _gradients(w, *_inputs(x, words, starts[some], splits[1:][of[some]]), y[some])
                 step += 1
                 for k, g in grads.items():
                     mean[k] = 0.9 * mean[k] + 0.1 * g
                     square[k] = 0.99 * square[k] + 0.01 * g * g
                     rate = 0.01 / (1 + turn / 2) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                     w[k] = (w[k] - rate * mean[k] / (np.sqrt(square[k]) + 1e-7)).astype(np.float32)
-        worst = np.concatenate([_forward(w, x[:, :, a : a + 2048], there[:, a : a + 2048])[0] for a in range(0, x.shape[2], 2048)])
+        worst = np.concatenate([
+            _forward(w, *_inputs(x, words, starts[a : a + 2048], splits[1:][of[a : a + 2048]]))[0] for a in range(0, len(starts), 2048)])
     return Model(_evidence(seen[1], seen[0], n_toxic, n_other), w)
 
 
@@ -195,10 +205,8 @@ def scores(model: Model | None, texts: pa.Array) -> np.ndarray:
         starts, text = _window_starts(splits)
         worst = np.full(end - first, -np.inf)
         for at in range(0, len(starts), 2048):
-            words = starts[at : at + 2048] + np.arange(WINDOW)[:, None]
-            inside = words < splits[1:][text[at : at + 2048]]
-            window = x[:, number[np.where(inside, words, 0)]] * inside
-            np.maximum.at(worst, text[at : at + 2048], _forward(model.weights, window.transpose(1, 0, 2), inside)[0])
+            some = text[at : at + 2048]
+            np.maximum.at(worst, some, _forward(model.weights, *_inputs(x, number, starts[at : at + 2048], splits[1:][some]))[0])
         out[first:end] = np.where(np.isfinite(worst), _sigmoid(worst), 0)
     return out
 
