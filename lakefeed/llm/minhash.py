@@ -35,7 +35,7 @@ from lakefeed.llm.words import mix, phrase_hashes, text_slices, words_of
 SKETCH = 64
 LISTS = 32
 MARGIN = 0.3
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from lakefeed.llm.components import row_id
 from lakefeed.llm.words import Words, mix, phrase_hashes, text_slices, with_columns, words_of
 
-GROUP_BYTES = 24 << 20  # of text whose suffixes make up a group
+GROUP_BYTES = 12 << 20  # of text whose suffixes make up a group
 SAMPLE_BYTES = 16 << 20
 BLOCK = 2048  # documents whose reports travel together
-CHUNK = 1 << 21  # suffixes sorted at once on their way to the groups
+CHUNK = 1 << 20  # suffixes sorted at once on their way to the groups
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:

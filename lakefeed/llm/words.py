@@ -149,5 +149,6 @@ def with_columns(docs: DataFrame, inputs: list[str], added: str, make: Callable[
         for batch in batches:
             made = make(*(batch.column(i) for i in reads))
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in where), *made], titles)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.mapInArrow(run, StructType([*kept, *new]))
