@@ -45,7 +45,8 @@ def json_object(text: Column) -> Column:
     shaped = F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}")
     alone = F.when(shaped, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     values = alone.try_cast("array<variant>")
-    return F.when(F.size(values) == 1, values[0].try_cast("map<string,variant>"))
+    one = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0].try_cast("map<string,variant>")))
+    return one[0]  # by way of a list, so that the text is parsed once
 
 
 def variant_kind(v: Column) -> Column:

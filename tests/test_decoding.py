@@ -8,6 +8,7 @@ import json
 from conftest import make_messages
 from pyspark.sql import functions as F
 
+from lakefeed.functions.payload import json_object
 from lakefeed.operators import canal, changes, debezium
 from lakefeed.sources.topics import with_position
 
@@ -156,3 +157,9 @@ def test_each_payload_is_parsed_once(spark):
     for decoded in (debezium.decode(msgs), canal.decode(msgs)):
         plan = decoded.where(F.col("reason").isNull())._jdf.queryExecution().executedPlan().toString()
         assert plan.count("parseJson") == 1
+
+
+def test_exactly_one_object_is_accepted(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} text}', "[1]", "null", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_object(F.col("t")).isNotNull())
+    assert [r[0] for r in rows.collect()] == [True, True] + [False] * 7
