@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.timecols import month_from_iso_utc, month_from_sql_time
 from lakefeed.operators import canal, debezium
-from lakefeed.operators.sizing import bounded_broadcast
 
 CHANGE_COLUMNS = (
     "feed", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name", "op", "row",
@@ -61,7 +60,7 @@ def route(changes: DataFrame, specs: DataFrame, feed: str | None = None) -> Data
         "partition_time_column": "spec_time_column",
         "partition_field": "spec_partition_field",
     })
-    return changes.join(bounded_broadcast(s), ["feed", "database_name", "table_name"])
+    return changes.join(s, ["feed", "database_name", "table_name"])
 
 
 def drop_deletes(routed: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ from lakefeed.plans.common import (
     specs,
     table_path,
 )
+from lakefeed.plans.events import event_batches
 from lakefeed.sinks.keyed_table import TableOptions
 from lakefeed.sources.topics import read_topic, topic_stream
 from lakefeed.streaming.jobs import (
     CdcReplication,
+    drain,
     recorded_start,
     run_stream,
     specs_of,
@@ -55,7 +57,7 @@ def stream_through(job: CdcReplication, data_dir: str, checkpoint: str,
                    start_group: str | None = None) -> None:
     """Run the job on the feed read as a stream until the export is drained."""
     spark = job.spark
-    job.stream_id = stream_identity(spark, checkpoint)
+    job.stream_id = stream_identity(spark, checkpoint, job.feed)
     stream = topic_stream(spark, table_path(data_dir, FEED_TABLE[job.feed]))
     if start_group:
         offsets = load(spark, data_dir, "consumer_offsets")
@@ -155,10 +157,10 @@ def arrival_batches(spark: SparkSession, data_dir: str, feed: str) -> list[DataF
 
 
 def _replayed(spark: SparkSession, data_dir: str, feed: str, options: TableOptions, label: str) -> CdcReplication:
-    """Apply each batch, then deliver it a second time (a checkpoint replay)."""
+    """Deliver each batch twice, as after a stop between its last write and its finish mark."""
     job, _ = new_job(spark, data_dir, feed, options, label)
     for batch_id, batch in enumerate(arrival_batches(spark, data_dir, feed)):
-        job.process(batch, batch_id)
+        job.apply(batch, batch_id)
         job.process(batch, batch_id)
     return job
 
@@ -270,19 +272,14 @@ def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both change feeds in batches run back to back until they are drained; one audit row per batch."""
-    out = None
+    """All three feeds in batches run back to back until they are drained; one audit row per batch."""
+    out = event_batches(spark, data_dir)
     for feed, table in FEED_TABLE.items():
         job, checkpoint = new_job(spark, data_dir, feed, UPSERT, f"{feed}-micro-batch", slot_seconds=None)
-        job.stream_id = stream_identity(spark, checkpoint)
-        query = run_stream(topic_stream(spark, table_path(data_dir, table)), job.process, checkpoint, trigger_seconds=0)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-        audit = job.read_audit().select(
-            F.lit(feed).alias("feed"), F.col("_lf_batch").alias("batch_id"), "n_in", "n_kept", "n_rejected")
-        out = audit if out is None else out.unionByName(audit)
+        job.stream_id = stream_identity(spark, checkpoint, feed)
+        drain(run_stream(topic_stream(spark, table_path(data_dir, table)), job.process, checkpoint, trigger_seconds=0))
+        out = out.unionByName(job.read_audit().select(
+            F.lit(feed).alias("feed"), F.col("_lf_batch").alias("batch_id"), "n_in", "n_kept", "n_rejected"))
     return out
 
 

@@ -64,6 +64,20 @@ def partition_dir_name(column: str, value) -> str:
     return f"{column}={text}"
 
 
+def folder_text(value: Column) -> Column:
+    """A partition value as stored.
+
+    Spark reads the folder of an empty text back as null.  Texts of nothing
+    but U+0001, the empty one included, are therefore stored with one more.
+    """
+    return F.when(F.translate(value, "\x01", "") == "", F.concat(value, F.lit("\x01"))).otherwise(value)
+
+
+def text_of_folder(value: Column) -> Column:
+    """The partition value that :func:`folder_text` stored."""
+    return F.when(F.translate(value, "\x01", "") == "", F.substring(value, 2, 1 << 30)).otherwise(value)
+
+
 # Rows one writer task should take; a larger partition is split over more tasks.
 ROWS_PER_TASK = 1_000_000
 
@@ -253,15 +267,18 @@ class KeyedTable:
         """
         meta = self.meta()
         if self.options.table_type == "cow" or self.options.write_mode == "insert":
-            return self.read_base(meta.columns)
+            return self._as_sent(self.read_base(meta.columns))
         if as_of_commit is not None:
             if meta.readable_from is not None and as_of_commit < meta.readable_from:
                 raise ValueError(f"{self.path}: commit {as_of_commit} is no longer kept; the oldest is {meta.readable_from}")
             log = self.read_log(meta.columns).where(F.col(COMMIT) <= F.lit(as_of_commit)).drop(BATCH)
-            return keep_latest(log, self.id_columns, self.order_columns)
+            return self._as_sent(keep_latest(log, self.id_columns, self.order_columns))
         base = self.read_base(meta.columns)
         pending = self.pending_log(meta).drop(BATCH)
-        return self._merged_view(base, pending)
+        return self._as_sent(self._merged_view(base, pending))
+
+    def _as_sent(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({p: text_of_folder(F.col(p)) for p in self.options.partition_by})
 
     def _merged_view(self, base: DataFrame, pending: DataFrame) -> DataFrame:
         """Base merged with pending changes, shuffling only what they touch.
@@ -302,7 +319,7 @@ class KeyedTable:
             F.col("msg_offset").alias(OFF),
             F.col("pos").cast("int").alias(POS),
             F.col("op").alias(OP),
-            *(F.col(p).cast("string").alias(p) for p in self.options.partition_by),
+            *(folder_text(F.col(p).cast("string")).alias(p) for p in self.options.partition_by),
         )
         if self.options.buckets:
             out = out.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.options.buckets)).cast("int"))
@@ -356,6 +373,9 @@ class KeyedTable:
         self.check_columns(widened)
         stored = self.to_stored(changes, widened)
         mode, kind = self.options.write_mode, self.options.table_type
+        if partition_counts is not None:
+            partition_counts = {tuple(v + "\x01" if isinstance(v, str) and not v.strip("\x01") else v for v in k): n
+                                for k, n in partition_counts.items()}
         known = partition_counts if partition_counts is not None and not self.options.buckets else None
         if mode == "insert":
             if meta.last_batch >= 0 and self.fs.exists(self.data_path):

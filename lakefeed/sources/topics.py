@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.operators.sizing import bounded_broadcast
 
 # The columns Spark's Kafka reader produces.
 KAFKA_SCHEMA = (
@@ -110,7 +109,7 @@ def from_committed(messages: DataFrame, offsets: DataFrame, group_id: str) -> Da
     A partition without a commit starts at its earliest offset.  The offsets
     side has one row per topic partition; it is broadcast after a size check.
     """
-    start = bounded_broadcast(committed_positions(offsets, group_id))
+    start = committed_positions(offsets, group_id)
     joined = messages.join(start, ["topic", "partition"], "left")
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.where(keep).drop("committed_offset")

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakefeed.functions.timecols import ten_minute_floor
 from lakefeed.operators import canal, changes as chg, debezium, events
-from lakefeed.operators.sizing import bounded_broadcast
 from lakefeed.sinks.fs import FileSystem
 from lakefeed.sinks.keyed_table import BATCH, RESERVED, KeyedTable, SchemaConflict, TableOptions
 from lakefeed.sources.topics import dedupe_redeliveries, with_position
@@ -86,16 +85,32 @@ def commit_column(batch_id: int, slot_seconds: int | None, ts: str = "msg_ts") -
     return F.lit(batch_id).cast("bigint")
 
 
-def stream_identity(spark: SparkSession, checkpoint: str) -> str:
-    """The stream's id, created at its first start and kept with its checkpoint."""
+class RejectedInput(ValueError):
+    """Raised instead of quarantining, by jobs that must stop at input they can't write."""
+
+
+def check_on_error(on_error: str) -> None:
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+
+
+def stream_identity(spark: SparkSession, checkpoint: str, feed: str | None = None) -> str:
+    """The stream's id, created at its first start and kept with its checkpoint.
+
+    ``feed`` names what the stream reads; a checkpoint that another feed
+    started is refused.
+    """
     fs = FileSystem(spark, checkpoint)
     path = f"{checkpoint.rstrip('/')}/_lf_stream_id"
-    sid = fs.read_text(path)
-    if sid is None:
-        sid = uuid.uuid4().hex
+    text = fs.read_text(path)
+    if text is None:
+        text = f"{uuid.uuid4().hex} {feed or ''}"
         fs.mkdirs(checkpoint)
-        fs.write_text(path, sid)
-    return sid.strip()
+        fs.write_text(path, text)
+    sid, _, owner = text.strip().partition(" ")
+    if feed and owner and owner != feed:
+        raise RuntimeError(f"{checkpoint} belongs to a stream of {owner}, not of {feed}")
+    return sid
 
 
 def recorded_start(spark: SparkSession, checkpoint: str, offsets: DataFrame, group_id: str) -> DataFrame:
@@ -112,15 +127,12 @@ def recorded_start(spark: SparkSession, checkpoint: str, offsets: DataFrame, gro
         doc = [[r["topic"], int(r["partition"]), int(r["committed_offset"])] for r in rows]
         fs.mkdirs(checkpoint)
         fs.write_json(path, doc)
-    return spark.createDataFrame([tuple(d) for d in doc], "topic string, partition int, committed_offset bigint")
+    return F.broadcast(spark.createDataFrame([tuple(d) for d in doc], "topic string, partition int, committed_offset bigint"))
 
 
 def start_from(stream: DataFrame, start: DataFrame) -> DataFrame:
-    """Messages at or after the recorded start; partitions without one start earliest.
-
-    The start positions (one row per topic partition) are broadcast after a size check.
-    """
-    joined = stream.join(bounded_broadcast(start), ["topic", "partition"], "left")
+    """Messages at or after the recorded start; partitions without one start earliest."""
+    joined = stream.join(start, ["topic", "partition"], "left")
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.where(keep).drop("committed_offset")
 
@@ -145,6 +157,14 @@ def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
+def drain(query: StreamingQuery) -> None:
+    """Wait until a running stream has processed what is there now, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 @dataclass
 class CdcReplication:
     """Replicate the listed tables of one change feed into keyed tables.
@@ -152,7 +172,8 @@ class CdcReplication:
     ``specs`` are table-spec rows (dicts with ``spec_id, database_name,
     table_name, record_key, precombine_key, partition_time_column,
     partition_field``).  Each table is written at
-    ``<base_path>/<database>/<table>``.
+    ``<base_path>/<database>/<table>``.  Rows without a usable key or time go
+    to quarantine; ``on_error="fail"`` stops the batch before any write instead.
     """
 
     spark: SparkSession
@@ -166,17 +187,20 @@ class CdcReplication:
     group_id: str | None = None
     register_catalog: bool = False
     partitions: int | None = None
+    on_error: str = "quarantine"
     after_table_write: Callable[[int, str], None] | None = None
 
     def __post_init__(self):
         if self.feed not in ("debezium", "canal"):
             raise ValueError(f"unknown feed {self.feed!r}")
+        check_on_error(self.on_error)
         self.base_path = self.base_path.rstrip("/")
-        self._specs_df = self.spark.createDataFrame(
+        # Spark can't tell the size of a frame made from a list; this one is as small as the list.
+        self._specs_df = F.broadcast(self.spark.createDataFrame(
             [tuple(s[c] for c in chg.SPEC_COLUMNS) for s in self.specs],
             "spec_id bigint, feed string, database_name string, table_name string, record_key string, "
             "precombine_key string, partition_time_column string, partition_field string",
-        )
+        ))
 
     def table_path(self, spec: dict) -> str:
         return f"{self.base_path}/{spec['database_name']}/{spec['table_name']}"
@@ -214,13 +238,17 @@ class CdcReplication:
         """Apply one micro-batch to every table; a finished batch delivered again is skipped."""
         if finished_batch(self.spark, self.base_path, self.feed, self.stream_id) >= batch_id:
             return
+        self.apply(batch, batch_id)
+        mark_finished(self.spark, self.base_path, self.feed, batch_id, self.stream_id)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch without marking it finished; tables that hold it already stay as they are."""
         msgs = with_position(dedupe_redeliveries(batch, self.partitions))
         decoded = self.decode(msgs).persist()
         try:
             self._process_decoded(msgs, decoded, batch_id)
         finally:
             decoded.unpersist()
-        mark_finished(self.spark, self.base_path, self.feed, batch_id, self.stream_id)
 
     def _process_decoded(self, msgs: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         slot = self.commit_slot_seconds
@@ -228,6 +256,11 @@ class CdcReplication:
         checked = chg.checked_changes(routed, partitioned=bool(self.options.partition_by))
         checked = checked.withColumn("commit", commit_column(batch_id, slot)).persist()
         try:
+            if self.on_error == "fail":
+                bad = checked.where(F.col("reject_reason").isNotNull()).first()
+                if bad is not None:
+                    raise RejectedInput(f"{bad['database_name']}.{bad['table_name']}: {bad['reject_reason']} at partition "
+                                        f"{bad['msg_partition']}, offset {bad['msg_offset']}")
             written = checked.where(F.col("reject_reason").isNull())
             month = F.col("year_month") if self.options.partition_by else F.lit(None).cast("string")
             # One pass over the batch gives, per table and month, the row count,
@@ -387,6 +420,8 @@ class EventLoad:
 
     The default layout partitions by ingest day and ten-minute slot of the
     batch clock (``logday``, ``hm``); any list of event fields can replace it.
+    Events that can't be parsed go to quarantine; ``on_error="fail"`` stops
+    the batch before any write instead.
     """
 
     spark: SparkSession
@@ -398,9 +433,12 @@ class EventLoad:
     commit_slot_seconds: int | None = None
     stream_id: str | None = None
     register_as: tuple[str, str] | None = None
+    partitions: int | None = None
+    on_error: str = "quarantine"
     after_write: Callable[[int], None] | None = None
 
     def __post_init__(self):
+        check_on_error(self.on_error)
         self.path = self.path.rstrip("/")
         if self.options.fixed_schema is None:
             labels = [T.StructField(c, T.StringType()) for c in ("logday", "hm")]
@@ -420,9 +458,13 @@ class EventLoad:
         """Load one micro-batch; a finished batch delivered again is skipped."""
         if finished_batch(self.spark, self.path, "events", self.stream_id) >= batch_id:
             return
-        msgs = with_position(dedupe_redeliveries(batch))
+        msgs = with_position(dedupe_redeliveries(batch, self.partitions))
         parsed = events.parse(msgs, self.schema, self.key, carry=(CLOCK,)).persist()
         try:
+            if self.on_error == "fail":
+                bad = events.rejects(parsed).first()
+                if bad is not None:
+                    raise RejectedInput(f"event {bad['reason']} at partition {bad['msg_partition']}, offset {bad['msg_offset']}")
             append_batch(batch.agg(F.count(F.lit(1)).alias("n_in")), self.intake_path, batch_id)
             append_batch(events.rejects(parsed), self.quarantine_path, batch_id)
             rows = events.with_labels(events.accepted(parsed), F.col(CLOCK))

@@ -4,8 +4,8 @@ import pytest
 
 from conftest import make_messages
 
-from lakefeed.sinks.keyed_table import TableOptions
-from lakefeed.streaming.jobs import CdcReplication
+from lakefeed.sinks.keyed_table import KeyedTable, TableOptions
+from lakefeed.streaming.jobs import CdcReplication, RejectedInput, stream_identity
 
 SPEC = {"spec_id": 1, "feed": "debezium", "database_name": "shop", "table_name": "item", "record_key": "id",
         "precombine_key": "modify_time", "partition_time_column": "create_time", "partition_field": "year_month"}
@@ -69,3 +69,50 @@ def test_retention_keeps_what_two_commits_need_and_refuses_older_reads(spark, wo
     assert [r["v"] for r in table.snapshot(as_of_commit=commits[0]).collect()] == ["2"]
     with pytest.raises(ValueError, match="no longer kept"):
         table.snapshot(as_of_commit=commits[0] - 1)
+
+
+@pytest.mark.parametrize("options", [
+    dict(write_mode="insert"),
+    dict(write_mode="upsert"),
+    dict(write_mode="upsert", conflict="last_write"),
+    dict(write_mode="upsert", table_type="mor", compact_every=1),
+    dict(write_mode="upsert", table_type="mor", conflict="last_write"),
+])
+def test_replay_after_the_last_write_changes_nothing(spark, workdir, options):
+    once, twice = job(spark, f"{workdir}/once", **options), job(spark, f"{workdir}/twice", **options)
+    batches = [[(0, 0, 0, change(1, 5)), (0, 1, 700, change(2, 1))], [(0, 2, 1400, change(1, 3)), (0, 3, 1500, change(3, 1))]]
+    for batch_id, batch in enumerate(batches):
+        once.process(make_messages(spark, batch), batch_id)
+        twice.apply(make_messages(spark, batch), batch_id)  # stopped before the batch was marked as finished
+        twice.process(make_messages(spark, batch), batch_id)
+    assert rows(once) == rows(twice) and len(rows(once)) >= 3
+    assert sum(r.n_in for r in twice.read_audit().collect()) == 4
+
+
+def test_strict_job_stops_before_any_write(spark, workdir):
+    bad = change(2, 1).replace("2026-09-01T00:00:00Z", "2026-02-30T00:00:00Z")  # no such day
+    strict = job(spark, workdir, write_mode="upsert")
+    strict.on_error = "fail"
+    with pytest.raises(RejectedInput, match="offset 1"):
+        strict.process(make_messages(spark, [(0, 0, 0, change(1, 1)), (0, 1, 1, bad)]), 0)
+    assert rows(strict) == []
+
+
+def test_checkpoint_of_another_feed_is_refused(spark, workdir):
+    first = stream_identity(spark, f"{workdir}/checkpoint", "debezium")
+    assert stream_identity(spark, f"{workdir}/checkpoint", "debezium") == first
+    with pytest.raises(RuntimeError, match="stream of debezium"):
+        stream_identity(spark, f"{workdir}/checkpoint", "canal")
+
+
+@pytest.mark.parametrize("options", [dict(write_mode="insert"), dict(write_mode="upsert"), dict(write_mode="upsert", table_type="mor")])
+def test_partition_values_read_back_as_sent(spark, workdir, options):
+    values = ["", None, "\x01", " a ", "a/b=c"]
+    table = KeyedTable(spark, f"{workdir}/table", TableOptions(partition_by=("site",), **options))
+    for batch in range(2):
+        sent = spark.createDataFrame(
+            [(f"{batch}-{i}", {"v": "1"}, "1", batch, i, 0, "insert", v) for i, v in enumerate(values)],
+            "record_key string, row map<string,string>, ord string, commit long, msg_offset long, pos int, op string, site string")
+        table.write(sent.selectExpr("*", "timestamp_seconds(0) as msg_ts", "%d as msg_partition" % batch), batch, ["v"])
+    got = {(r["_lf_key"], r["site"]) for r in table.snapshot().collect()}
+    assert got == {(f"{batch}-{i}", v) for batch in range(2) for i, v in enumerate(values)}
