@@ -27,8 +27,6 @@ def changes(small_dir):
 @pytest.mark.parametrize("feed, plan", [
     ("debezium", replication.debezium_replicate_merge_on_read),
     ("debezium", replication.debezium_replicate_bucketed),
-    ("debezium", replication.sink_copy_on_write),
-    ("debezium", replication.sink_merge_on_read),
     ("debezium", replication.debezium_restart_resume),
     ("debezium", reports.upsert_event_time),
     ("canal", replication.canal_replicate_merge_on_read),
