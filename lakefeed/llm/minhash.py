@@ -5,9 +5,11 @@ One hash function gives each shingle a value; the document's sketch is its k
 smallest values.
 
 1. Documents with equal sets are folded into the one with the smallest id.
-2. Inverted lists are kept for neighbouring retained values.  Each list offers
-   its members one partner, the list's smallest id, so a list of any length
-   costs one row per member.
+2. Inverted lists are kept for runs of two and of five neighbouring retained
+   values.  Each list offers its members one partner, the list's smallest id, so
+   a list of any length costs one row per member.  Texts put together from
+   frequent passages share most pairs with unlike texts; the longer runs are rare
+   enough to bring their near copies together.
 3. The k smallest values of both sketches together estimate the overlap.
    Partners well below the wanted similarity are let go; the rest form
    clusters, wider than the final groups.
@@ -33,7 +35,7 @@ from lakefeed.llm.components import components, row_id
 from lakefeed.llm.words import mix, phrase_hashes, text_slices, words_of
 
 SKETCH = 64
-LISTS = 32
+LISTS = {2: 16, 5: SKETCH}  # most inverted lists of a document, by the length of the runs they stand for
 MARGIN = 0.3
 CHUNK_BYTES = 4 << 20
 
@@ -149,8 +151,10 @@ def near_duplicates(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"))
     leaders = sets.join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]).select("id", "sketch")
 
-    lists = leaders.select("id", F.explode(F.expr(
-        f"transform(slice(sketch, 1, least({LISTS}, size(sketch) - 1)), (v, i) -> xxhash64(v, sketch[i + 1]))")).alias("list"))
+    runs = [
+        f"transform(slice(sketch, 1, greatest(0, least({most}, size(sketch) - {length - 1}))), (v, i) -> xxhash64(slice(sketch, i + 1, {length})))"
+        for length, most in LISTS.items()]
+    lists = leaders.select("id", F.explode(F.expr(f"concat({', '.join(runs)})")).alias("list"))
     smallest = lists.groupBy("list").agg(F.min("id").alias("partner"), F.max("id").alias("last")).where("partner < last")
     offered = lists.join(smallest, "list").where("id != partner").select("id", "partner").distinct()
     union = f"slice(array_sort(array_union(sketch, other)), 1, {SKETCH})"

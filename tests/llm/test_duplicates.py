@@ -53,6 +53,21 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_near_copies_among_texts_of_frequent_passages(documents):
+    """Made-up texts that all draw ten of the same sixty passages; copies differ in three words."""
+    rng = random.Random(5)
+    passages = [" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(60)]
+    texts = [" ".join(rng.sample(passages, 10)) for _ in range(6000)]
+    copied = range(5900, 6000)
+    for i in copied:
+        own = texts[i].split()
+        for place in rng.sample(range(len(own)), 3):
+            own[place] = "changed"
+        texts.append(" ".join(own))
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(*enumerate(texts)), 4).collect()}
+    assert [i for i in copied if found[i] != found[i + 100]] == []
+
+
 def test_one_document_of_each_group_stays(documents):
     text = " ".join(f"word{i}" for i in range(40))
     docs = documents((3, text), (2, text + " more"), (9, "quite another text"), *ODD)
