@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and near vectors against brute force on small made-up rows."""
 
+import itertools
 import random
 
 import numpy as np
@@ -53,12 +54,24 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
-def test_near_copies_among_texts_of_frequent_passages(documents):
+@pytest.mark.parametrize("passages", [14, 16])
+def test_near_copies_meet_behind_unlike_texts(documents, passages):
+    """Made-up texts: any five passages of the two near copies stand together in an unlike text with a smaller id."""
+    rng = random.Random(passages)
+    parts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(passages)]
+    texts = [" x x x x ".join(["", *some, ""]) for some in itertools.combinations(parts, 5)]
+    whole = " x x x x ".join(["", *parts, ""])
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(*enumerate([*texts, whole, whole + " more"])), 4).collect()}
+    assert found[len(texts)] == found[len(texts) + 1] == len(texts)
+
+
+@pytest.mark.parametrize("count", [6000, 20000])
+def test_near_copies_among_texts_of_frequent_passages(documents, count):
     """Made-up texts that all draw ten of the same sixty passages; copies differ in three words."""
     rng = random.Random(5)
     passages = [" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(60)]
-    texts = [" ".join(rng.sample(passages, 10)) for _ in range(6000)]
-    copied = range(5900, 6000)
+    texts = [" ".join(rng.sample(passages, 10)) for _ in range(count)]
+    copied = range(count - 100, count)
     for i in copied:
         own = texts[i].split()
         for place in rng.sample(range(len(own)), 3):
