@@ -42,14 +42,9 @@ def words_in(text: Column) -> Column:
     return F.when(F.coalesce(F.length(text), F.lit(0)) > 0, blanks + 1).otherwise(0).cast("long")
 
 
-def rake(words: np.ndarray, targets: list[np.ndarray], most: float = np.inf, tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
-    """Scale a table of word counts until the shares along each axis are the targets.
-
-    No cell grows to more than ``most`` times its present share; the targets are
-    then met as far as that allows.
-    """
-    present = words / words.sum()
-    table = present
+def rake(words: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
+    """Scale a table of word counts until the shares along each axis are the targets."""
+    table = words / words.sum()
     for _ in range(rounds):
         off = 0.0
         for axis, target in enumerate(targets):
@@ -57,15 +52,14 @@ def rake(words: np.ndarray, targets: list[np.ndarray], most: float = np.inf, tol
             have = table.sum(axis=others)
             scale = np.divide(target, have, out=np.ones_like(target), where=have > 0)
             off = max(off, float(np.abs(have - target).max()))
-            table = np.minimum(table * np.expand_dims(scale, others), most * present)
+            table = table * np.expand_dims(scale, others)
         if off < tolerance:
             break
     return table
 
 
 def mixed(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, evenness: float = 0.3, topics: dict[str, list[str]] | None = None,
-    most: float = 2.0
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, evenness: float = 0.3, topics: dict[str, list[str]] | None = None
 ) -> DataFrame:
     """Weigh documents towards target shares and draw a sample of them.
 
@@ -74,7 +68,7 @@ def mixed(
     targets gets its present shares to the power 1 - ``evenness``, so 0 keeps
     them and 1 makes them equal.
 
-    No weight exceeds ``most``, so that a rare cell can't thin out all others.
+    The higher the greatest weight, the fewer documents are drawn of all other cells.
 
     Returns all rows and columns of ``docs`` and adds ``mix_topic``,
     ``mix_words``, ``mix_weight`` (wanted share over present share),
@@ -103,7 +97,7 @@ def mixed(
         for r in folded:
             table[tuple(v.index(r[i]) for i, v in enumerate(values))] = r[3]
         shares = [np.array([want.get(v, max(0.0, total - sum(want.values()))) for v in own]) for own, want in zip(values, wanted)]
-        ratio = np.divide(rake(table, [s / s.sum() for s in shares], most) * total, table, out=np.zeros_like(table), where=table > 0)
+        ratio = np.divide(rake(table, [s / s.sum() for s in shares]) * total, table, out=np.zeros_like(table), where=table > 0)
         weights = [(*(v[i] for v, i in zip(values, at)), float(ratio[tuple(at)]), float(ratio[tuple(at)] / ratio.max())) for at in np.argwhere(table > 0)]
     known = docs.sparkSession.createDataFrame(
         weights, "mix_a string, mix_b string, mix_c string, mix_weight double, mix_probability double")  # at most MOST + 1 values a column

@@ -70,3 +70,10 @@ def test_mixture_reaches_its_shares(documents):
     assert (drawn.lang == "de").mean() == pytest.approx(1 / 3, abs=0.03)
     assert found[found.mix_words == 0].mix_drawn.all()
     assert mixed(docs.where("false")).count() == 0
+
+
+def test_mixture_raises_a_rare_source_to_its_share(documents):
+    rows = [(i, "some words " * 5, "en" if i % 3 else "de", "big" if i % 10 else "small") for i in range(6000)]
+    found = mixed(documents(*rows), {"source": {"big": 0.6, "small": 0.4}}, evenness=0).toPandas()
+    assert found[found.source == "small"].mix_weight.tolist() == pytest.approx([4.0] * 600)
+    assert (found[found.mix_drawn].source == "small").mean() == pytest.approx(0.4, abs=0.03)
