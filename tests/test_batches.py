@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import make_messages
+from messages import make_messages
 
 from lakefeed.sinks.keyed_table import KeyedTable, TableOptions
 from lakefeed.streaming.jobs import CdcReplication, RejectedInput, stream_identity

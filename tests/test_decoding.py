@@ -5,7 +5,7 @@ All messages below are made up for the tests.
 
 import json
 
-from conftest import make_messages
+from messages import make_messages
 from pyspark.sql import functions as F
 
 from lakefeed.functions.payload import json_object

@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import make_messages
+from messages import make_messages
 
 from lakefeed.sources.topics import dedupe_redeliveries, from_committed, starting_offsets_json
 

@@ -6,7 +6,7 @@ The messages are made up for the test.
 import json
 import os
 
-from conftest import make_messages
+from messages import make_messages
 
 from lakefeed.sinks.keyed_table import TableOptions
 from lakefeed.sources.topics import topic_stream
