@@ -23,7 +23,7 @@ from lakefeed.functions.payload import (
 # Canal row-change types and the common names they map to (case-sensitive).
 OP_NAMES = {"INSERT": "insert", "UPDATE": "upsert", "DELETE": "delete"}
 
-POSITION = ("msg_partition", "msg_offset", "msg_ts")
+POSITION = ("msg_topic", "msg_partition", "msg_offset", "msg_ts")
 
 ENVELOPE_COLUMNS = (
     "table", "type", "data", "database", "es", "id", "isDdl", "mysqlType", "old",
@@ -108,7 +108,7 @@ def envelopes(decoded: DataFrame) -> DataFrame:
 
 def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "msg_ts", "reason", readable_payload("value").alias("value")
+        *POSITION, "reason", readable_payload("value").alias("value")
     )
 
 

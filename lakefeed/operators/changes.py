@@ -1,7 +1,7 @@
 """The normalized change frame shared by both change-feed dialects.
 
-A change is ``(feed, msg_partition, msg_offset, msg_ts, pos, database_name,
-table_name, op, row)`` where ``row`` is the row image as
+A change is ``(feed, msg_topic, msg_partition, msg_offset, msg_ts, pos,
+database_name, table_name, op, row)`` where ``row`` is the row image as
 ``map<string,string>``.  Routing attaches the table spec; key and time checks
 attach ``record_key``, ``ord`` and the month partition, and reject what
 cannot be written.
@@ -16,7 +16,7 @@ from lakefeed.functions.timecols import month_from_iso_utc, month_from_sql_time
 from lakefeed.operators import canal, debezium
 
 CHANGE_COLUMNS = (
-    "feed", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name", "op", "row",
+    "feed", "msg_topic", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name", "op", "row",
 )
 SPEC_COLUMNS = (
     "spec_id", "feed", "database_name", "table_name", "record_key", "precombine_key",

@@ -28,7 +28,7 @@ OP_NAMES = {"c": "insert", "r": "insert", "u": "upsert", "d": "delete"}
 # Codes that carry a row to write.
 WRITE_OPS = ("c", "r", "u")
 
-POSITION = ("msg_partition", "msg_offset", "msg_ts")
+POSITION = ("msg_topic", "msg_partition", "msg_offset", "msg_ts")
 
 
 # Envelope fields beyond what a replication needs (op, after, source db/table).
@@ -117,7 +117,7 @@ def envelopes(decoded: DataFrame) -> DataFrame:
 def rejects(decoded: DataFrame) -> DataFrame:
     """Messages that cannot be processed, each with its reason and readable text."""
     return decoded.where(F.col("reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "msg_ts", "reason", readable_payload("value").alias("value")
+        *POSITION, "reason", readable_payload("value").alias("value")
     )
 
 

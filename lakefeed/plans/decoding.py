@@ -21,7 +21,7 @@ def _quarantined(spark: SparkSession, rejects: DataFrame, feed: str) -> DataFram
     """Write rejects to a quarantine table and return them as read back."""
     path = f"{run_dir(spark, f'quarantine-{feed}')}/_quarantine/{feed}"
     rows = rejects.select(
-        F.lit(feed).alias("feed"), "msg_partition", "msg_offset", "msg_ts", F.lit(None).cast("int").alias("pos"),
+        F.lit(feed).alias("feed"), "msg_topic", "msg_partition", "msg_offset", "msg_ts", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("database_name"), F.lit(None).cast("string").alias("table_name"),
         "reason", "value",
     )

@@ -38,16 +38,18 @@ from pyspark.sql import types as T
 from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, keep_latest
 from lakefeed.sinks.fs import FileSystem
 
-KEY, ORD, COMMIT, TS, PART, OFF, POS, OP = (
-    "_lf_key", "_lf_ord", "_lf_commit", "_lf_ts", "_lf_part", "_lf_off", "_lf_pos", "_lf_op",
+KEY, ORD, COMMIT, TS, PART, OFF, POS, OP, TOPIC = (
+    "_lf_key", "_lf_ord", "_lf_commit", "_lf_ts", "_lf_part", "_lf_off", "_lf_pos", "_lf_op", "_lf_topic",
 )
 BATCH, BUCKET = "_lf_batch", "_lf_bucket"
-BOOKKEEPING = (KEY, ORD, COMMIT, TS, PART, OFF, POS, OP)
+BOOKKEEPING = (KEY, ORD, COMMIT, TS, PART, OFF, POS, OP, TOPIC)
 RESERVED = (*BOOKKEEPING, BATCH, BUCKET)
-SEQ = (TS, PART, OFF, POS)
+SEQ = (TS, PART, OFF, POS, TOPIC)
+MESSAGE = (TOPIC, PART, OFF)  # what identifies a message
 BOOKKEEPING_TYPES = {
     KEY: T.StringType(), ORD: T.StringType(), COMMIT: T.LongType(), TS: T.TimestampType(),
     PART: T.IntegerType(), OFF: T.LongType(), POS: T.IntegerType(), OP: T.StringType(),
+    TOPIC: T.StringType(),
 }
 # Types an ordering value may be compared as.
 ORD_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -105,7 +107,7 @@ def spread_for_write(df: DataFrame, parts: list[str], counts: dict[tuple, int],
         text = "\x01".join("\x00" if v is None else str(v) for v in values)
         pairs += [F.lit(text), F.lit(n)]
     per_partition = F.coalesce(F.element_at(F.create_map(*pairs), key), F.lit(1))
-    identity = [c for c in (KEY, PART, OFF, POS) if c in df.columns] or [c for c in df.columns if c not in parts]
+    identity = [c for c in (KEY, *MESSAGE, POS) if c in df.columns] or [c for c in df.columns if c not in parts]
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in identity]), per_partition)
     return df.repartition(tasks, *[F.col(p) for p in parts], salt)
 
@@ -162,6 +164,7 @@ class TableMeta:
     compacted_through: list[int] | None = None      # [batch, commit]
     compactions: int = 0
     readable_from: int | None = None                # the oldest commit that retention kept
+    highest: list[list] = field(default_factory=list)  # appended so far, as [topic, partition, highest offset]
 
     @property
     def n_pending(self) -> int:
@@ -303,7 +306,8 @@ class KeyedTable:
     # ----------------------------------------------------------------- writes
     def to_stored(self, changes: DataFrame, columns: list[str]) -> DataFrame:
         """Changes (``record_key, row, ord, commit, msg_*, pos, op`` and the
-        partition columns) in the stored layout with the given source columns."""
+        partition columns) in the stored layout with the given source columns.
+        ``msg_topic`` may be left out where all messages come from one topic."""
         parts = set(self.options.partition_by)
         if self.options.fixed_schema is not None:
             values = [F.col(f"`{f.name}`") for f in self.options.fixed_schema.fields if f.name not in parts]
@@ -319,6 +323,7 @@ class KeyedTable:
             F.col("msg_offset").alias(OFF),
             F.col("pos").cast("int").alias(POS),
             F.col("op").alias(OP),
+            (F.coalesce("msg_topic", F.lit("")) if "msg_topic" in changes.columns else F.lit("")).alias(TOPIC),
             *(folder_text(F.col(p).cast("string")).alias(p) for p in self.options.partition_by),
         )
         if self.options.buckets:
@@ -338,17 +343,30 @@ class KeyedTable:
                 raise SchemaConflict(f"{self.path}: source column {name!r} has the partition column's name")
             seen[folded] = name
 
-    def _not_stored(self, rows: DataFrame, batch_id: int, counts: dict[tuple, int] | None) -> DataFrame:
-        """Rows whose message position no earlier batch has stored.
+    def _not_stored(self, rows: DataFrame, meta: TableMeta, batch_id: int) -> DataFrame:
+        """Rows of messages that no earlier batch has stored; moves the highest offsets in ``meta`` on.
 
-        A message can be delivered again in a later batch.  It lands in the same
-        partition, so only the positions in touched partitions are read.
+        A message can be delivered again in a later batch.  Offsets grow, so only
+        messages up to the highest stored offset of their topic partition are
+        looked up: usually none.  They land in the same table partitions as
+        before, so only those are read.
         """
+        highest = {(t, p): o for t, p, o in meta.highest}
+        spans = rows.groupBy(TOPIC, PART).agg(F.min(OFF), F.max(OFF)).collect()
+        again = [(t, p, highest[t, p]) for t, p, low, _ in spans if low <= highest.get((t, p), -1)]
+        highest |= {(t, p): max(top, highest.get((t, p), top)) for t, p, _, top in spans}
+        meta.highest = [[*k, o] for k, o in sorted(highest.items())]
+        if not again:
+            return rows
+        marks = self.spark.createDataFrame(again, f"{TOPIC} string, {PART} int, _lf_mark bigint")
+        marked = rows.join(F.broadcast(marks), [TOPIC, PART], "left")  # one row per topic partition
+        old = F.coalesce(F.col(OFF) <= F.col("_lf_mark"), F.lit(False))
+        repeated = marked.where(old)
         stored = self.read_base().where(F.col(BATCH) != F.lit(batch_id))
         if self.physical_partitions:
-            touched = list(counts) if counts is not None else self._touched_partitions(rows)
-            stored = stored.where(self._partition_filter(touched))
-        return rows.join(stored.select(PART, OFF, POS), [PART, OFF, POS], "left_anti")
+            stored = stored.where(self._partition_filter(self._touched_partitions(repeated)))
+        new = repeated.join(stored.select(*MESSAGE, POS), [*MESSAGE, POS], "left_anti")
+        return marked.where(~old).unionByName(new).drop("_lf_mark")
 
     def write(self, changes: DataFrame, batch_id: int, columns: list[str],
               stream_id: str | None = None, commits: list[int] | None = None,
@@ -378,8 +396,7 @@ class KeyedTable:
                                 for k, n in partition_counts.items()}
         known = partition_counts if partition_counts is not None and not self.options.buckets else None
         if mode == "insert":
-            if meta.last_batch >= 0 and self.fs.exists(self.data_path):
-                stored = self._not_stored(stored, batch_id, known)
+            stored = self._not_stored(stored, meta, batch_id)
             counts = None if known is None else {(*k, batch_id): n for k, n in known.items()}
             self._write_partitions(stored.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
                                    self.data_path, [*self.physical_partitions, BATCH], counts)

@@ -52,7 +52,7 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 def kafka_stream(
     spark: SparkSession,
     brokers: str,
-    topics: str,
+    topics: str | list[str],
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int = 100_000_000,
 ) -> DataFrame:
@@ -65,7 +65,7 @@ def kafka_stream(
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", topics)
+        .option("subscribe", topics if isinstance(topics, str) else ",".join(topics))
         .option("startingOffsets", starting_offsets)
         .option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
         .option("failOnDataLoss", "false")
@@ -90,7 +90,7 @@ def dedupe_redeliveries(messages: DataFrame, partitions: int | None = None) -> D
 def with_position(messages: DataFrame) -> DataFrame:
     """Rename Kafka's position columns to the names every job carries."""
     return messages.withColumnsRenamed(
-        {"partition": "msg_partition", "offset": "msg_offset", "timestamp": "msg_ts"}
+        {"topic": "msg_topic", "partition": "msg_partition", "offset": "msg_offset", "timestamp": "msg_ts"}
     )
 
 

@@ -33,7 +33,7 @@ from lakefeed.sources.topics import dedupe_redeliveries, with_position
 CLOCK = "_lf_clock"
 
 QUARANTINE_SCHEMA = (
-    "feed string, msg_partition int, msg_offset bigint, msg_ts timestamp, pos int, "
+    "feed string, msg_topic string, msg_partition int, msg_offset bigint, msg_ts timestamp, pos int, "
     "database_name string, table_name string, reason string, value string, _lf_batch bigint"
 )
 AUDIT_SCHEMA = "commit bigint, n_in bigint, n_kept bigint, n_rejected bigint, _lf_batch bigint"
@@ -337,12 +337,12 @@ class CdcReplication:
     def _quarantine(self, decoded: DataFrame, checked: DataFrame, batch_id: int) -> None:
         msg_rejects = debezium.rejects(decoded) if self.feed == "debezium" else canal.rejects(decoded)
         bad_msgs = msg_rejects.select(
-            F.lit(self.feed).alias("feed"), "msg_partition", "msg_offset", "msg_ts", F.lit(None).cast("int").alias("pos"),
+            F.lit(self.feed).alias("feed"), "msg_topic", "msg_partition", "msg_offset", "msg_ts", F.lit(None).cast("int").alias("pos"),
             F.lit(None).cast("string").alias("database_name"), F.lit(None).cast("string").alias("table_name"),
             "reason", "value",
         )
         bad_rows = checked.where(F.col("reject_reason").isNotNull()).select(
-            "feed", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name",
+            "feed", "msg_topic", "msg_partition", "msg_offset", "msg_ts", "pos", "database_name", "table_name",
             F.col("reject_reason").alias("reason"), chg.row_image_json(F.col("row")).alias("value"),
         )
         append_batch(bad_msgs.unionByName(bad_rows), self.quarantine_path, batch_id)
@@ -369,7 +369,7 @@ class CdcReplication:
         append_batch(audit, self.audit_path, batch_id)
 
     def _ledger(self, msgs: DataFrame, batch_id: int) -> None:
-        ledger = msgs.groupBy("topic", F.col("msg_partition").alias("partition")).agg(
+        ledger = msgs.groupBy(F.col("msg_topic").alias("topic"), F.col("msg_partition").alias("partition")).agg(
             (F.max("msg_offset") + 1).alias("next_offset")
         ).select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset")
         append_batch(ledger, self.ledger_path, batch_id)
@@ -390,8 +390,8 @@ class CdcReplication:
                 F.lit(spec["database_name"]).alias("database_name"),
                 F.lit(spec["table_name"]).alias("table_name"),
                 F.col(KEY).alias("record_key"), *parts, "row",
-                F.col("_lf_part").alias("msg_partition"), F.col("_lf_off").alias("msg_offset"),
-                F.col("_lf_pos").alias("pos"), F.col("_lf_op").alias("op"),
+                F.col("_lf_topic").alias("msg_topic"), F.col("_lf_part").alias("msg_partition"),
+                F.col("_lf_off").alias("msg_offset"), F.col("_lf_pos").alias("pos"), F.col("_lf_op").alias("op"),
             )
             out = df if out is None else out.unionByName(df)
         return out
@@ -421,7 +421,8 @@ class EventLoad:
     The default layout partitions by ingest day and ten-minute slot of the
     batch clock (``logday``, ``hm``); any list of event fields can replace it.
     Events that can't be parsed go to quarantine; ``on_error="fail"`` stops
-    the batch before any write instead.
+    the batch before any write instead.  Several topics can feed the table:
+    ``topics`` lists those to take from the stream (all, if it is left out).
     """
 
     spark: SparkSession
@@ -434,6 +435,7 @@ class EventLoad:
     stream_id: str | None = None
     register_as: tuple[str, str] | None = None
     partitions: int | None = None
+    topics: tuple[str, ...] | None = None
     on_error: str = "quarantine"
     after_write: Callable[[int], None] | None = None
 
@@ -458,6 +460,8 @@ class EventLoad:
         """Load one micro-batch; a finished batch delivered again is skipped."""
         if finished_batch(self.spark, self.path, "events", self.stream_id) >= batch_id:
             return
+        if self.topics is not None:
+            batch = batch.where(F.col("topic").isin(list(self.topics)))
         msgs = with_position(dedupe_redeliveries(batch, self.partitions))
         parsed = events.parse(msgs, self.schema, self.key, carry=(CLOCK,)).persist()
         try:
@@ -499,7 +503,7 @@ class EventLoad:
 
     def read_table(self) -> DataFrame:
         snap = self.table.snapshot()
-        return snap.withColumnsRenamed({"_lf_part": "msg_partition", "_lf_off": "msg_offset"})
+        return snap.withColumnsRenamed({"_lf_topic": "msg_topic", "_lf_part": "msg_partition", "_lf_off": "msg_offset"})
 
     def read_intake(self) -> DataFrame:
         """Messages taken in per micro-batch, before redeliveries collapse."""
@@ -507,7 +511,7 @@ class EventLoad:
 
     def read_quarantine(self) -> DataFrame:
         return read_appended(self.spark, self.quarantine_path,
-                             "msg_partition int, msg_offset bigint, msg_ts timestamp, reason string, value string, "
+                             "msg_topic string, msg_partition int, msg_offset bigint, msg_ts timestamp, reason string, value string, "
                              "_lf_batch bigint")
 
 

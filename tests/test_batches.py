@@ -3,9 +3,11 @@
 import pytest
 
 from messages import make_messages
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakefeed.sinks.keyed_table import KeyedTable, TableOptions
-from lakefeed.streaming.jobs import CdcReplication, RejectedInput, stream_identity
+from lakefeed.streaming.jobs import CLOCK, CdcReplication, EventLoad, RejectedInput, stream_identity
 
 SPEC = {"spec_id": 1, "feed": "debezium", "database_name": "shop", "table_name": "item", "record_key": "id",
         "precombine_key": "modify_time", "partition_time_column": "create_time", "partition_field": "year_month"}
@@ -116,3 +118,26 @@ def test_partition_values_read_back_as_sent(spark, workdir, options):
         table.write(sent.selectExpr("*", "timestamp_seconds(0) as msg_ts", "%d as msg_partition" % batch), batch, ["v"])
     got = {(r["_lf_key"], r["site"]) for r in table.snapshot().collect()}
     assert got == {(f"{batch}-{i}", v) for batch in range(2) for i, v in enumerate(values)}
+
+
+def test_topics_with_equal_offsets_keep_all_rows(spark, workdir):
+    append = job(spark, workdir, write_mode="insert")
+    first, second = ([(0, i, i, change(i, v)) for i in range(3)] for v in (1, 2))
+    append.process(make_messages(spark, first, topic="a"), 0)
+    append.process(make_messages(spark, second, topic="b"), 1)
+    both = make_messages(spark, [*first, (0, 3, 3, change(3, 3))], topic="a").unionByName(make_messages(spark, second, topic="b"))
+    append.process(both, 2)  # all but one message again
+    assert rows(append) == [("0", "1"), ("0", "2"), ("1", "1"), ("1", "2"), ("2", "1"), ("2", "2"), ("3", "3")]
+
+
+def test_event_load_of_several_topics(spark, workdir):
+    schema = T.StructType.fromDDL("mmid string, timestamp bigint")
+    load = EventLoad(spark, workdir, schema, TableOptions(partition_by=("logday",), write_mode="insert", ord_type="bigint"),
+                     topics=("a", "b"))
+    events = [(0, i, i, f'{{"mmid": "m{i}", "timestamp": {i}}}') for i in range(4)]  # made up
+    clock = F.lit("2026-09-01").cast("timestamp")
+    for batch, (topic, some) in enumerate([("a", events[:2]), ("b", events[:3]), ("a", events), ("c", events), ("b", [(0, 3, 3, "{")])]):
+        load.process(make_messages(spark, some, topic=topic).withColumn(CLOCK, clock), batch)
+    found = sorted((r.msg_topic, r.msg_offset, r.mmid) for r in load.read_table().collect())
+    assert found == [("a", i, f"m{i}") for i in range(4)] + [("b", i, f"m{i}") for i in range(3)]
+    assert [(r.msg_topic, r.msg_offset, r.reason) for r in load.read_quarantine().collect()] == [("b", 3, "malformed")]
