@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.llm import fingerprint, language, minhash, mixing, pieces, substrings, toxicity, url_filter, vectors
+from lakefeed.llm import divergence, fingerprint, language, minhash, mixing, pieces, substrings, toxicity, url_filter, vectors
 
 
 def _fold(count: int) -> Column:
@@ -69,3 +69,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more to others, with the group each belongs to."""
     return vectors.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.95)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.divergences(spark.read.parquet(f"{data_dir}/documents.parquet"))
