@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.llm import divergence, fingerprint, language, minhash, mixing, pieces, substrings, toxicity, url_filter, vectors
+from lakefeed.llm import divergence, fingerprint, language, minhash, mixing, pieces, products, substrings, toxicity, url_filter, vectors, whitening
 
 
 def _fold(count: int) -> Column:
@@ -74,3 +74,25 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ, and by which terms."""
     return divergence.divergences(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their 32 strongest components, scaled to variance 1.
+
+    Entries are taken in steps of a 64th.  A deviation beyond 64 bits is null.
+    """
+    steps = F.expr("transform(embedding, c -> floor(64 * double(c)) + 1000000D)")
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", steps.alias("embedding"))
+    found = whitening.whitened(rows, components=32)
+    deviation = F.expr("aggregate(centred, 0L, (sum, c) -> try_add(sum, try_multiply(bigint(round(c * n)), bigint(round(c * n)))))")
+    return found.withColumn("deviation", deviation).select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "own")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "own.whitened", "own.explained", "identity_error")
+
+
+def greatest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest inner product; entries are whole 64ths."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        "vec_id", F.expr("transform(embedding, x -> double(floor(64 * double(x))))").alias("embedding"))
+    found = products.greatest_products(rows, rows.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", "vec_id", F.col("product").cast("long").alias("score"))
