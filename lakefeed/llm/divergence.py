@@ -17,7 +17,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakefeed.llm.words import text_slices
@@ -66,23 +66,26 @@ def _counted(batches):
     pa.default_memory_pool().release_unused()  # the worker lives on
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of each term per ``lang`` and ``source``."""
+def kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
+    """Terms in enough documents of their ``lang``, with ``users``: each source that has them and how often."""
     rows = docs.where("text != ''").withColumn("digest", F.sha2("text", 256))
     texts = rows.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
     copies = rows.groupBy("lang", "digest", "source").count()
     holders = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "count")).alias("holders"))
     found = texts.join(holders, ["lang", "digest"]).select("lang", "text", "holders").mapInArrow(_counted, COUNTS)
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # tasks have added up their counts, so both steps can follow one shuffle
+    users = found.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    terms = users.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("users"), F.sum("n").alias("all"), F.sum("docs").alias("docs"))
+    return terms.where(F.col("docs") >= least_docs).drop("docs")
 
 
-def _share(count: str) -> Column:
-    """A term's smoothed share, in billionths, of a group that has ``total`` kept words and ``kept`` terms to choose from."""
-    return F.expr(f"1 + cast({SCALE} as decimal(10,0)) * cast({count} + 1 as decimal(19,0)) div cast(total + kept as decimal(19,0))")
+def _share(count: str, total: str = "total") -> str:
+    """A term's smoothed share, in billionths, of a group with ``total`` kept words, where ``kept`` terms occur."""
+    return f"(1 + cast({SCALE} as decimal(10,0)) * cast({count} + 1 as decimal(19,0)) div cast({total} + kept as decimal(19,0)))"
 
 
 def _gap(p: str, q: str) -> str:
-    return f"({p} - {q}) * ({p} - {q}) div {q}"
+    return f"(({p} - {q}) * ({p} - {q}) div {q})"
 
 
 def divergences(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) -> DataFrame:
@@ -105,35 +108,39 @@ def divergences(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) ->
     with the greatest value; equal values rank by item.  No documents give no rows.
     """
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = term_counts(rows).checkpoint()
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
+    terms = kept_terms(rows, least_docs).checkpoint()
     langs = terms.groupBy("lang").agg(F.sum("all").alias("total"), F.count("*").alias("kept"))
-    kept = counts.select("lang", "source", "term", "n").join(terms.select("lang", "term", "all"), ["lang", "term"])
-    sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    used = terms.select("lang", "term", "all", F.inline("users"))
+    sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (
         rows.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs.select("lang", "kept"), "lang", "left")
-        .fillna(0, ["total", "kept"]).withColumn("none", F.when(F.col("kept") > 0, _share("0"))).checkpoint())
-    shares = kept.join(groups, ["lang", "source"]).withColumn("p", _share("n")).select("lang", "source", "term", "all", "p", "none").checkpoint()
-
-    others = groups.select("lang", F.col("source").alias("item"), F.col("none").alias("other"))
-    met = groups.join(others, "lang").where("source != item")
-    neither = met.select("lang", "source", "item", F.expr(f"coalesce(kept * ({_gap('none', 'other')}), 0)").alias("value"))
-    alike = shares.groupBy("lang", "source", "none", "p").count().join(others, "lang").where("source != item")
-    alone = alike.groupBy("lang", "source", "item").agg(
-        F.sum(F.expr(f"count * ({_gap('p', 'other')} - {_gap('none', 'other')})")).alias("own"),
-        F.sum(F.expr(f"count * ({_gap('other', 'p')} - {_gap('other', 'none')})")).alias("theirs"))
-    users = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "none")).alias("users"))
+        .fillna(0, ["total", "kept"]).withColumn("none", F.expr(f"if(kept > 0, {_share('0')}, null)")).checkpoint())
+    others = groups.select("lang", F.col("source").alias("item"), F.col("total").alias("others"), F.col("none").alias("other"))
+
+    neither = groups.join(others, "lang").where("source != item").select(
+        "lang", "source", "item", F.expr(f"coalesce(kept * {_gap('none', 'other')}, 0)").alias("value"))
+    alone = (
+        used.groupBy("lang", "source", "n").count().join(groups, ["lang", "source"]).withColumn("p", F.expr(_share("n")))
+        .join(others, "lang").where("source != item").groupBy("lang", "source", "item").agg(
+            F.sum(F.expr(f"count * ({_gap('p', 'other')} - {_gap('none', 'other')})")).alias("there"),
+            F.sum(F.expr(f"count * ({_gap('other', 'p')} - {_gap('other', 'none')})")).alias("back")))
     both = (
-        users.select("lang", "users", F.explode("users").alias("a")).select("lang", "a", F.explode("users").alias("b")).where("a.source != b.source")
-        .groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"))
-        .agg(F.sum(F.expr(f"{_gap('a.p', 'b.p')} - {_gap('a.p', 'b.none')} - {_gap('a.none', 'b.p')} + {_gap('a.none', 'b.none')}")).alias("value")))
+        terms.select("lang", "users", F.inline("users")).select("lang", "source", "n", F.explode(F.expr("filter(users, u -> u.source > source)")).alias("u"))
+        .groupBy("lang", "source", "n", F.col("u.source").alias("item"), F.col("u.n").alias("m")).count()
+        .join(groups, ["lang", "source"]).join(others, ["lang", "item"])
+        .withColumns({"p": F.expr(_share("n")), "q": F.expr(_share("m", "others"))}).groupBy("lang", "source", "item").agg(
+            F.sum(F.expr(f"count * ({_gap('p', 'q')} - {_gap('p', 'other')} - {_gap('none', 'q')} + {_gap('none', 'other')})")).alias("there"),
+            F.sum(F.expr(f"count * ({_gap('q', 'p')} - {_gap('other', 'p')} - {_gap('q', 'none')} + {_gap('other', 'none')})")).alias("back")))
+    some = alone.unionAll(both)
     pairs = (
-        neither.unionAll(alone.select("lang", "source", "item", "own")).unionAll(alone.select("lang", "item", "source", "theirs")).unionAll(both)
+        neither.unionAll(some.select("lang", "source", "item", "there")).unionAll(some.select("lang", "item", "source", "back"))
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
-    usual = shares.select("lang", "source", "term", "all", "p").join(langs, "lang").withColumn("q", _share("all")).where("p > q")
-    marked = usual.select("lang", "source", F.col("term").alias("item"), F.expr(_gap("p", "q")).alias("value"))
+    usual = langs.select("lang", F.col("total").alias("whole"))
+    marked = used.join(groups, ["lang", "source"]).join(usual, "lang").select(
+        "lang", "source", F.col("term").alias("item"), F.expr(_share("n")).alias("p"), F.expr(_share("all", "whole")).alias("q")).where("p > q")
     order = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     ranked = pairs.withColumn("part", F.lit("pair")).withColumn("rank", order).unionByName(
-        marked.withColumn("part", F.lit("term")).withColumn("rank", order).where(F.col("rank") <= most_terms))
+        marked.select("lang", "source", "item", F.expr(_gap("p", "q")).alias("value"), F.lit("term").alias("part"))
+        .withColumn("rank", order).where(F.col("rank") <= most_terms))
     return ranked.select("lang", "source", "part", "item", "value", "rank")
