@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from lakefeed.llm.words import text_slices
 
 SCALE = 1_000_000_000  # shares are whole numbers of billionths
-HELD = 1 << 17  # term counts a task gathers before it passes them on
+HELD = 1 << 19  # term counts a task gathers before it passes them on
 #: Runs of ASCII letters and bytes of other characters, after lower-casing A-Z.
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -36,10 +37,11 @@ def _counted(batches):
     size = 0
 
     def passed_on():
-        rows = [(*group, term.decode("utf-8", "replace"), *n) for group, terms in held.items() for term, n in terms.items()]
-        columns = list(zip(*rows)) or [()] * 5
-        types = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "source", "term", "n", "docs"])
+        for (lang, source), terms in held.items():
+            names = pa.array(list(terms), pa.binary()).view(pa.string())
+            counts = np.array(list(terms.values()), np.int64).reshape(-1, 2)
+            groups = (pa.array([name] * len(names), pa.string()) for name in (lang, source))
+            yield pa.RecordBatch.from_arrays([*groups, names, *map(pa.array, counts.T.copy())], ["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         langs, holders = batch.column(0).to_pylist(), batch.column(2).to_pylist()
@@ -59,10 +61,10 @@ def _counted(batches):
                             own[1] += copies
                     size += len(terms)
                 if size >= HELD:
-                    yield passed_on()
+                    yield from passed_on()
                     held.clear()
                     size = 0
-    yield passed_on()
+    yield from passed_on()
     pa.default_memory_pool().release_unused()  # the worker lives on
 
 
