@@ -127,12 +127,11 @@ def divergences(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) ->
             F.sum(F.expr(f"count * ({_gap('p', 'other')} - {_gap('none', 'other')})")).alias("there"),
             F.sum(F.expr(f"count * ({_gap('other', 'p')} - {_gap('other', 'none')})")).alias("back")))
     both = (
-        terms.select("lang", "users", F.inline("users")).select("lang", "source", "n", F.explode(F.expr("filter(users, u -> u.source > source)")).alias("u"))
-        .groupBy("lang", "source", "n", F.col("u.source").alias("item"), F.col("u.n").alias("m")).count()
-        .join(groups, ["lang", "source"]).join(others, ["lang", "item"])
-        .withColumns({"p": F.expr(_share("n")), "q": F.expr(_share("m", "others"))}).groupBy("lang", "source", "item").agg(
-            F.sum(F.expr(f"count * ({_gap('p', 'q')} - {_gap('p', 'other')} - {_gap('none', 'q')} + {_gap('none', 'other')})")).alias("there"),
-            F.sum(F.expr(f"count * ({_gap('q', 'p')} - {_gap('other', 'p')} - {_gap('q', 'none')} + {_gap('other', 'none')})")).alias("back")))
+        terms.select("lang", "users", F.inline("users")).join(groups, ["lang", "source"]).withColumn("p", F.expr(_share("n")))
+        .select("lang", "source", "p", "none", "kept", F.inline(F.expr("transform(filter(users, u -> u.source > source), u -> struct(u.source as item, u.n as m))")))
+        .join(others, ["lang", "item"]).withColumn("q", F.expr(_share("m", "others"))).groupBy("lang", "source", "item").agg(
+            F.sum(F.expr(f"{_gap('p', 'q')} - {_gap('p', 'other')} - {_gap('none', 'q')} + {_gap('none', 'other')}")).alias("there"),
+            F.sum(F.expr(f"{_gap('q', 'p')} - {_gap('other', 'p')} - {_gap('q', 'none')} + {_gap('other', 'none')}")).alias("back")))
     some = alone.unionAll(both)
     pairs = (
         neither.unionAll(some.select("lang", "source", "item", "there")).unionAll(some.select("lang", "item", "source", "back"))
