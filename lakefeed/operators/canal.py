@@ -132,10 +132,10 @@ def normalize_op(raw: Column) -> Column:
     return expr
 
 
-def explode_rows(decoded: DataFrame) -> DataFrame:
-    """One normalized change per element of ``data``, with its list position."""
+def explode_rows(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One normalized change per element of ``data``, with its list position; ``carry`` names more columns to keep."""
     kept = dml_filter(decoded).select(
-        *POSITION, "database", "table", normalize_op(F.col("type")).alias("op"), "data"
+        *POSITION, "database", "table", normalize_op(F.col("type")).alias("op"), "data", *carry
     )
     return kept.select(
         *POSITION,
@@ -143,4 +143,5 @@ def explode_rows(decoded: DataFrame) -> DataFrame:
         F.col("table").alias("table_name"),
         "op",
         F.posexplode("data").alias("pos", "row"),
-    ).select(*POSITION, "pos", "database_name", "table_name", "op", "row")
+        *carry,
+    ).select(*POSITION, "pos", "database_name", "table_name", "op", "row", *carry)

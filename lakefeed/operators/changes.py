@@ -45,6 +45,21 @@ def change_frame(debezium_decoded: DataFrame | None, canal_decoded: DataFrame |
     return out
 
 
+def source_changes(decoded: DataFrame, feed: str) -> DataFrame:
+    """All changes of one feed, deletes included, with ``source_time``: when the source made them, in epoch milliseconds.
+
+    Needs Debezium's ``before`` and ``source``, or Canal's ``es``.  A time that is not a whole number is null.
+    """
+    if feed == "canal":
+        found = canal.explode_rows(decoded.withColumn("source_time", F.col("es")), ("source_time",))
+    else:
+        text = F.col("source")["ts_ms"]
+        timed = decoded.withColumn("source_time", F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint")))
+        deletes = debezium.delete_images(timed, ("source_time",)).where(F.col("row").isNotNull())
+        found = debezium.after_image(timed, ("source_time",)).unionByName(deletes)
+    return found.select(F.lit(feed).alias("feed"), *CHANGE_COLUMNS[1:], "source_time")
+
+
 def route(changes: DataFrame, specs: DataFrame, feed: str | None = None) -> DataFrame:
     """Changes of tables listed in the specs of their feed, with the spec attached.
 
@@ -107,6 +122,16 @@ def checked_changes(routed: DataFrame, partitioned: bool = True) -> DataFrame:
     return df.withColumn("reject_reason", reason)
 
 
+def checked_source_changes(routed: DataFrame) -> DataFrame:
+    """Changes with their key, ordered by source time, plus ``reject_reason`` (``no_key`` or ``no_source_time``).
+
+    A delete keeps its key only.
+    """
+    keyed = record_key(routed).withColumn("row", F.when(F.col("op") != "delete", F.col("row")))
+    missing = F.when(F.col("source_time").isNull(), F.lit("no_source_time"))
+    return keyed.withColumns({"ord": F.col("source_time"), "reject_reason": F.coalesce("key_reason", missing)})
+
+
 def written_changes(routed: DataFrame, partitioned: bool = True) -> DataFrame:
     """Changes that reach a target table."""
     return checked_changes(routed, partitioned).where(F.col("reject_reason").isNull())

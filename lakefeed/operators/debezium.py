@@ -138,8 +138,8 @@ def change_filter(decoded: DataFrame) -> DataFrame:
     return valid(decoded).where(F.col("op").isin(*WRITE_OPS) & F.col("after").isNotNull())
 
 
-def after_image(decoded: DataFrame) -> DataFrame:
-    """Normalized changes: source address, common op and the after image."""
+def after_image(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Normalized changes: source address, common op and the after image; ``carry`` names more columns to keep."""
     return change_filter(decoded).select(
         *POSITION,
         F.lit(0).alias("pos"),
@@ -147,11 +147,12 @@ def after_image(decoded: DataFrame) -> DataFrame:
         F.col("source_table").alias("table_name"),
         normalize_op(F.col("op")).alias("op"),
         F.col("after").alias("row"),
+        *carry,
     )
 
 
-def delete_images(decoded: DataFrame) -> DataFrame:
-    """Valid delete messages with the before image as the row (never written)."""
+def delete_images(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Valid delete messages with the before image as the row."""
     return valid(decoded).where(F.col("op") == F.lit("d")).select(
         *POSITION,
         F.lit(0).alias("pos"),
@@ -159,4 +160,5 @@ def delete_images(decoded: DataFrame) -> DataFrame:
         F.col("source_table").alias("table_name"),
         F.lit("delete").alias("op"),
         F.col("before").alias("row"),
+        *carry,
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Conflict rules.  EVENT_TIME: the greater ordering value wins, so a late
@@ -61,6 +61,50 @@ def upsert(stored: DataFrame, incoming: DataFrame, id_cols: Sequence[str], confl
     return keep_latest(both, id_cols, change_order(conflict, ord_col, commit_col, seq))
 
 
+def prior_max(df: DataFrame, id_cols: Sequence[str], order_cols: Sequence[str], value: str, chunk: str) -> DataFrame:
+    """Add ``prior_<value>``: the greatest value over earlier rows of the same id.
+
+    Skew-safe: rows are cut into ``chunk`` groups (consecutive in ``order_cols``);
+    a per-chunk maximum is aggregated first, a running maximum over chunks
+    gives what precedes each chunk, and only rows of one (id, chunk) are
+    sorted together.  A hot key therefore never lands whole in one task.
+    """
+    per_chunk = df.groupBy(*id_cols, chunk).agg(F.max(value).alias("_chunk_max"))
+    before = Window.partitionBy(*id_cols).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(*id_cols, chunk, F.max("_chunk_max").over(before).alias("_carry"))
+    inside = Window.partitionBy(*id_cols, chunk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.max(value).over(inside))
+    joined = local.join(carried, [*id_cols, chunk], "left")
+    return joined.withColumn(f"prior_{value}", F.greatest("_carry", "_local")).drop("_carry", "_local")
+
+
+def following(df: DataFrame, id_cols: Sequence[str], value: str, chunk: str) -> DataFrame:
+    """Add ``next_<value>``: the smallest greater value of the same id, whose values are all different.
+
+    Cut into chunks for the same reason as in :func:`prior_max`.
+    """
+    firsts = df.groupBy(*id_cols, chunk).agg(F.min(value).alias("_first"))
+    later = F.lead("_first").over(Window.partitionBy(*id_cols).orderBy(chunk))
+    inside = F.lead(value).over(Window.partitionBy(*id_cols, chunk).orderBy(value))
+    joined = df.withColumn("_inside", inside).join(firsts.select(*id_cols, chunk, later.alias("_later")), [*id_cols, chunk])
+    return joined.withColumn(f"next_{value}", F.coalesce("_inside", "_later")).drop("_inside", "_later")
+
+
+def change_feed(log: DataFrame, id_cols: Sequence[str], order: Sequence[str], commit_col: str) -> DataFrame:
+    """The rows that each commit inserted or replaced, from a log of all changes.
+
+    One row per commit and id whose best change so far came with that commit, and
+    ``change``: ``insert`` if no earlier commit changed the id, else ``update``.
+    """
+    ids, payload = list(id_cols), [c for c in log.columns if c not in (*id_cols, commit_col)]
+    best = log.withColumn("_order", F.struct(*order)).groupBy(*ids, commit_col).agg(
+        F.max("_order").alias("_best"), F.max_by(F.struct(*payload), "_order").alias("_winner"))
+    before = Window.partitionBy(*ids).orderBy(commit_col).rowsBetween(Window.unboundedPreceding, -1)
+    judged = best.withColumn("_prior", F.max("_best").over(before))
+    won = judged.where(F.col("_prior").isNull() | (F.col("_best") > F.col("_prior")))
+    return won.select(*ids, commit_col, F.when(F.col("_prior").isNull(), "insert").otherwise("update").alias("change"), "_winner.*")
+
+
 def retain_history(log: DataFrame, id_cols: Sequence[str], order: Sequence[str], commit_col: str,
                    keep: int = 2) -> DataFrame:
     """Change-log rows needed to read each of the last ``keep`` commits.

@@ -23,7 +23,8 @@ from lakefeed.plans.common import (
     table_path,
 )
 from lakefeed.plans.events import event_batches
-from lakefeed.sinks.keyed_table import TableOptions
+from lakefeed.sinks.catalog import registered_path
+from lakefeed.sinks.keyed_table import TableOptions, row_map
 from lakefeed.sources.topics import read_topic, topic_stream
 from lakefeed.streaming.jobs import (
     CdcReplication,
@@ -192,21 +193,21 @@ def sink_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
              "n_rows", "n_partitions")
 
 
-def drop_own_table(spark: SparkSession, name: str) -> None:
-    """Drop a catalog entry that an earlier run of these plans left; refuse any other table."""
-    if not spark.catalog.tableExists(name):
-        return
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-    if location is None or "/lakefeed-runs/" not in location["data_type"]:
-        raise RuntimeError(f"the catalog already holds a table {name} that this library did not make")
-    spark.sql(f"DROP TABLE {name}")
+def drop_own_tables(spark: SparkSession, data_dir: str) -> None:
+    """Drop catalog entries of the listed tables that earlier runs of these plans left; refuse any other table."""
+    for spec in specs(spark, data_dir).collect():
+        for name in (spec["table_name"], f"{spec['table_name']}__base", f"{spec['table_name']}__log"):
+            full, path = f"`{spec['database_name']}`.`{name}`", registered_path(spark, spec["database_name"], name)
+            if path is None:
+                continue
+            if "/lakefeed-runs/" not in path:
+                raise RuntimeError(f"the catalog already holds a table {full} that this library did not make")
+            spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(full).tableType == 'VIEW' else 'TABLE'} {full}")
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every written table in the session catalog, then query it by name."""
-    for feed in ("debezium", "canal"):
-        for spec in specs_of(specs(spark, data_dir), feed):
-            drop_own_table(spark, f"`{spec['database_name']}`.`{spec['table_name']}`")
+    drop_own_tables(spark, data_dir)
     for feed in ("debezium", "canal"):
         replicate(spark, data_dir, feed, UPSERT, f"{feed}-catalog", register_catalog=True)
     out = None
@@ -227,6 +228,24 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def catalog_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge-on-read tables read by their catalog names, with changes still waiting for compaction."""
+    drop_own_tables(spark, data_dir)
+    out = None
+    for feed in ("debezium", "canal"):
+        job = replicate(spark, data_dir, feed, MERGE_ON_READ, f"{feed}-catalog-mor", slot_seconds=DAY_SECONDS, register_catalog=True)
+        for spec in job.specs:
+            if not job.table(spec).meta().commits:
+                continue
+            rows = spark.table(f"`{spec['database_name']}`.`{spec['table_name']}`")
+            part = spec["partition_field"]
+            named = row_map(rows, [c for c in rows.columns if c != part]).select(
+                F.lit(spec["database_name"]).alias("database_name"), F.lit(spec["table_name"]).alias("table_name"),
+                F.col(spec["record_key"]).alias("record_key"), F.col(part).alias("year_month"), "row")
+            out = named if out is None else out.unionByName(named)
+    return out
+
+
 def _start_from_committed(spark: SparkSession, data_dir: str, feed: str, group: str) -> DataFrame:
     return upsert_rows(replicate(spark, data_dir, feed, UPSERT, f"{feed}-committed", start_group=group))
 
@@ -321,8 +340,6 @@ def table_retain_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mor_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table as it stood after its next-to-last daily commit."""
-    from lakefeed.sinks.keyed_table import row_map
-
     job = _daily_mor(spark, data_dir, "debezium-as-of")
     out = None
     for spec in job.specs:
@@ -342,8 +359,6 @@ def mor_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debezium_replicate_auto_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table as its last two daily commits left it, with older history cleaned away by the job."""
-    from lakefeed.sinks.keyed_table import row_map
-
     options = TableOptions(write_mode="upsert", table_type="mor", compact_every=1, keep_commits=2)
     job = replicate(spark, data_dir, "debezium", options, "debezium-clean", slot_seconds=DAY_SECONDS)
     out = None

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefeed.functions.timecols import (
@@ -20,7 +20,7 @@ from lakefeed.functions.timecols import (
     ten_minute_floor,
 )
 from lakefeed.operators import canal, changes as chg, debezium
-from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, change_order, keep_latest
+from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, change_order, keep_latest, prior_max
 from lakefeed.plans.common import (
     CANAL_FEED,
     DEBEZIUM_FEED,
@@ -93,23 +93,6 @@ def cdc_partition_scope_duplicates(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def prior_max(df: DataFrame, id_cols: list[str], order_cols: list[str], value: str, chunk: str) -> DataFrame:
-    """Add ``prior_<value>``: the greatest value over earlier rows of the same id.
-
-    Skew-safe: rows are cut into ``chunk`` groups (consecutive in ``order``);
-    a per-chunk maximum is aggregated first, a running maximum over chunks
-    gives what precedes each chunk, and only rows of one (id, chunk) are
-    sorted together.  A hot key therefore never lands whole in one task.
-    """
-    per_chunk = df.groupBy(*id_cols, chunk).agg(F.max(value).alias("_chunk_max"))
-    before = Window.partitionBy(*id_cols).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(*id_cols, chunk, F.max("_chunk_max").over(before).alias("_carry"))
-    inside = Window.partitionBy(*id_cols, chunk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumn("_local", F.max(value).over(inside))
-    joined = local.join(carried, [*id_cols, chunk], "left")
-    return joined.withColumn(f"prior_{value}", F.greatest("_carry", "_local")).drop("_carry", "_local")
-
-
 def stale_updates(changes: DataFrame) -> DataFrame:
     """Written changes preceded (in message order) by a greater ordering value of the same row.
 

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, keep_latest
+from lakefeed.operators.merge import EVENT_TIME, LAST_WRITE, change_feed, keep_latest
 from lakefeed.sinks.fs import FileSystem
 
 KEY, ORD, COMMIT, TS, PART, OFF, POS, OP, TOPIC = (
@@ -280,6 +280,18 @@ class KeyedTable:
         pending = self.pending_log(meta).drop(BATCH)
         return self._as_sent(self._merged_view(base, pending))
 
+    def changes(self, after: int | None = None) -> DataFrame:
+        """Rows that the commits after the given one (or all) inserted or replaced, with ``change`` and the commit.
+
+        Read from a merge-on-read table's change log.  The last row of an id is its
+        current one.  Commits whose history was cleaned away can't be told apart.
+        """
+        meta = self.meta()
+        if meta.readable_from is not None and (after is None or after < meta.readable_from):
+            raise ValueError(f"{self.path}: changes can be read from commit {meta.readable_from} on")
+        found = change_feed(self.read_log(meta.columns).drop(BATCH), self.id_columns, self.order_columns, COMMIT)
+        return self._as_sent(found if after is None else found.where(F.col(COMMIT) > F.lit(after)))
+
     def _as_sent(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({p: text_of_folder(F.col(p)) for p in self.options.partition_by})
 
@@ -499,6 +511,9 @@ class KeyedTable:
                 stored = self.read_base(columns)
                 if parts:
                     stored = stored.where(self._partition_filter(touched)) if touched else stored.limit(0)
+                    counts = dict(counts)  # writers are spread by all rows they write, not by the new ones only
+                    for r in stored.groupBy(*parts).count().collect():
+                        counts[tuple(r[:-1])] = counts.get(tuple(r[:-1]), 0) + r[-1]
                 incoming = stored.unionByName(incoming, allowMissingColumns=True)
             merged = keep_latest(incoming, self.id_columns, self.order_columns)
             if parts:

@@ -234,6 +234,10 @@ class CdcReplication:
     def changes(self, decoded: DataFrame) -> DataFrame:
         return chg.debezium_changes(decoded) if self.feed == "debezium" else chg.canal_changes(decoded)
 
+    def checked(self, routed: DataFrame) -> DataFrame:
+        """Changes to write, and those to reject with their ``reject_reason``."""
+        return chg.checked_changes(routed, partitioned=bool(self.options.partition_by))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to every table; a finished batch delivered again is skipped."""
         if finished_batch(self.spark, self.base_path, self.feed, self.stream_id) >= batch_id:
@@ -253,13 +257,14 @@ class CdcReplication:
     def _process_decoded(self, msgs: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         slot = self.commit_slot_seconds
         routed = chg.route(self.changes(decoded), self._specs_df, self.feed)
-        checked = chg.checked_changes(routed, partitioned=bool(self.options.partition_by))
-        checked = checked.withColumn("commit", commit_column(batch_id, slot)).persist()
+        checked = self.checked(routed).withColumn("commit", commit_column(batch_id, slot)).persist()
         try:
             if self.on_error == "fail":
-                bad = checked.where(F.col("reject_reason").isNotNull()).first()
+                order = ("msg_ts", "msg_partition", "msg_offset", "pos")
+                bad = checked.where(F.col("reject_reason").isNotNull()).orderBy(*order).first()
                 if bad is not None:
-                    raise RejectedInput(f"{bad['database_name']}.{bad['table_name']}: {bad['reject_reason']} at partition "
+                    value = f" {bad['time_value']!r}" if bad["reject_reason"] == "bad_time" else ""
+                    raise RejectedInput(f"{bad['database_name']}.{bad['table_name']}: {bad['reject_reason']}{value} at partition "
                                         f"{bad['msg_partition']}, offset {bad['msg_offset']}")
             written = checked.where(F.col("reject_reason").isNull())
             month = F.col("year_month") if self.options.partition_by else F.lit(None).cast("string")
