@@ -38,6 +38,13 @@ def month_from_sql_time(text: Column) -> Column:
     return _month_of(text, SQL_SHAPE, SQL_PATTERN)
 
 
+def utc_time_from_sql(text: Column) -> Column:
+    """The time a SQL datetime text names, read as UTC whatever the session's zone; null when the text is not one."""
+    numbers = [F.substring(text, at, n).try_cast("int") for at, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
+    time = F.try_make_timestamp(*numbers, F.substring(text, 18, 2).try_cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(month_from_sql_time(text).isNotNull(), time)
+
+
 def ten_minute_floor(ts: Column) -> Column:
     """The timestamp floored to its ten-minute slot (UTC slot boundaries)."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / TEN_MINUTES) * TEN_MINUTES)

@@ -127,12 +127,6 @@ def debezium_replicate_bucketed(spark: SparkSession, data_dir: str) -> DataFrame
     return upsert_rows(replicate(spark, data_dir, "debezium", opts, "debezium-bucketed"))
 
 
-def upsert_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canal upsert tables hashed into key buckets; the rows equal the plain tables."""
-    opts = TableOptions(write_mode="upsert", buckets=BUCKETS)
-    return upsert_rows(replicate(spark, data_dir, "canal", opts, "canal-bucketed"))
-
-
 def upsert_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canal tables with a table-wide key and no partition folders."""
     opts = TableOptions(partition_by=(), write_mode="upsert", key_scope="global")

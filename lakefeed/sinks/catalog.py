@@ -26,19 +26,19 @@ class ForeignTable(RuntimeError):
     """The catalog holds another table under the name."""
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(value) -> str:
+def literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def registered_path(spark: SparkSession, database: str, name: str) -> str | None:
     """The folder a catalog table or view of this library shows; empty for any other table, None if there is none."""
-    if not spark.catalog.tableExists(f"{_quote(database)}.{_quote(name)}"):
+    if not spark.catalog.tableExists(f"{quote(database)}.{quote(name)}"):
         return None
-    full = f"{_quote(database)}.{_quote(name)}"
+    full = f"{quote(database)}.{quote(name)}"
     if spark.catalog.getTable(full).tableType == "VIEW":
         found = spark.sql(f"SHOW TBLPROPERTIES {full}").where(f"key = '{OWNER}'").first()
         return found["value"] if found else ""
@@ -51,7 +51,7 @@ def _plain(path: str) -> str:
     return "/" + "/".join(p for p in path.split(":", 1)[-1].split("/") if p)
 
 
-def _check_own(spark: SparkSession, database: str, name: str, path: str) -> bool:
+def check_own(spark: SparkSession, database: str, name: str, path: str) -> bool:
     """Whether the name is registered for this folder; raises if it belongs to another table."""
     found = registered_path(spark, database, name)
     if found is not None and _plain(found) != _plain(path):
@@ -61,16 +61,16 @@ def _check_own(spark: SparkSession, database: str, name: str, path: str) -> bool
 
 def _external(spark: SparkSession, database: str, name: str, path: str, data: list[T.StructField], parts: list[T.StructField]) -> None:
     """Create an external table over a folder, or add its new columns."""
-    full = f"{_quote(database)}.{_quote(name)}"
-    if not _check_own(spark, database, name, path):
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in [*data, *parts])
-        partitioned = f"PARTITIONED BY ({', '.join(_quote(p.name) for p in parts)})" if parts else ""
-        spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet {partitioned} LOCATION {_literal(path)}")
+    full = f"{quote(database)}.{quote(name)}"
+    if not check_own(spark, database, name, path):
+        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in [*data, *parts])
+        partitioned = f"PARTITIONED BY ({', '.join(quote(p.name) for p in parts)})" if parts else ""
+        spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet {partitioned} LOCATION {literal(path)}")
         return
     known = {f.name.lower() for f in spark.table(full).schema.fields}
     new = [f for f in data if f.name.lower() not in known]
     if new:
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in new)
+        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({cols})")
 
 
@@ -86,11 +86,11 @@ def register(spark: SparkSession, table: KeyedTable, database: str, name: str,
     folder raises :class:`ForeignTable`.
     """
     if not spark.catalog.databaseExists(database):
-        where = f" LOCATION {_literal(database_location)}" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+        where = f" LOCATION {literal(database_location)}" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
     if table.options.table_type == "mor" and table.options.write_mode == "upsert":
         return _register_merged(spark, table, database, name)
-    full = f"{_quote(database)}.{_quote(name)}"
+    full = f"{quote(database)}.{quote(name)}"
     schema = table.schema(with_batch=table.options.write_mode == "insert")
     parts = [*table.physical_partitions]
     if table.options.write_mode == "insert":
@@ -100,7 +100,7 @@ def register(spark: SparkSession, table: KeyedTable, database: str, name: str,
     _external(spark, database, name, table.data_path, data_fields, [schema[p] for p in parts])
     if parts and partitions is not None and len(partitions[0] if partitions else parts) == len(parts):
         specs = " ".join(
-            "PARTITION (" + ", ".join(f"{_quote(p)} = {_literal(v)}" for p, v in zip(parts, values)) + ")"
+            "PARTITION (" + ", ".join(f"{quote(p)} = {literal(v)}" for p, v in zip(parts, values)) + ")"
             for values in partitions if all(v is not None for v in values)
         )
         if specs:
@@ -115,7 +115,7 @@ def register(spark: SparkSession, table: KeyedTable, database: str, name: str,
 
 def _register_merged(spark: SparkSession, table: KeyedTable, database: str, name: str) -> str:
     """Register a merge-on-read table as a view over its base and its log."""
-    _check_own(spark, database, name, table.path)
+    check_own(spark, database, name, table.path)
     meta = table.meta()
     schema, parts = table.schema(meta.columns), table.physical_partitions
     data = [f for f in schema.fields if f.name not in parts]
@@ -125,9 +125,9 @@ def _register_merged(spark: SparkSession, table: KeyedTable, database: str, name
         table.fs.mkdirs(path)
         _external(spark, database, f"{name}__{suffix}", path, fields, by)
         if by:  # folders can also have gone
-            spark.sql(f"MSCK REPAIR TABLE {_quote(database)}.{_quote(f'{name}__{suffix}')} SYNC PARTITIONS")
-        spark.catalog.refreshTable(f"{_quote(database)}.{_quote(f'{name}__{suffix}')}")
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(database)}.{_quote(name)} TBLPROPERTIES ({_literal(OWNER)} = {_literal(table.path)}) AS "
+            spark.sql(f"MSCK REPAIR TABLE {quote(database)}.{quote(f'{name}__{suffix}')} SYNC PARTITIONS")
+        spark.catalog.refreshTable(f"{quote(database)}.{quote(f'{name}__{suffix}')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} TBLPROPERTIES ({literal(OWNER)} = {literal(table.path)}) AS "
               + merged_view_sql(table, database, name))
     return f"{database}.{name}"
 
@@ -141,23 +141,23 @@ def merged_view_sql(table: KeyedTable, database: str, name: str) -> str:
     """
     meta, parts = table.meta(), list(table.options.partition_by)
     values = [f.name for f in table.schema(meta.columns).fields if not f.name.startswith("_lf_") and f.name not in parts]
-    base, log = (f"{_quote(database)}.{_quote(f'{name}__{s}')}" for s in ("base", "log"))
+    base, log = (f"{quote(database)}.{quote(f'{name}__{s}')}" for s in ("base", "log"))
     pending = "true"
     if meta.compacted_through is not None:
         batch, commit = meta.compacted_through
         pending = f"({BATCH} > {batch} OR ({BATCH} = {batch} AND {COMMIT} > {commit}))"
     reach = parts if parts and table.options.key_scope == "partition" else [KEY]
-    touched = f"(SELECT DISTINCT {', '.join(map(_quote, reach))} FROM {log} WHERE {pending}) AS t"
-    same = " AND ".join(f"b.{_quote(c)} <=> t.{_quote(c)}" for c in reach)
+    touched = f"(SELECT DISTINCT {', '.join(map(quote, reach))} FROM {log} WHERE {pending}) AS t"
+    same = " AND ".join(f"b.{quote(c)} <=> t.{quote(c)}" for c in reach)
     ids = table.id_columns
     picked = [c for c in [*values, *parts] if c not in ids]
-    every = ", ".join(_quote(c) for c in dict.fromkeys([*ids, *picked, *table.order_columns]))
-    winner = f"max_by(struct({', '.join(map(_quote, picked)) or 'true'}), struct({', '.join(map(_quote, table.order_columns))})) AS w"
+    every = ", ".join(quote(c) for c in dict.fromkeys([*ids, *picked, *table.order_columns]))
+    winner = f"max_by(struct({', '.join(map(quote, picked)) or 'true'}), struct({', '.join(map(quote, table.order_columns))})) AS w"
     # the empty text is stored as one control character, see folder_text
-    sent = lambda c, at: f"if(translate({at}, '\\u0001', '') = '', substring({at}, 2), {at}) AS {_quote(c)}"
-    shown = lambda at: ", ".join([*(f"{at(c)} AS {_quote(c)}" for c in values), *(sent(c, at(c)) for c in parts)])
-    return (f"SELECT {shown(lambda c: 'b.' + _quote(c))} FROM {base} AS b LEFT ANTI JOIN {touched} ON {same} "
-            f"UNION ALL SELECT {shown(lambda c: _quote(c) if c in ids else 'w.' + _quote(c))} FROM ("
-            f"SELECT {', '.join(map(_quote, ids))}, {winner} FROM ("
+    sent = lambda c, at: f"if(translate({at}, '\\u0001', '') = '', substring({at}, 2), {at}) AS {quote(c)}"
+    shown = lambda at: ", ".join([*(f"{at(c)} AS {quote(c)}" for c in values), *(sent(c, at(c)) for c in parts)])
+    return (f"SELECT {shown(lambda c: 'b.' + quote(c))} FROM {base} AS b LEFT ANTI JOIN {touched} ON {same} "
+            f"UNION ALL SELECT {shown(lambda c: quote(c) if c in ids else 'w.' + quote(c))} FROM ("
+            f"SELECT {', '.join(map(quote, ids))}, {winner} FROM ("
             f"SELECT {every} FROM {base} AS b LEFT SEMI JOIN {touched} ON {same} UNION ALL SELECT {every} FROM {log} WHERE {pending}) "
-            f"GROUP BY {', '.join(map(_quote, ids))})")
+            f"GROUP BY {', '.join(map(quote, ids))})")
