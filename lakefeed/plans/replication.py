@@ -361,7 +361,7 @@ def debezium_replicate_auto_clean(spark: SparkSession, data_dir: str) -> DataFra
         for commit in table.meta().slots[-2:]:
             snap = row_map(table.snapshot(as_of_commit=commit), table.meta().columns).select(
                 F.lit(spec["database_name"]).alias("database_name"), F.lit(spec["table_name"]).alias("table_name"),
-                F.to_date(F.timestamp_seconds(F.lit(commit * DAY_SECONDS))).alias("commit_day"),
+                F.date_add(F.lit("1970-01-01").cast("date"), commit).alias("commit_day"),
                 F.col("_lf_key").alias("record_key"), F.col(spec["partition_field"]).alias("year_month"), "row")
             out = snap if out is None else out.unionByName(snap)
     return out

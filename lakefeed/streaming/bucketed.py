@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakefeed.operators.changes import non_null_row
 from lakefeed.operators.merge import keep_latest
 from lakefeed.sinks.catalog import check_own, literal, quote
 from lakefeed.streaming.jobs import CdcReplication
@@ -55,7 +56,7 @@ class BucketedTable:
 
     def merged(self, changes: DataFrame, months: list[str]) -> DataFrame:
         """The rows of some months with the changes applied: the greatest ordering value wins, then the later message."""
-        new = changes.select(*COLUMNS).repartition(self.buckets, "record_key")
+        new = changes.withColumn("row", non_null_row(F.col("row"))).select(*COLUMNS).repartition(self.buckets, "record_key")
         rows = keep_latest(self.read().where(F.col("year_month").isin(months)).unionByName(new), ID, ORDER)
         return rows.select(*COLUMNS)
 

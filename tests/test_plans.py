@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from lakefeed.plans import replication, reports
+from lakefeed.plans import audits, replication, reports
 from models import written_changes
 from test_cross_checks import assert_rows_match, same_text
 
@@ -30,7 +30,7 @@ def changes(small_dir):
     ("debezium", replication.debezium_restart_resume),
     ("debezium", reports.upsert_event_time),
     ("canal", replication.canal_replicate_merge_on_read),
-    ("canal", replication.upsert_bucketed),
+    ("canal", audits.upsert_bucketed),
     ("canal", replication.canal_restart_resume),
     ("canal", reports.upsert_partition_scoped),
 ])
