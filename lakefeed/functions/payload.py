@@ -10,13 +10,35 @@ a double).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON's four white-space characters: space, tab, carriage return, line feed.
 JSON_WHITESPACE = " \t\r\n"
 
 
+# Parts of a JSON text: strings, and what lies between them.
+_PARTS = r'"(?:[^"\\]|\\.)*+"|[^"]++'
+# Numbers that a variant would turn into doubles: with an exponent, or longer than its decimals.
+_EXPONENT = r"(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?[eE][+-]?[0-9]++"
+_INEXACT = rf"(?<![0-9.eE+-])(-?(?:{_EXPONENT}|(?:0|[1-9][0-9]*+)(?<=[0-9]{{39}})|(?=[0-9.]{{40}})(?:0|[1-9][0-9]*+)\.[0-9]++))(?![0-9.eE+-])"
+
+
+def exact_numbers(text: Column) -> Column:
+    """The JSON text with numbers that a variant can't hold digit for digit turned into strings.
+
+    Few texts have any; only those are taken apart.
+    """
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_PARTS), F.lit(0)),
+                        lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, _INEXACT, '"$1"')))
+    return F.when(text.rlike(_INEXACT), F.array_join(parts, "")).otherwise(text)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let this session's JSON parser take objects that name a key twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes as a string, byte for byte (not yet validated)."""
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
@@ -43,7 +65,7 @@ def json_object(text: Column) -> Column:
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     shaped = F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}")
-    alone = F.when(shaped, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    alone = F.when(shaped, F.try_parse_json(F.concat(F.lit("["), exact_numbers(text), F.lit("]"))))
     values = alone.try_cast("array<variant>")
     one = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0].try_cast("map<string,variant>")))
     return one[0]  # by way of a list, so that the text is parsed once

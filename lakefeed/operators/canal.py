@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.functions.payload import (
+    allow_repeated_keys,
     is_blank,
     json_object,
     payload_text,
@@ -69,6 +70,7 @@ def decode(messages: DataFrame, fields: tuple[str, ...] = OPTIONAL_FIELDS) -> Da
     :data:`OPTIONAL_FIELDS` to build; the payload bytes are kept for rejected
     messages only.
     """
+    allow_repeated_keys(messages.sparkSession)
     text = payload_text("value")
     # Two generator stages: parse once, then read fields from the parsed value.
     parsed = messages.select(F.inline(F.array(F.struct(

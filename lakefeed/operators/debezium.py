@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.functions.payload import (
+    allow_repeated_keys,
     is_blank,
     json_object,
     payload_text,
@@ -66,6 +67,7 @@ def decode(messages: DataFrame, fields: tuple[str, ...] = OPTIONAL_FIELDS) -> Da
     picks which of :data:`OPTIONAL_FIELDS` to build; the payload bytes are
     kept for rejected messages only.
     """
+    allow_repeated_keys(messages.sparkSession)
     text = payload_text("value")
     # Stage 1 parses each payload once; stage 2 reads the envelope fields from
     # the parsed value.  Each stage is a generator, so Catalyst neither copies

@@ -163,3 +163,16 @@ def test_exactly_one_object_is_accepted(spark):
     texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} text}', "[1]", "null", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_object(F.col("t")).isNotNull())
     assert [r[0] for r in rows.collect()] == [True, True] + [False] * 7
+
+
+def test_numbers_stay_as_sent_and_repeated_keys_count_once(spark):
+    # made-up images with numbers of every kind, and look-alikes inside strings
+    numbers = ["1e5", "-2.50E-3", "1" * 45, "0." + "1" * 45, "12345678901234567890.123", "7", "-0.5"]
+    fields = ", ".join(f'"n{i}": {n}' for i, n in enumerate(numbers))
+    after = f'{{"id": "x", "id": "1", {fields}, "s": "a: 1e5, \\" 2e7 \\\\", "o": [1, 2]}}'
+    texts = [f'{{"op": "z", "op": "c", "after": {after}, "source": {{"db": "d", "table": "t"}}}}',
+             '{"op": "c", "after": {"n": 01e5}, "source": {"db": "d", "table": "t"}}']
+    decoded = debezium.decode(with_position(make_messages(spark, [(0, i, i, t) for i, t in enumerate(texts)])))
+    good, bad = sorted(decoded.collect(), key=lambda r: r["msg_offset"])
+    assert bad["reason"] == "unparsable" and good["reason"] is None and good["op"] == "c"
+    assert good["after"] == {"id": "1", **{f"n{i}": n for i, n in enumerate(numbers)}, "s": 'a: 1e5, " 2e7 \\', "o": "[1,2]"}
