@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.llm.components import row_id
-from lakefeed.llm.words import Words, mix, phrase_hashes, text_slices, with_columns, words_of
+from lakefeed.llm.words import Words, in_parts, mix, phrase_hashes, text_slices, with_columns, words_of
 
-GROUP_BYTES = 12 << 20  # of text whose suffixes make up a group
+GROUP_BYTES = 8 << 20  # of text whose suffixes make up a group
 SAMPLE_BYTES = 16 << 20
 BLOCK = 2048  # documents whose reports travel together
-CHUNK = 1 << 20  # suffixes sorted at once on their way to the groups
+CHUNK = 1 << 19  # suffixes sorted at once on their way to the groups
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +90,9 @@ def _suffixes(window: int, borders: list[int]):
     bounds = np.array(borders, np.uint64) << np.uint64(1)
 
     def run(batches):
+        pa.default_memory_pool().release_unused()  # what the worker's earlier tasks left
         held, size = ([], [], []), 0
-        for batch in batches:
+        for batch in in_parts(batches, 4 << 20):
             row_ids = batch.column(0).to_numpy()
             for first, end, data, offsets in text_slices(batch.column(1)):
                 words = words_of(data, offsets)
@@ -200,6 +201,6 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     found = suffixes.groupBy("key").applyInArrow(_repeats(1 + rows // BLOCK), PACKED)
     reported = found.groupBy("key").applyInArrow(_gathered, "repeats_row long, repeats_found binary")
     joined = docs.withColumn("repeats_row", row_id(id_col, text_col)).join(reported, "repeats_row", "left")
-    cut = with_columns(joined, [text_col, "repeats_found"], f"`{text_col}` string, words_before long, words_removed long", _cut(window))
+    cut = with_columns(joined, [text_col, "repeats_found"], f"`{text_col}` string, words_before long, words_removed long", _cut(window), most=4 << 20)
     own = [c for c in docs.columns if c not in ("words_before", "words_removed")]
     return cut.select(*own, "words_before", "words_removed")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from lakefeed.llm.words import mix, span_hashes, text_slices, with_columns, word_spans
 
-WINDOW, STRIDE = 16, 8
+WINDOW = 16
+LEARNED = 8  # a window starts at every word, but only every eighth is learned from
 HIDDEN = 8
 BUCKETS = 1 << 16
 STARTS, ENDS = (3, 4, 5, 6, 7), (4, 6)  # lengths of word beginnings and endings, in bytes
@@ -58,13 +59,13 @@ def _parts(texts: pa.Array):
         yield first, end, splits, buckets, number
 
 
-def _window_starts(splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_starts(splits: np.ndarray, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """First word and text of each window; together they cover every word, and a short text has one."""
     counts = np.diff(splits)
-    windows = np.where(counts > 0, np.maximum(0, -(-(counts - WINDOW) // STRIDE)) + 1, 0)
+    windows = np.where(counts > 0, np.maximum(0, -(-(counts - WINDOW) // step)) + 1, 0)
     text = np.repeat(np.arange(len(counts)), windows)
     turn = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-    start = np.minimum(turn * STRIDE, np.maximum(counts[text] - WINDOW, 0))
+    start = np.minimum(turn * step, np.maximum(counts[text] - WINDOW, 0))
     return splits[:-1][text] + start, text
 
 
@@ -75,7 +76,12 @@ def _inputs(x: np.ndarray, number: np.ndarray, starts: np.ndarray, stops: np.nda
     """
     words = starts + np.arange(WINDOW)[:, None]
     there = words < stops
-    return (x[:, number[np.where(there, words, 0)]] * there).transpose(1, 0, 2), there
+    return np.ascontiguousarray((x[:, number[np.where(there, words, 0)]] * there).transpose(1, 0, 2)), there
+
+
+def _drives(w: dict, x: np.ndarray) -> np.ndarray:
+    """What the inputs (time, PARTS, window) add to the gates of both directions at each step."""
+    return np.stack([w["w"][0] @ x, w["w"][1] @ x[::-1]], axis=1) + w["c"]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -84,14 +90,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(e, out=e)
 
 
-def _forward(w: dict, x: np.ndarray, there: np.ndarray, keep: list | None = None) -> tuple:
-    """Window logits for inputs (time, PARTS, window); ``there`` tells words from filling."""
-    steps, _, n = x.shape
+def _forward(w: dict, drives: np.ndarray, there: np.ndarray, keep: list | None = None) -> tuple:
+    """Window logits for inputs as :func:`_drives` gives them; ``there`` tells words from filling."""
+    steps, n = there.shape
     h = np.zeros((2, HIDDEN, n), np.float32)
     states = np.empty((steps, 2 * HIDDEN, n), np.float32)
     with np.errstate(over="ignore"):
         for t in range(steps):
-            outer = w["w"] @ np.stack([x[t], x[steps - 1 - t]]) + w["c"]
+            outer = drives[t]
             inner = w["u"] @ h
             zr = _sigmoid(outer[:, : 2 * HIDDEN] + inner[:, : 2 * HIDDEN])
             z, r, un = zr[:, :HIDDEN], zr[:, HIDDEN:], inner[:, 2 * HIDDEN :]
@@ -110,7 +116,7 @@ def _forward(w: dict, x: np.ndarray, there: np.ndarray, keep: list | None = None
 
 def _gradients(w: dict, x: np.ndarray, there: np.ndarray, labels: np.ndarray) -> dict:
     keep: list = []
-    logit, states, pull, pooled = _forward(w, x, there, keep)
+    logit, states, pull, pooled = _forward(w, _drives(w, x), there, keep)
     steps, n = pull.shape
     d = ((_sigmoid(logit) - labels) / n).astype(np.float32)
     grads = {"b": d.sum(), "o": pooled @ d}
@@ -160,7 +166,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7, rounds: int = 6) -> M
         counts = [np.take_along_axis(seen[k], own, axis=1) - (k == label) for k in (0, 1)]
         x[:, splits[i] : splits[i + 1]] = _evidence(counts[1], counts[0], n_toxic, n_other)
     del docs
-    starts, of = _window_starts(splits)
+    starts, of = _window_starts(splits, LEARNED)
     y, words = labels[of], np.arange(x.shape[1])
     worst = np.zeros(len(starts))  # at first, by the strongest word
     for k in range(WINDOW):
@@ -190,23 +196,38 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7, rounds: int = 6) -> M
                     square[k] = 0.99 * square[k] + 0.01 * g * g
                     rate = 0.01 / (1 + turn / 2) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                     w[k] = (w[k] - rate * mean[k] / (np.sqrt(square[k]) + 1e-7)).astype(np.float32)
-        worst = np.concatenate([
-            _forward(w, *_inputs(x, words, starts[a : a + 2048], splits[1:][of[a : a + 2048]]))[0] for a in range(0, len(starts), 2048)])
+        worst = np.zeros(len(starts))
+        for a in range(0, len(starts), 2048):
+            inputs, there = _inputs(x, words, starts[a : a + 2048], splits[1:][of[a : a + 2048]])
+            worst[a : a + 2048] = _forward(w, _drives(w, inputs), there)[0]
     return Model(_evidence(seen[1], seen[0], n_toxic, n_other), w)
 
 
 def scores(model: Model | None, texts: pa.Array) -> np.ndarray:
-    """The worst window's probability of each text; 0 for texts without words or without a model."""
+    """The worst window's probability of each text; 0 for texts without words or without a model.
+
+    A window starts at every word.  Neighbouring windows share their words, so what
+    the words add to the gates is worked out once.
+    """
     out = np.zeros(len(texts))
     if model is None:
         return out
+    w = model.weights
     for first, end, splits, buckets, number in _parts(texts):
         x = np.stack([model.odds[k][buckets[k]] for k in range(PARTS)])
-        starts, text = _window_starts(splits)
+        own = np.concatenate([(w["w"] @ x)[:, :, number], np.zeros((2, 3 * HIDDEN, WINDOW), np.float32)], axis=2) + w["c"]
+        text = np.repeat(np.arange(end - first), np.diff(splits))
         worst = np.full(end - first, -np.inf)
-        for at in range(0, len(starts), 2048):
-            some = text[at : at + 2048]
-            np.maximum.at(worst, some, _forward(model.weights, *_inputs(x, number, starts[at : at + 2048], splits[1:][some]))[0])
+        for at in range(0, len(text), 2048):
+            starts = np.arange(at, min(at + 2048, len(text)))
+            some = text[starts]
+            whole = starts <= np.maximum(splits[1:][some] - WINDOW, splits[:-1][some])  # others run over the text's end
+            there = starts + np.arange(WINDOW)[:, None] < splits[1:][some]
+            spans = [slice(at + t, at + t + len(starts)) for t in range(WINDOW)]
+            drives = np.stack([np.stack([own[0][:, a], own[1][:, b]]) for a, b in zip(spans, reversed(spans))])
+            if not there[:, whole].all():  # texts shorter than a window
+                drives = np.where(np.stack([there, there[::-1]], axis=1)[:, :, None], drives, w["c"])
+            np.maximum.at(worst, some[whole], _forward(w, drives, there)[0][whole])
         out[first:end] = np.where(np.isfinite(worst), _sigmoid(worst), 0)
     return out
 

@@ -132,11 +132,19 @@ class Remembered:
         return self.values[place]
 
 
-def with_columns(docs: DataFrame, inputs: list[str], added: str, make: Callable[..., list[pa.Array]]) -> DataFrame:
+def in_parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes, or one larger row."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
+def with_columns(docs: DataFrame, inputs: list[str], added: str, make: Callable[..., list[pa.Array]], most: int | None = None) -> DataFrame:
     """Add columns that ``make`` computes from Arrow arrays of the input columns.
 
     ``added`` is a schema text of comma-separated fields.  All other columns pass
-    through; a column that has the name of an added one is replaced.
+    through; a column that has the name of an added one is replaced.  ``most``
+    is about the bytes of rows that ``make`` gets at once; without it, a batch.
     """
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
@@ -146,7 +154,7 @@ def with_columns(docs: DataFrame, inputs: list[str], added: str, make: Callable[
     titles = [f.name for f in [*kept, *new]]
 
     def run(batches):
-        for batch in batches:
+        for batch in batches if most is None else in_parts(batches, most):
             made = make(*(batch.column(i) for i in reads))
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in where), *made], titles)
         pa.default_memory_pool().release_unused()  # the worker lives on
