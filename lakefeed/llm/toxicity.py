@@ -13,6 +13,7 @@ and the others by their worst and a few more.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,14 +91,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(e, out=e)
 
 
-def _forward(w: dict, drives: np.ndarray, there: np.ndarray, keep: list | None = None) -> tuple:
-    """Window logits for inputs as :func:`_drives` gives them; ``there`` tells words from filling."""
+def _forward(w: dict, drives: Iterable[np.ndarray], there: np.ndarray, keep: list | None = None) -> tuple:
+    """Window logits for inputs as :func:`_drives` gives them, step by step; ``there`` tells words from filling."""
     steps, n = there.shape
     h = np.zeros((2, HIDDEN, n), np.float32)
     states = np.empty((steps, 2 * HIDDEN, n), np.float32)
     with np.errstate(over="ignore"):
-        for t in range(steps):
-            outer = drives[t]
+        for t, outer in enumerate(drives):
             inner = w["u"] @ h
             zr = _sigmoid(outer[:, : 2 * HIDDEN] + inner[:, : 2 * HIDDEN])
             z, r, un = zr[:, :HIDDEN], zr[:, HIDDEN:], inner[:, 2 * HIDDEN :]
@@ -215,18 +215,20 @@ def scores(model: Model | None, texts: pa.Array) -> np.ndarray:
     w = model.weights
     for first, end, splits, buckets, number in _parts(texts):
         x = np.stack([model.odds[k][buckets[k]] for k in range(PARTS)])
-        own = np.concatenate([(w["w"] @ x)[:, :, number], np.zeros((2, 3 * HIDDEN, WINDOW), np.float32)], axis=2) + w["c"]
+        table, number = w["w"] @ x + w["c"], np.append(number, np.zeros(WINDOW, number.dtype))
         text = np.repeat(np.arange(end - first), np.diff(splits))
         worst = np.full(end - first, -np.inf)
-        for at in range(0, len(text), 2048):
-            starts = np.arange(at, min(at + 2048, len(text)))
+        for at in range(0, len(text), 1024):
+            starts = np.arange(at, min(at + 1024, len(text)))
             some = text[starts]
             whole = starts <= np.maximum(splits[1:][some] - WINDOW, splits[:-1][some])  # others run over the text's end
             there = starts + np.arange(WINDOW)[:, None] < splits[1:][some]
-            spans = [slice(at + t, at + t + len(starts)) for t in range(WINDOW)]
-            drives = np.stack([np.stack([own[0][:, a], own[1][:, b]]) for a, b in zip(spans, reversed(spans))])
+            own = table[:, :, number[at : at + len(starts) + WINDOW]]
+            spans = [slice(t, t + len(starts)) for t in range(WINDOW)]
+            drives = (np.stack([own[0][:, a], own[1][:, b]]) for a, b in zip(spans, reversed(spans)))
             if not there[:, whole].all():  # texts shorter than a window
-                drives = np.where(np.stack([there, there[::-1]], axis=1)[:, :, None], drives, w["c"])
+                masks = np.stack([there, there[::-1]], axis=1)[:, :, None]
+                drives = (np.where(mask, step, w["c"]) for mask, step in zip(masks, drives))
             np.maximum.at(worst, some[whole], _forward(w, drives, there)[0][whole])
         out[first:end] = np.where(np.isfinite(worst), _sigmoid(worst), 0)
     return out
