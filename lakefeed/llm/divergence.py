@@ -28,6 +28,7 @@ HELD = 1 << 19  # term counts a task gathers before it passes them on
 #: Runs of ASCII letters and bytes of other characters, after lower-casing A-Z.
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+FEW = 100_000  # groups of a language and source that are sent to all tasks
 COUNTS = "lang string, source string, term string, n long, docs long"
 
 
@@ -118,6 +119,8 @@ def divergences(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) ->
         rows.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs.select("lang", "kept"), "lang", "left")
         .fillna(0, ["total", "kept"]).withColumn("none", F.expr(f"if(kept > 0, {_share('0')}, null)")).checkpoint())
     others = groups.select("lang", F.col("source").alias("item"), F.col("total").alias("others"), F.col("none").alias("other"))
+    if groups.count() <= FEW:  # then terms and pairs of sources meet their groups without a shuffle
+        groups, others = F.broadcast(groups), F.broadcast(others)
 
     neither = groups.join(others, "lang").where("source != item").select(
         "lang", "source", "item", F.expr(f"coalesce(kept * {_gap('none', 'other')}, 0)").alias("value"))
