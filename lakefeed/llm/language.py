@@ -21,8 +21,6 @@ from lakefeed.llm.pieces import SPACE, Vocabulary, ragged, read_vocabulary, voca
 from lakefeed.llm.words import Remembered, span_hashes, text_slices, with_columns, words_of
 
 SAMPLE = 250  # most documents of each language to learn from
-LONGEST = 16  # bytes of a piece
-CUT = 32  # longer words are read as several of this many bytes
 ROUNDS = 3
 REMEMBERED = 1 << 21  # words kept by a worker
 STRAY = 1e-9  # probability of a byte that no piece covers
@@ -33,28 +31,44 @@ LETTER = r"\p{L}"
 class Model:
     languages: list[str]
     hashes: np.ndarray  # of the pieces, in order
-    probs: np.ndarray  # (pieces + 1, languages); the last row is that of no piece
+    lengths: list[int]  # bytes that pieces have
+    logs: np.ndarray  # (pieces + 1, languages) log probabilities; the last row is that of a byte by itself
     known: Remembered = field(default_factory=Remembered)  # log probabilities of words seen so far
 
 
-def _pieces(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the pieces in order, and their probabilities whatever the language."""
+@dataclass
+class Lattice:
+    """All ways to cut words into pieces.
+
+    Words are first parted where no piece reaches across; the sum over all ways
+    is the product of the parts' sums.  A part of n bytes has n + 1 slots, and
+    each piece found leads from one slot to a later one.
+    """
+
+    pieces: np.ndarray  # number of each piece found
+    begins: np.ndarray  # the slots before and after it
+    ends: np.ndarray
+    part: np.ndarray  # the part it lies in
+    firsts: np.ndarray  # first and last slot of each part
+    lasts: np.ndarray
+    words: np.ndarray  # first part of each word
+
+
+def _pieces(vocabulary: Vocabulary) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """Hashes of the pieces in order, the lengths they have, and their probabilities whatever the language."""
     own = [(p.replace(SPACE, " ").encode(), s) for p, s in zip(vocabulary.pieces, vocabulary.log_probs) if s > -np.inf]
-    own = [(p, s) for p, s in own if len(p) <= LONGEST]
+    own = [(p, s) for p, s in own if b" " not in p[1:]]  # a word has one space, at its beginning
     ends = np.cumsum([len(p) for p, _ in own])
     starts = np.append(0, ends[:-1])
     hashes = span_hashes(np.frombuffer(b"".join(p for p, _ in own), np.uint8), starts, ends)
     order = np.argsort(hashes)
-    return hashes[order], np.exp([own[i][1] for i in order])
+    return hashes[order], sorted({len(p) for p, _ in own}), np.exp([own[i][1] for i in order])
 
 
 def _spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words' bytes end to end, each after a space, cut at CUT bytes, and where the parts begin."""
-    lengths = ends - starts
-    flat, splits = ragged(data, starts, lengths)
-    flat = np.insert(flat, splits[:-1], 32)
-    splits = splits + np.arange(len(splits))
-    return flat, splits
+    """The words' bytes end to end, each after a space, and where the words begin."""
+    flat, splits = ragged(data, starts, ends - starts)
+    return np.insert(flat, splits[:-1], 32), splits + np.arange(len(splits))
 
 
 def _found(hashes: np.ndarray, flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -69,57 +83,63 @@ def _found(hashes: np.ndarray, flat: np.ndarray, starts: np.ndarray, ends: np.nd
     return found
 
 
-def _forward(hashes: np.ndarray, probs: np.ndarray, flat: np.ndarray, splits: np.ndarray, count: np.ndarray | None = None):
-    """Log probability of each word under each language.
-
-    With ``count`` (how often each word occurs), also the expected number of
-    each piece, for a single language.
+def lattice(hashes: np.ndarray, lengths: list[int], flat: np.ndarray, splits: np.ndarray) -> Lattice:
+    """Find every piece in words that lie end to end; each byte may also stand by itself."""
+    here = np.arange(len(flat))
+    left = np.repeat(splits[1:], np.diff(splits)) - here
+    pieces, begins, ends = [np.full(len(flat), len(hashes))], [here], [here + 1]
+    for length in lengths:
+        at = np.flatnonzero(left >= length)
+        found = _found(hashes, flat, at, at + length)
+        hit = found < len(hashes)
+        pieces.append(found[hit])
+        begins.append(at[hit])
+        ends.append(at[hit] + length)
+    piece, begin, end = map(np.concatenate, (pieces, begins, ends))
+    across = np.cumsum(np.bincount(begin + 1, minlength=len(flat) + 2) - np.bincount(end, minlength=len(flat) + 2))
+    parts = np.flatnonzero(across[: len(flat)] == 0)
+    part = np.searchsorted(parts, begin, "right") - 1
+    number = np.arange(len(parts))
+    return Lattice(
+        piece, begin + part, end + part, part, parts + number, np.append(parts[1:], len(flat)) + number, np.searchsorted(parts, splits[:-1]))
+
+
+def _summed(begins: np.ndarray, ends: np.ndarray, steps: np.ndarray, weights: np.ndarray, pieces: np.ndarray, slots: int) -> np.ndarray:
+    """Log of the summed probability of all ways from a part's first slot to each slot.
+
+    ``steps`` is how far each piece's end lies from that first slot.
     """
-    lengths = np.diff(splits)
-    order = np.argsort(-lengths, kind="stable")  # those that reach a position come first
-    starts, lengths = splits[:-1][order], lengths[order]
-    reach = [int(np.searchsorted(-lengths, -e, "right")) for e in range(int(lengths.max(initial=0)) + 1)]
-    ahead = [np.ones((len(order), probs.shape[1]))]
-    pieces = {}
-    for e in range(1, len(reach)):
-        n = reach[e]
-        total = ahead[e - 1][:n] * STRAY
-        low = max(0, e - LONGEST)
-        begins = np.add.outer(np.arange(low, e), starts[:n])
-        found = _found(hashes, flat, begins.ravel(), np.broadcast_to(starts[:n] + e, begins.shape).ravel()).reshape(begins.shape)
-        for s in range(low, e):
-            total += ahead[s][:n] * probs[found[s - low]]
-            pieces[s, e] = found[s - low] if count is not None else None
-        ahead.append(total)
-    last = np.ones((len(order), probs.shape[1]))
-    for e in range(1, len(reach)):
-        whole = lengths[: reach[e]] == e
-        last[: reach[e]][whole] = ahead[e][whole]
-    logs = np.empty_like(last)
-    logs[order] = np.log(last)
-    if count is None:
-        return logs
-    used = np.zeros(len(hashes) + 1)
-    behind = [np.zeros(reach[e]) for e in range(len(reach))]
-    share = count[order] / last[:, 0]
-    for e in range(len(reach) - 1, 0, -1):
-        behind[e][lengths[: reach[e]] == e] = 1
-        behind[e - 1][: reach[e]] += behind[e] * STRAY
-        for s in range(max(0, e - LONGEST), e):
-            at = pieces[s, e]
-            p = probs[at, 0]
-            used += np.bincount(at, ahead[s][: reach[e], 0] * p * behind[e] * share[: reach[e]], len(used))
-            behind[s][: reach[e]] += behind[e] * p
-    used[-1] = 0
-    return logs, used
-
-
-def _cut(splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut long words into parts; where the parts begin, and each part's word."""
-    counts = -(-np.diff(splits) // CUT)
-    word = np.repeat(np.arange(len(counts)), counts)
-    turn = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.append(splits[:-1][word] + turn * CUT, splits[-1]), word
+    order = np.lexsort((ends, steps))
+    begins, ends, steps, pieces = begins[order], ends[order], steps[order], pieces[order]
+    groups = np.flatnonzero(np.diff(ends, prepend=-1) | np.diff(steps, prepend=-1))  # pieces that end in one slot
+    turns = np.flatnonzero(np.diff(steps[groups], prepend=-1))
+    ahead = np.zeros((slots, weights.shape[1]))
+    for a, b in zip(turns, np.append(turns[1:], len(groups))):
+        low, high = groups[a], groups[b] if b < len(groups) else len(order)
+        first = groups[a:b] - low
+        ways = ahead[begins[low:high]] + weights[pieces[low:high]]
+        top = np.maximum.reduceat(ways, first)
+        ways -= np.repeat(top, np.diff(first, append=high - low), axis=0)
+        ahead[ends[groups[a:b]]] = top + np.log(np.add.reduceat(np.exp(ways), first))
+    return ahead
+
+
+def word_logs(found: Lattice, weights: np.ndarray) -> np.ndarray:
+    """Log probability of each word under each language, over all ways to cut it."""
+    if not len(found.words):
+        return np.zeros((0, weights.shape[1]))
+    ahead = _summed(found.begins, found.ends, found.ends - found.firsts[found.part], weights, found.pieces, found.lasts[-1] + 1)
+    return np.add.reduceat(ahead[found.lasts], found.words)
+
+
+def expected_pieces(found: Lattice, weights: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """How often each piece is used on average, in words that occur ``count`` times, under one language."""
+    slots = found.lasts[-1] + 1
+    ahead = _summed(found.begins, found.ends, found.ends - found.firsts[found.part], weights, found.pieces, slots)[:, 0]
+    behind = _summed(slots - 1 - found.ends, slots - 1 - found.begins, found.lasts[found.part] - found.begins, weights, found.pieces, slots)[::-1, 0]
+    share = np.exp(ahead[found.begins] + weights[found.pieces, 0] + behind[found.ends] - ahead[found.lasts][found.part])
+    times = np.repeat(count, np.diff(found.words, append=len(found.lasts)))[found.part]
+    return np.bincount(found.pieces, share * times, len(weights))[:-1]
 
 
 def fit(vocabulary: Vocabulary, texts: pa.Array, languages: list[str]) -> Model | None:
@@ -127,9 +147,9 @@ def fit(vocabulary: Vocabulary, texts: pa.Array, languages: list[str]) -> Model
     names = sorted(set(languages))
     if not names:
         return None
-    hashes, prior = _pieces(vocabulary)
-    prior = np.append(prior / prior.sum(), 0)
-    probs = np.empty((len(prior), len(names)))
+    hashes, lengths, prior = _pieces(vocabulary)
+    prior = prior / prior.sum()
+    logs = np.full((len(prior) + 1, len(names)), np.log(STRAY))
     which = np.array([names.index(x) for x in languages])
     for k in range(len(names)):
         seen: dict[bytes, int] = {}
@@ -141,25 +161,21 @@ def fit(vocabulary: Vocabulary, texts: pa.Array, languages: list[str]) -> Model
                 seen[raw[a:b]] = seen.get(raw[a:b], 0) + n
         ends = np.cumsum([len(w) for w in seen], dtype=np.int64)
         flat, splits = _spaced(np.frombuffer(b"".join(seen), np.uint8), np.append(0, ends)[: len(ends)], ends)
-        parts, word = _cut(splits)
-        count = np.array(list(seen.values()), float)[word] if seen else np.zeros(0)
-        own = prior
+        count = np.array(list(seen.values()), float)
+        logs[:-1, k] = np.log(prior)
+        found = lattice(hashes, lengths, flat, splits) if seen else None
         for _ in range(ROUNDS if seen else 0):
-            _, used = _forward(hashes, own[:, None], flat, parts, count)
-            own = (used + 10 * prior) / (used.sum() + 10)
-        probs[:, k] = own
-    return Model(names, hashes, probs)
+            used = expected_pieces(found, logs[:, k : k + 1], count)
+            logs[:-1, k] = np.log((used + 10 * prior) / (used.sum() + 10))
+    return Model(names, hashes, lengths, logs)
 
 
 def _word_logs(model: Model, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Log probability of each word under each language."""
-    flat, splits = _spaced(data, starts, ends)
-    parts, word = _cut(splits)
     logs = np.zeros((len(starts), len(model.languages)))
-    for a in range(0, len(word), 8192):
-        b = min(a + 8192, len(word))
-        some = _forward(model.hashes, model.probs, flat[parts[a] : parts[b]], parts[a : b + 1] - parts[a])
-        np.add.at(logs, word[a:b], some)
+    for a in range(0, len(starts), 8192):
+        found = lattice(model.hashes, model.lengths, *_spaced(data, starts[a : a + 8192], ends[a : a + 8192]))
+        logs[a : a + 8192] = word_logs(found, model.logs)
     return logs
 
 

@@ -31,9 +31,47 @@ def test_best_pieces_have_the_highest_sum():
 
 def test_forward_sums_all_segmentations():
     vocabulary = pieces.Vocabulary(["▁", "a", "b", "ab", "▁a"], [float(x) for x in np.log([0.1, 0.2, 0.3, 0.25, 0.15])], [], 0)
-    hashes, probs = language._pieces(vocabulary)
-    found = language._forward(hashes, np.append(probs, 0)[:, None], np.frombuffer(b" ab", np.uint8), np.array([0, 3]))
-    assert np.exp(found[0, 0]) == pytest.approx(0.1 * 0.2 * 0.3 + 0.1 * 0.25 + 0.15 * 0.3, rel=1e-6)
+    hashes, lengths, probs = language._pieces(vocabulary)
+    found = language.lattice(hashes, lengths, np.frombuffer(b" ab", np.uint8), np.array([0, 3]))
+    total = language.word_logs(found, np.log(np.append(probs, language.STRAY))[:, None])
+    assert np.exp(total[0, 0]) == pytest.approx(0.1 * 0.2 * 0.3 + 0.1 * 0.25 + 0.15 * 0.3, rel=1e-6)
+
+
+def cuts(word, probs):
+    """Every way to cut a word, as its pieces and their probability."""
+    if not word:
+        yield [], 1.0
+    for n in range(1, len(word) + 1):
+        for p in ([probs[word[:n]]] if word[:n] in probs else []) + ([language.STRAY] if n == 1 else []):
+            for rest, q in cuts(word[n:], probs):
+                yield [word[:n] if p != language.STRAY else None, *rest], p * q
+
+
+def test_words_and_pieces_of_any_length_count_whole():
+    probs = {" ": 0.1, "a": 0.1, "b": 0.05, "ab": 0.2, " a": 0.1, "ba": 0.05, "bab": 0.1, "abcabcabcabcabcabcabcd": 0.1, "q": 0.2}
+    vocabulary = pieces.Vocabulary([p.replace(" ", "▁") for p in probs], [float(x) for x in np.log(list(probs.values()))], [], 0)
+    hashes, lengths, own = language._pieces(vocabulary)
+    weights = np.log(np.append(own, language.STRAY))[:, None]
+    words = [" ababa", " q", " bqab", " zzab", " "]
+    splits = np.cumsum([0, *map(len, words)])
+    found = language.lattice(hashes, lengths, np.frombuffer("".join(words).encode(), np.uint8), splits)
+    ways = [list(cuts(w, probs)) for w in words]
+    sums = [sum(p for _, p in own) for own in ways]
+    assert np.exp(language.word_logs(found, weights)[:, 0]) == pytest.approx(sums)
+    used = language.expected_pieces(found, weights, np.arange(1.0, 6))
+    for piece, p in probs.items():
+        number = language._found(hashes, np.frombuffer(piece.encode(), np.uint8), np.array([0]), np.array([len(piece)]))[0]
+        wanted = sum((i + 1) * sum(q * cut.count(piece) for cut, q in own) / total for i, (own, total) in enumerate(zip(ways, sums)))
+        assert used[number] == pytest.approx(wanted, abs=1e-12)
+
+    long = np.frombuffer(b" " + b"ab" * 5000 + b"abcabcabcabcabcabcabcd", np.uint8)
+    total = language.word_logs(language.lattice(hashes, lengths, long, np.array([0, len(long)])), weights)[0, 0]
+    ahead = [0.0]  # the same sum, position by position
+    text = long.tobytes().decode()
+    for e in range(1, len(text) + 1):
+        here = [ahead[e - 1] + np.log(language.STRAY)] + [ahead[e - n] + np.log(probs[text[e - n : e]]) for n in lengths if n <= e and text[e - n : e] in probs]
+        ahead.append(np.logaddexp.reduce(here))
+    assert total == pytest.approx(ahead[-1]) and np.isfinite(total)
 
 
 def test_language_of_held_out_texts(spark, documents):
