@@ -84,7 +84,8 @@ def kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
 
 def _share(count: str, total: str = "total") -> str:
     """A term's smoothed share, in billionths, of a group with ``total`` kept words, where ``kept`` terms occur."""
-    return f"(1 + cast({SCALE} as decimal(10,0)) * cast({count} + 1 as decimal(19,0)) div cast({total} + kept as decimal(19,0)))"
+    exact = f"cast({SCALE} as decimal(10,0)) * cast({count} + 1 as decimal(19,0)) div cast({total} + kept as decimal(19,0))"
+    return f"(1 + if({count} < {SCALE}, {SCALE}L * ({count} + 1) div ({total} + kept), {exact}))"  # 64 bits do for most counts
 
 
 def _gap(p: str, q: str) -> str:
@@ -135,9 +136,9 @@ def divergences(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) ->
         .join(others, ["lang", "item"]).withColumn("q", F.expr(_share("m", "others"))).groupBy("lang", "source", "item").agg(
             F.sum(F.expr(f"{_gap('p', 'q')} - {_gap('p', 'other')} - {_gap('none', 'q')} + {_gap('none', 'other')}")).alias("there"),
             F.sum(F.expr(f"{_gap('q', 'p')} - {_gap('other', 'p')} - {_gap('q', 'none')} + {_gap('other', 'none')}")).alias("back")))
-    some = alone.unionAll(both)
+    ways = "stack(2, source, item, there, item, source, back) as (source, item, value)"  # one pass over the terms serves both
     pairs = (
-        neither.unionAll(some.select("lang", "source", "item", "there")).unionAll(some.select("lang", "item", "source", "back"))
+        neither.unionAll(alone.unionAll(both).select("lang", F.expr(ways)))
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
     usual = langs.select("lang", F.col("total").alias("whole"))
