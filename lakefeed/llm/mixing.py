@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lakefeed.llm.components import row_id
 
 OTHER = "other"
-MOST = 500  # values of a column that get a share of their own; the rest share one
+CELLS = 200_000  # most combinations of source, language and topic, which go to every task
+MISSED = 0.001  # how far a share may end from a target
 #: A text has the first topic of which it holds a term.
 TOPICS = {
     "licences": ["Licensed under", "Copyright", "All rights reserved"],
@@ -42,17 +43,18 @@ def words_in(text: Column) -> Column:
     return F.when(F.coalesce(F.length(text), F.lit(0)) > 0, blanks + 1).otherwise(0).cast("long")
 
 
-def rake(words: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
-    """Scale a table of word counts until the shares along each axis are the targets."""
+def rake(words: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
+    """Scale the word counts of cells until the shares by each column's values are the targets.
+
+    ``values`` has each cell's value in every column, as a place in that column's targets.
+    """
     table = words / words.sum()
     for _ in range(rounds):
         off = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(table.ndim) if i != axis)
-            have = table.sum(axis=others)
-            scale = np.divide(target, have, out=np.ones_like(target), where=have > 0)
+        for value, target in zip(values, targets):
+            have = np.bincount(value, table, len(target))
             off = max(off, float(np.abs(have - target).max()))
-            table = table * np.expand_dims(scale, others)
+            table = table * np.divide(target, have, out=np.ones_like(target), where=have > 0)[value]
         if off < tolerance:
             break
     return table
@@ -68,6 +70,10 @@ def mixed(
     targets gets its present shares to the power 1 - ``evenness``, so 0 keeps
     them and 1 makes them equal.
 
+    Targets that the documents can't reach together, within a thousandth, raise
+    a ``ValueError``, and so do more than ``CELLS`` combinations of values.
+    Shares that follow from ``evenness`` are met as nearly as the documents allow.
+
     The higher the greatest weight, the fewer documents are drawn of all other cells.
 
     Returns all rows and columns of ``docs`` and adds ``mix_topic``,
@@ -78,30 +84,39 @@ def mixed(
     axes = ["source", "lang", "mix_topic"]
     rows = docs.withColumns({"mix_topic": topic_of(F.col("text"), topics), "mix_words": words_in(F.col("text"))})
     cells = rows.groupBy(*axes).agg(F.sum("mix_words").alias("words")).where("words > 0").checkpoint()
-    total = float(cells.agg(F.sum("words")).first()[0] or 0)
-    wanted: list[dict[str, float]] = []  # words by value; what is left of the total goes to the others
-    for axis in axes:
-        given = (targets or {}).get(axis.removeprefix("mix_"))
-        if given is None:
-            top = cells.where(F.col(axis).isNotNull()).groupBy(axis).agg(F.sum("words").alias("words")).orderBy(F.desc("words"), axis).limit(MOST).collect()
-            given = {r[0]: (r[1] / total) ** (1 - evenness) for r in top}
-            scale = sum(r[1] for r in top) / total / sum(given.values()) if top else 0
-            given = {k: v * scale for k, v in given.items()}
-        wanted.append({k: v * total for k, v in given.items()})
-    named = [F.when(F.col(a).isin(list(w)), F.col(a)).otherwise(OTHER) if w else F.lit(OTHER) for a, w in zip(axes, wanted)]
-    folded = cells.select(*(n.alias(a) for n, a in zip(named, axes)), "words").groupBy(*axes).agg(F.sum("words").alias("words")).collect()
-    weights = []
-    if folded:
-        values = [sorted({r[i] for r in folded}) for i in range(3)]
-        table = np.zeros([len(v) for v in values])
-        for r in folded:
-            table[tuple(v.index(r[i]) for i, v in enumerate(values))] = r[3]
-        shares = [np.array([want.get(v, max(0.0, total - sum(want.values()))) for v in own]) for own, want in zip(values, wanted)]
-        ratio = np.divide(rake(table, [s / s.sum() for s in shares]) * total, table, out=np.zeros_like(table), where=table > 0)
-        weights = [(*(v[i] for v, i in zip(values, at)), float(ratio[tuple(at)]), float(ratio[tuple(at)] / ratio.max())) for at in np.argwhere(table > 0)]
+    if cells.count() > CELLS:
+        raise ValueError(f"over {CELLS} combinations of source, language and topic; name them more coarsely")
+    found = cells.toPandas()
+    words = found["words"].to_numpy(float)
+    weights = np.ones(len(found))
+    if len(found):
+        values, shares, given = [], [], []
+        for axis in axes:
+            own = (targets or {}).get(axis.removeprefix("mix_"))
+            given.append(own)
+            value = found[axis].where(found[axis].notna() if own is None else found[axis].isin(list(own)), OTHER)
+            names, place = np.unique(value.to_numpy(object), return_inverse=True)
+            have = np.bincount(place, words) / words.sum()
+            if own is None:
+                share = np.where(names == OTHER, have, have ** (1 - evenness))
+                usual = names != OTHER
+                share[usual] *= have[usual].sum() / max(share[usual].sum(), 1e-300)
+            else:
+                share = np.array([own.get(n, max(0.0, 1 - sum(own.values()))) for n in names])
+            values.append((names, place))
+            shares.append(share / share.sum() if share.sum() else have)
+        mixed_words = rake(words, [place for _, place in values], shares)
+        for axis, own, (names, place) in zip(axes, given, values):
+            reached = dict(zip(names.tolist(), np.bincount(place, mixed_words)))
+            for value, want in (own or {}).items():
+                if abs(reached.get(value, 0.0) - want) > MISSED:
+                    raise ValueError(f"{axis.removeprefix('mix_')} {value!r} can't have a share of {want:.3f}: it reaches {reached.get(value, 0.0):.3f}")
+        weights = mixed_words * words.sum() / words
+    top = weights.max(initial=0)
     known = docs.sparkSession.createDataFrame(
-        weights, "mix_a string, mix_b string, mix_c string, mix_weight double, mix_probability double")  # at most MOST + 1 values a column
-    cell = [n == F.col(c) for n, c in zip(named, ("mix_a", "mix_b", "mix_c"))]
+        [(*(None if v != v else v for v in cell), float(w), float(w / top)) for cell, w in zip(found[axes].itertuples(index=False), weights)],
+        "mix_a string, mix_b string, mix_c string, mix_weight double, mix_probability double")  # at most CELLS rows
+    cell = [F.col(a).eqNullSafe(F.col(c)) for a, c in zip(axes, ("mix_a", "mix_b", "mix_c"))]
     weighed = rows.drop("mix_weight", "mix_probability").join(F.broadcast(known), cell[0] & cell[1] & cell[2], "left")
     filled = F.col("mix_words") > 0
     weighed = weighed.withColumns({c: F.when(filled, F.coalesce(c, F.lit(1.0))).otherwise(1.0) for c in ("mix_weight", "mix_probability")})

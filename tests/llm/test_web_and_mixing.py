@@ -55,7 +55,7 @@ def test_revisits(spark):
 def test_raking_meets_all_margins():
     words = np.random.default_rng(1).random((3, 4, 2)) + 0.1
     targets = [np.array(t) for t in ([0.5, 0.3, 0.2], [0.25] * 4, [0.9, 0.1])]
-    table = rake(words, targets)
+    table = rake(words.ravel(), [at.ravel() for at in np.indices(words.shape)], targets).reshape(words.shape)
     for axis, target in enumerate(targets):
         assert table.sum(axis=tuple(i for i in range(3) if i != axis)) == pytest.approx(target)
 
@@ -77,3 +77,19 @@ def test_mixture_raises_a_rare_source_to_its_share(documents):
     found = mixed(documents(*rows), {"source": {"big": 0.6, "small": 0.4}}, evenness=0).toPandas()
     assert found[found.source == "small"].mix_weight.tolist() == pytest.approx([4.0] * 600)
     assert (found[found.mix_drawn].source == "small").mean() == pytest.approx(0.4, abs=0.03)
+
+
+def test_each_of_many_sources_has_its_share(documents):
+    rows = [(i, "some words " * (5 if i % 2 else 20), "en", f"site{i // 2 % 600}" if i else None) for i in range(2400)]
+    found = mixed(documents(*rows), {"source": {f"site{k}": 1 / 600 for k in range(600)}}, evenness=0).toPandas()
+    found["mixed"] = found.mix_words * found.mix_weight
+    shares = found[found.source.notna()].groupby("source").mixed.sum() / found.mixed.sum()
+    assert len(shares) == 600 and shares.to_numpy() == pytest.approx(1 / 600)
+
+
+def test_targets_out_of_reach_are_refused(documents):
+    docs = documents(*((i, "some words", "de" if i % 2 else "en", "x" if i % 2 else "y") for i in range(20)))
+    with pytest.raises(ValueError, match="'x' can't have a share of 0.900"):
+        mixed(docs, {"source": {"x": 0.9, "y": 0.1}, "lang": {"de": 0.1, "en": 0.9}})
+    with pytest.raises(ValueError, match="'x' can't have a share of 0.500: it reaches 1.000"):
+        mixed(docs, {"source": {"x": 0.5, "absent": 0.5}})
