@@ -13,6 +13,16 @@ def _fold(count: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(count))
 
 
+def _steps(more: int = 0) -> Column:
+    """The embedding in whole steps of a 64th, each moved by ``more``.
+
+    ``floor`` would turn NaN into 0 and infinity into the greatest long, so they
+    become null instead.
+    """
+    return F.transform("embedding", lambda c: F.when(
+        F.abs(c.cast("double")) < float("inf"), (F.floor(c.cast("double") * 64) + more).cast("double")))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 80% of their 4-word shingles, with the group each belongs to."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -81,8 +91,7 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Entries are taken in steps of a 64th.  A deviation beyond 64 bits is null.
     """
-    steps = F.expr("transform(embedding, c -> floor(64 * double(c)) + 1000000D)")
-    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", steps.alias("embedding"))
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", _steps(1_000_000).alias("embedding"))
     found = whitening.whitened(rows, components=32)
     deviation = F.expr("aggregate(centred, 0L, (sum, c) -> try_add(sum, try_multiply(bigint(round(c * n)), bigint(round(c * n)))))")
     return found.withColumn("deviation", deviation).select(
@@ -92,7 +101,6 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greatest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest inner product; entries are whole 64ths."""
-    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
-        "vec_id", F.expr("transform(embedding, x -> double(floor(64 * double(x))))").alias("embedding"))
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", _steps().alias("embedding"))
     found = products.greatest_products(rows, rows.where("vec_id % 20 = 0"), k=20)
     return found.select("query_id", "rank", "vec_id", F.col("product").cast("long").alias("score"))
