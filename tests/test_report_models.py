@@ -102,3 +102,11 @@ def test_table_freshness(spark, small_dir, changes):
     got = {(r["database_name"], r["table_name"]): (r["n_rows"], r["newest_change"], r["last_arrival"])
            for r in reports.cdc_table_freshness(spark, small_dir).collect()}
     assert got == {t: (len(ids), newest, last) for t, (ids, newest, last) in want.items()}
+
+
+@pytest.mark.parametrize("query", [
+    reports.cdc_hot_keys_approx,
+])
+def test_messages_are_not_parsed_again_for_each_part_of_a_report(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") <= 2
