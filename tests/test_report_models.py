@@ -108,6 +108,7 @@ def test_table_freshness(spark, small_dir, changes):
     reports.cdc_hot_keys_approx,
     reports.cdc_schema_evolve_additive,
     reports.cdc_table_freshness,
+    reports.cdc_deleted_keys_retained,
 ])
 def test_messages_are_not_parsed_again_for_each_part_of_a_report(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
