@@ -115,7 +115,7 @@ def test_messages_are_not_parsed_again_for_each_part_of_a_report(spark, small_di
     assert plan.count("parseJson") <= 2
 
 
-@pytest.mark.parametrize("query", [reports.cdc_reject_summary])
+@pytest.mark.parametrize("query", [reports.cdc_stale_update_report, reports.canal_stale_update_report, reports.cdc_reject_summary])
 def test_reports_read_only_the_fields_they_need(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert not [name for name in ("before", "mysqlType", "ts_ms") if name in plan]
