@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from lakefeed.plans import replication, reports
+from lakefeed.plans import audits, replication, reports
 from models import written_changes
 
 
@@ -109,6 +109,7 @@ def test_table_freshness(spark, small_dir, changes):
     reports.cdc_schema_evolve_additive,
     reports.cdc_table_freshness,
     reports.cdc_deleted_keys_retained,
+    audits.debezium_lost_change_check,
 ])
 def test_messages_are_not_parsed_again_for_each_part_of_a_report(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
