@@ -53,6 +53,15 @@ def test_message_delivered_in_two_batches_is_appended_once(spark, workdir):
     assert rows(append) == [("0", "1"), ("1", "1"), ("1", "2"), ("2", "1")]
 
 
+def test_repeated_message_is_looked_up_in_its_own_partition_only(spark, workdir, monkeypatch):
+    replication = job(spark, workdir, write_mode="insert")
+    replication.process(make_messages(spark, [(0, 0, 0, change(1, 1, 8)), (0, 1, 0, change(2, 1, 9))]), 0)
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "read_base", lambda *_: pytest.fail("the whole table was read"))
+        replication.process(make_messages(spark, [(0, 1, 0, change(2, 1, 9)), (0, 2, 0, change(3, 1, 7))]), 1)
+    assert replication.read_tables().count() == 3
+
+
 def test_audit_has_one_row_per_slot_over_batches(spark, workdir):
     upsert = job(spark, workdir, write_mode="upsert")
     upsert.process(make_messages(spark, [(0, 0, 0, change(1, 1))]), 0)
