@@ -104,7 +104,7 @@ def test_gradients_match_differences():
          "a": rng.normal(0, 0.5, 2 * H), "o": rng.normal(0, 0.5, 2 * H), "b": np.float64(0.1)}
     w = {k: v.astype(np.float32) for k, v in w.items()}
     x, there, y = rng.normal(0, 1, (5, P, 7)).astype(np.float32), np.ones((5, 7), bool), rng.random(7) < 0.5
-    loss = lambda: float(np.mean(np.logaddexp(0, (z := toxicity._forward(w, x, there)[0].astype(float))) - y * z))
+    loss = lambda: float(np.mean(np.logaddexp(0, (z := toxicity._forward(w, toxicity._drives(w, x), there)[0].astype(float))) - y * z))
     grads = toxicity._gradients(w, x, there, y)
     for name in ("w", "u", "c", "a", "o"):
         flat, at = w[name].reshape(-1), int(rng.integers(w[name].size))
