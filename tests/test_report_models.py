@@ -120,3 +120,17 @@ def test_messages_are_not_parsed_again_for_each_part_of_a_report(spark, small_di
 def test_reports_read_only_the_fields_they_need(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert not [name for name in ("before", "mysqlType", "ts_ms") if name in plan]
+
+
+@pytest.mark.parametrize("query, unread", [
+    (reports.cdc_stale_update_report, ("before", "mysqlType", "ts_ms")),
+    (reports.canal_stale_update_report, ("before", "mysqlType", "ts_ms")),
+])
+def test_comparing_a_row_with_its_past_parses_each_message_once(spark, small_dir, monkeypatch, query, unread):
+    plans, frame = [], type(spark.range(0))
+    plan_of = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    kept = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: plans.append(plan_of(df)) or kept(df, *args))
+    plans.append(plan_of(query(spark, small_dir)))
+    assert sum(plan.count("parseJson") for plan in plans) == 1
+    assert not [name for name in unread for plan in plans if name in plan]
