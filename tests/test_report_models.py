@@ -125,6 +125,7 @@ def test_reports_read_only_the_fields_they_need(spark, small_dir, query):
 @pytest.mark.parametrize("query, unread", [
     (reports.cdc_stale_update_report, ("before", "mysqlType", "ts_ms")),
     (reports.canal_stale_update_report, ("before", "mysqlType", "ts_ms")),
+    (audits.debezium_lost_change_check, ("mysqlType", "ts_ms")),
 ])
 def test_comparing_a_row_with_its_past_parses_each_message_once(spark, small_dir, monkeypatch, query, unread):
     plans, frame = [], type(spark.range(0))
