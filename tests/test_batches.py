@@ -150,3 +150,13 @@ def test_event_load_of_several_topics(spark, workdir):
     found = sorted((r.msg_topic, r.msg_offset, r.mmid) for r in load.read_table().collect())
     assert found == [("a", i, f"m{i}") for i in range(4)] + [("b", i, f"m{i}") for i in range(3)]
     assert [(r.msg_topic, r.msg_offset, r.reason) for r in load.read_quarantine().collect()] == [("b", 3, "malformed")]
+
+
+def test_decoded_messages_are_let_go_before_tables_are_written(spark, workdir, monkeypatch):
+    replication, held = job(spark, workdir, write_mode="upsert"), []
+    decode, write = CdcReplication.decode, KeyedTable.write
+    monkeypatch.setattr(CdcReplication, "decode", lambda *args: held.append(decode(*args)) or held[-1])
+    monkeypatch.setattr(KeyedTable, "write", lambda *args, **named: held.append(held[0].storageLevel) or write(*args, **named))
+    replication.process(make_messages(spark, [(0, 0, 0, change(1, 1)), (0, 1, 700, change(2, 1)), (0, 2, 700, "{")]), 0)
+    assert [(level.useMemory, level.useDisk) for level in held[1:]] == [(False, False)]
+    assert sorted((r.n_in, r.n_kept, r.n_rejected) for r in replication.read_audit().collect()) == [(1, 1, 0), (2, 1, 1)]
