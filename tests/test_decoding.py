@@ -7,9 +7,10 @@ import json
 
 from messages import make_messages
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakefeed.functions.payload import json_object
-from lakefeed.operators import canal, changes, debezium
+from lakefeed.operators import canal, changes, debezium, events
 from lakefeed.sources.topics import with_position
 
 
@@ -159,6 +160,21 @@ def test_each_payload_is_parsed_once(spark):
         assert plan.count("parseJson") == 1
 
 
+def test_parsing_is_compiled(spark):
+    """Spark marks the steps that it compiles with a star; the innermost generator parses the payload."""
+    msgs = with_position(make_messages(spark, [(0, 0, 0, _deb())]))
+    for parsed in (debezium.decode(msgs), canal.decode(msgs), events.parse(msgs, T.StructType().add("mmid", "string"))):
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        steps = [line.split("Generate")[0] for line in plan.split("\n") if "Generate inline" in line]
+        assert "*(" in steps[-1]
+
+
+def test_stray_quote_after_long_number_is_malformed(spark):
+    # a made-up message with a quote too many
+    text = '{"op": "c", "after": null, "source": {"db": "d", "table": "t"}, "n": 1e5"}'
+    assert decode_debezium(spark, [text])[0]["reason"] == "unparsable"
+
+
 def test_exactly_one_object_is_accepted(spark):
     texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} text}', "[1]", "null", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_object(F.col("t")).isNotNull())
