@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import source_models
 from lakefeed.operators.typed import spark_type, typed
@@ -29,6 +30,15 @@ def test_lost_changes(spark, small_dir):
     same(map(tuple, audits.debezium_lost_change_check(spark, small_dir).collect()), source_models.lost_changes(pq, small_dir))
 
 
+def test_digests_ignore_order_and_nulls(spark):
+    """Equal images have equal digests, made without a comparison that Spark has to interpret."""
+    images = [{"a": "1", "b": None, "c": "2"}, {"c": "2", "a": "1"}, {"c": "1", "a": "2"}]
+    found = spark.createDataFrame([(i,) for i in images], "image map<string,string>").select(audits._content(F.col("image")))
+    first, second, third = (r[0] for r in found.collect())
+    assert first == second != third
+    assert "array_sort(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_field_audit(spark, small_dir):
     same((tuple(r)[:-1] for r in audits.cdc_field_audit(spark, small_dir).collect()), source_models.field_changes(pq, small_dir))
 
