@@ -156,3 +156,11 @@ def test_spread_splits_hot_partition_and_keeps_rows(spark, workdir):
              for d in os.listdir(path) if d.startswith("part=")}
     assert files["part=h"] == 3 and all(n == 1 for d, n in files.items() if d != "part=h")
     assert spark.read.parquet(path).agg(F.count(F.lit(1))).first()[0] == len(rows)
+
+
+def test_large_partition_is_written_by_all_tasks(spark):
+    from lakefeed.sinks.keyed_table import spread_for_write
+
+    df = spark.range(1000).selectExpr("id", "'a' AS part")
+    tasks = lambda n_rows: spread_for_write(df, ["part"], {("a",): n_rows}, parallelism=8).rdd.getNumPartitions()
+    assert [tasks(n) for n in (90_000, 800_000, 16_000_000)] == [1, 8, 16]
