@@ -175,6 +175,16 @@ def test_stray_quote_after_long_number_is_malformed(spark):
     assert decode_debezium(spark, [text])[0]["reason"] == "unparsable"
 
 
+def test_single_record_key_needs_no_list(spark):
+    """The list of key columns is made for composite keys only, and once for each use."""
+    frame = spark.createDataFrame([("a", {"a": "1"}), (" a ", {"a": ""}), ("a", {"b": "1"}), ("b,a", {"a": "1", "b": "2"})],
+                                  "spec_record_key string, row map<string,string>")
+    keyed = changes.record_key(frame)
+    assert [tuple(r)[2:] for r in keyed.collect()] == [("1", None), ("", "no_key"), (None, "no_key"), ('["2","1"]', None)]
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2
+
+
 def test_exactly_one_object_is_accepted(spark):
     texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} text}', "[1]", "null", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_object(F.col("t")).isNotNull())
